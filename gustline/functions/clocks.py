@@ -37,6 +37,15 @@ def wallclock(text: Column, zone: str = "UTC") -> Column:
     return F.when(text.rlike(WALLCLOCK_TEXT), instant)
 
 
+def wallclock_sql(text: str, zone: str = "UTC") -> str:
+    """SQL form of ``wallclock`` over the SQL expression ``text``."""
+    parts = ", ".join(f"int(substring({text}, {start}, {length}))" for start, length in _PARTS)
+    return f"CASE WHEN {text} RLIKE '{WALLCLOCK_TEXT}' THEN try_make_timestamp({parts}, 0, '{zone}') END"
+
+
+_PARTS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2))
+
+
 def wallclock_utc(text: Column) -> Column:
     """Observation text taken as a UTC wall clock, with no zone shift: the
     convention of the stored readings table."""

@@ -1,9 +1,14 @@
-"""Typed access to JSON message values, as column expressions.
+"""Typed access to JSON message values.
 
-A message value is parsed once into a VARIANT, which keeps each field's JSON
-type (string, integer, decimal, double, null, object...) and accepts the
-non-standard ``NaN`` literal that producers write for missing numbers.  All
-checks below run inside the JVM; no Python touches the rows.
+A message value is parsed straight into a struct holding one VARIANT per key
+the message needs.  A VARIANT keeps the JSON type of its value (string,
+integer, decimal, double, null, object...) and the parser accepts the
+non-standard ``NaN`` literal that producers write for missing numbers.  Every
+check runs inside the JVM; no Python touches the rows.
+
+The helpers return SQL expression text, so that a decoder adds dozens of
+typed columns with one ``selectExpr`` call per stage instead of one driver
+round trip per column function.
 """
 
 from __future__ import annotations
@@ -13,14 +18,9 @@ from pyspark.sql import functions as F
 
 #: A numeric string must hold a plain decimal number: optional sign, digits,
 #: optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-
-#: Variant type names of JSON numbers.
-_NUMBER_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*\))$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$"
 
-#: A plain decimal with at least one digit after the point, from the exact
-#: digits of a double; used to print doubles as the producer's language does.
-_PLAIN_DECIMAL = "decimal(38,18)"
+_INTEGER_KINDS = "'BIGINT','INT','SMALLINT','TINYINT'"
 
 
 def utf8_text(binary: Column) -> Column:
@@ -44,101 +44,105 @@ def is_object(parsed: Column) -> Column:
 
 
 def field(parsed: Column, name: str) -> Column:
-    """The value of key ``name`` of a JSON object, as a variant.
+    """The value of key ``name`` of a JSON object, as a variant: SQL null when
+    absent, a variant null when present with a JSON null.  Exact key match."""
+    return F.try_variant_get(parsed, f"$.{name}", "variant")
 
-    SQL null when the key is absent; a variant null (kind VOID) when the key is
-    present with a JSON null.  Key names are matched exactly, case included.
+
+def object_struct_sql(text: str, names) -> str:
+    """SQL parsing JSON text into a struct with one VARIANT per key in
+    ``names`` plus ``_corrupt``, which holds the text when it is not a JSON
+    object.
+
+    Keys match exactly (case included); a repeated key keeps its last value;
+    an absent key gives SQL null and a JSON null a variant null.
     """
-    return F.try_variant_get(parsed, f"$.{name}", "variant")
+    fields = ", ".join(f"`{n}`: variant" for n in names)
+    return f"from_json({text}, 'struct<{fields}, _corrupt: string>', map('columnNameOfCorruptRecord', '_corrupt'))"
 
 
-def present(parsed: Column, name: str) -> Column:
-    return field(parsed, name).isNotNull()
+def field_stage_sql(name: str, source: str) -> list[str]:
+    """Columns ``_v_<name>`` (the variant) and ``_k_<name>`` (its kind)."""
+    return [f"{source} AS `_v_{name}`", f"schema_of_variant({source}) AS `_k_{name}`"]
 
 
-def is_number_kind(k: Column) -> Column:
-    return k.rlike(_NUMBER_KIND)
+def text_stage_sql(name: str) -> str:
+    """Column ``_s_<name>``: the text of a JSON string, null for other kinds."""
+    return f"CASE WHEN `_k_{name}` = 'STRING' THEN variant_get(`_v_{name}`, '$', 'string') END AS `_s_{name}`"
 
 
-def numeric_ok(value: Column) -> Column:
-    """True when a field is absent, null, a JSON number (NaN included) or a
-    string holding a decimal number."""
-    k = kind(value)
-    text = F.try_variant_get(value, "$", "string")
-    return (
-        value.isNull()
-        | (k == "VOID")
-        | is_number_kind(k)
-        | ((k == "STRING") & text.rlike(DECIMAL_TEXT))
-    )
+class Field:
+    """SQL snippets over the ``_v_``, ``_k_`` and ``_s_`` columns of a field."""
 
+    def __init__(self, name: str):
+        self.v = f"`_v_{name}`"
+        self.k = f"`_k_{name}`"
+        self.s = f"`_s_{name}`"
 
-def as_double(value: Column) -> Column:
-    """A numeric field as double: numbers as they are (NaN kept), numeric
-    strings as their number, anything else null."""
-    k = kind(value)
-    text = F.try_variant_get(value, "$", "string")
-    return (
-        F.when(is_number_kind(k), F.try_variant_get(value, "$", "double"))
-        .when((k == "STRING") & text.rlike(DECIMAL_TEXT), text.cast("double"))
-        .otherwise(F.lit(None).cast("double"))
-    )
+    @property
+    def present(self) -> str:
+        return f"({self.v} IS NOT NULL)"
 
+    @property
+    def is_integer(self) -> str:
+        return f"({self.k} IN ({_INTEGER_KINDS}))"
 
-def as_long(value: Column) -> Column:
-    """An integer field as bigint: integral numbers and integer strings."""
-    k = kind(value)
-    text = F.try_variant_get(value, "$", "string")
-    d = as_double(value)
-    return (
-        F.when(k.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT)$"), F.try_variant_get(value, "$", "bigint"))
-        .when(
-            (is_number_kind(k) | ((k == "STRING") & text.rlike(DECIMAL_TEXT)))
-            & (d == F.floor(d)),
-            d.cast("bigint"),
-        )
-        .otherwise(F.lit(None).cast("bigint"))
-    )
+    @property
+    def is_number(self) -> str:
+        return f"({self.k} IN ({_INTEGER_KINDS},'DOUBLE','FLOAT') OR {self.k} LIKE 'DECIMAL%')"
 
+    @property
+    def is_numeric_text(self) -> str:
+        return f"({self.s} RLIKE '{DECIMAL_TEXT}')"
 
-def as_string(value: Column) -> Column:
-    """A field that must be a JSON string: its text, else null."""
-    return F.when(kind(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    def numeric_ok(self) -> str:
+        """Absent, null, a JSON number (NaN included) or a numeric string."""
+        return f"({self.v} IS NULL OR {self.k} = 'VOID' OR {self.is_number} OR coalesce({self.is_numeric_text}, false))"
 
+    def as_double(self) -> str:
+        """Numbers as they are (NaN kept), numeric strings as their number,
+        anything else null."""
+        return (
+            f"CASE WHEN {self.is_number} THEN try_variant_get({self.v}, '$', 'double') "
+            f"WHEN {self.is_numeric_text} THEN cast({self.s} AS double) END"
+        )
 
-def python_double_text(d: Column) -> Column:
-    """A double printed the way Python prints a float: shortest digits with
-    at least one digit after the point, ``nan`` and ``inf`` spelled out."""
-    plain = d.try_cast(_PLAIN_DECIMAL).cast("string")
-    trimmed = F.regexp_replace(plain, r"0+$", "")
-    trimmed = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    return (
-        F.when(F.isnan(d), F.lit("nan"))
-        .when(d == float("inf"), F.lit("inf"))
-        .when(d == float("-inf"), F.lit("-inf"))
-        .when(
-            (F.abs(d) >= F.lit(1e-4)) & (F.abs(d) < F.lit(1e16)) & plain.isNotNull(),
-            trimmed,
+    def as_long(self) -> str:
+        """Integral numbers and integral numeric strings as bigint."""
+        d = self.as_double()
+        return (
+            f"CASE WHEN {self.is_integer} THEN try_variant_get({self.v}, '$', 'bigint') "
+            f"WHEN ({d}) = floor({d}) THEN try_cast(({d}) AS bigint) END"
+        )
+
+    def as_string(self) -> str:
+        return self.s
+
+    def python_text(self) -> str:
+        """The value printed as the consuming program prints the decoded
+        object: integers without a point, decimals in shortest form, strings
+        as their characters, null as ``None`` and NaN as ``nan``."""
+        d = f"try_variant_get({self.v}, '$', 'double')"
+        return (
+            f"CASE WHEN {self.v} IS NULL THEN NULL WHEN {self.k} = 'VOID' THEN 'None' "
+            f"WHEN {self.k} = 'STRING' THEN {self.s} "
+            f"WHEN {self.is_integer} THEN try_variant_get({self.v}, '$', 'string') "
+            f"WHEN {self.is_number} THEN {python_double_text_sql(d)} "
+            f"WHEN {self.k} = 'BOOLEAN' THEN initcap(try_variant_get({self.v}, '$', 'string')) "
+            f"ELSE to_json({self.v}) END"
         )
-        .when(d == 0, F.lit("0.0"))
-        .otherwise(d.cast("string"))
-    )
 
 
-def python_text(value: Column) -> Column:
-    """A JSON value printed as the consuming program prints the decoded
-    object: integers without a point, decimals in shortest form, strings as
-    their characters, null as ``None`` and NaN as ``nan``."""
-    k = kind(value)
+def python_double_text_sql(d: str) -> str:
+    """A double printed the way Python prints a float: shortest digits with
+    at least one digit after the point, ``nan`` and ``inf`` spelled out.
+    Plain notation is used between 1e-4 and 1e16, as Python does."""
+    plain = f"cast(try_cast({d} AS decimal(38,18)) AS string)"
+    trimmed = f"regexp_replace({plain}, '0+$', '')"
+    fixed = f"CASE WHEN endswith({trimmed}, '.') THEN concat({trimmed}, '0') ELSE {trimmed} END"
     return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(k == "VOID", F.lit("None"))
-        .when(k == "STRING", F.try_variant_get(value, "$", "string"))
-        .when(
-            k.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT)$"),
-            F.try_variant_get(value, "$", "string"),
-        )
-        .when(is_number_kind(k), python_double_text(F.try_variant_get(value, "$", "double")))
-        .when(k == "BOOLEAN", F.initcap(F.try_variant_get(value, "$", "string")))
-        .otherwise(F.to_json(value))
+        f"CASE WHEN isnan({d}) THEN 'nan' WHEN {d} = double('inf') THEN 'inf' "
+        f"WHEN {d} = double('-inf') THEN '-inf' WHEN {d} = 0 THEN '0.0' "
+        f"WHEN abs({d}) >= 1e-4 AND abs({d}) < 1e16 AND {plain} IS NOT NULL THEN {fixed} "
+        f"ELSE cast({d} AS string) END"
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions import clocks, jsonvals, keys, numbers
+from gustline.functions import clocks, keys, numbers
 from gustline.schemas import AGGREGATED_TOPIC, RAW_TOPIC, READING_FIELDS, UPDATE_AVERAGES
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -54,9 +54,7 @@ def update_messages(updates: DataFrame, id_col: str | None = "id") -> DataFrame:
 def reading_log_lines(decoded: DataFrame) -> DataFrame:
     """One summary line per decoded reading (``decode_readings`` with
     ``keep_values``), measures printed as the decoded JSON values print."""
-    t = jsonvals.python_text(F.col("json_temperature_c"))
-    h = jsonvals.python_text(F.col("json_humidity_pct"))
-    w = jsonvals.python_text(F.col("json_wind_speed_kmh"))
+    t, h, w = F.col("text_temperature_c"), F.col("text_humidity_pct"), F.col("text_wind_speed_kmh")
     line = F.concat(
         F.lit("[raw] "), F.col("city"), F.lit(": "), t, F.lit("°C, "), h, F.lit("% humidity, "), w, F.lit(" km/h wind")
     )

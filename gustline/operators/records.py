@@ -21,9 +21,7 @@ name is present, even with a null, else from the lower-case name.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions import clocks, jsonvals, keys
@@ -38,29 +36,65 @@ from gustline.schemas import (
 POSITION_COLUMNS = ("topic", "topic_partition", "msg_offset", "msg_ts", "msg_key", "msg_value")
 
 
-def _all(cols) -> Column:
-    return reduce(lambda a, b: a & b, cols)
+def materialized(df: DataFrame) -> DataFrame:
+    """The same rows, with every column computed once before any later filter.
+
+    Catalyst pushes a filter below the projections that define its columns by
+    inlining their expressions, which would run the JSON parse once per
+    reference inside the filter.  Columns produced by a generator are opaque
+    to that rewrite, so passing each row through ``inline`` of a one-row array
+    keeps filters above the parse.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
 
+def _parsed(env: DataFrame, names=(), lower_names=()) -> DataFrame:
+    """Envelope plus its value as UTF-8 text (``_text``) and the keys
+    ``names`` parsed from it (``_obj``; ``_low`` for ``lower_names``).
 
-def _parsed(env: DataFrame) -> DataFrame:
-    """Envelope plus its value as UTF-8 text and as a parsed VARIANT."""
+    ``_is_json`` and ``_is_object`` classify the value.  Only values the
+    struct parse rejects are parsed a second time, into a VARIANT, to tell
+    malformed JSON from JSON that is not an object.
+    """
     staged = env.select(*POSITION_COLUMNS).withColumn("_text", jsonvals.utf8_text(F.col("msg_value")))
-    staged = staged.withColumn("_json", jsonvals.parse(F.col("_text")))
-    return staged.withColumn("_kind", jsonvals.kind(F.col("_json")))
-
-
-def _envelope_reason(prefix_checks: list[tuple[Column, str]]) -> Column:
-    """The first failing envelope-level check: value present, UTF-8, JSON,
-    an object, then ``prefix_checks`` in order."""
-    expr = (
-        F.when(F.col("msg_value").isNull(), F.lit("null_value"))
-        .when(F.col("_text").isNull(), F.lit("bad_utf8"))
-        .when(F.col("_json").isNull(), F.lit("bad_json"))
-        .when(~F.col("_kind").startswith("OBJECT"), F.lit("not_object"))
+    parses = [f"{jsonvals.object_struct_sql('_text', names)} AS _obj"]
+    if lower_names:
+        parses.append(f"{jsonvals.object_struct_sql('_text', lower_names)} AS _low")
+    staged = staged.selectExpr("*", *parses)
+    staged = staged.selectExpr(
+        "*",
+        "CASE WHEN _obj._corrupt IS NOT NULL THEN schema_of_variant(from_json(_text, 'variant')) END AS _rejected_kind",
     )
-    for failed, reason in prefix_checks:
-        expr = expr.when(failed, F.lit(reason))
-    return expr
+    staged = staged.selectExpr(
+        "*",
+        "_text IS NOT NULL AND (_obj._corrupt IS NULL OR _rejected_kind IS NOT NULL) AS _is_json",
+        "_text IS NOT NULL AND (_obj._corrupt IS NULL OR _rejected_kind LIKE 'OBJECT%') AS _is_object",
+    )
+    return materialized(staged)
+
+
+def _with_fields(df: DataFrame, sources: dict) -> DataFrame:
+    """Add ``_v_``, ``_k_`` and ``_s_`` columns for each field (see
+    ``jsonvals.Field``), in two projections so each kind is computed once."""
+    df = df.selectExpr("*", *[e for name, src in sources.items() for e in jsonvals.field_stage_sql(name, src)])
+    return df.selectExpr("*", *[jsonvals.text_stage_sql(name) for name in sources])
+
+
+def _envelope_reason(checks: list[tuple[str, str]]) -> str:
+    """SQL of the first failing check: value present, UTF-8, JSON, an object,
+    then ``checks`` (failure condition, reason) in order."""
+    whens = [
+        ("msg_value IS NULL", "null_value"),
+        ("_text IS NULL", "bad_utf8"),
+        ("NOT _is_json", "bad_json"),
+        ("NOT _is_object", "not_object"),
+        *checks,
+    ]
+    return "CASE " + " ".join(f"WHEN {cond} THEN '{reason}'" for cond, reason in whens) + " END"
+
+
+def _all(conditions) -> str:
+    return "(" + " AND ".join(conditions) + ")"
 
 
 def decode_readings(env: DataFrame, keep_values: bool = False) -> DataFrame:
@@ -70,41 +104,35 @@ def decode_readings(env: DataFrame, keep_values: bool = False) -> DataFrame:
     accepts the record), ``valid``, ``city`` (the value's text, exactly as
     sent), the eight numeric fields as double (NaN kept, numeric strings as
     their number), ``observed_at`` (text) and ``observed_wall`` (the text's
-    minute as a UTC instant, no zone shift).  With ``keep_values`` the raw
-    JSON value of each field is kept too, as ``json_<field>`` variants.
+    minute as a UTC instant, no zone shift).  With ``keep_values`` each
+    field's printed form is kept too, as ``text_<field>``.
     """
-    df = _parsed(env)
-    df = df.select(
-        "*", *[jsonvals.field(F.col("_json"), name).alias(f"_v_{name}") for name in READING_FIELDS]
-    )
-    city = jsonvals.as_string(F.col("_v_city"))
-    observed = jsonvals.as_string(F.col("_v_observed_at"))
-    df = df.select(
-        "*",
-        city.alias("city"),
-        observed.alias("observed_at"),
-        clocks.wallclock_utc(observed).alias("observed_wall"),
-        *[jsonvals.as_double(F.col(f"_v_{name}")).alias(name) for name in NUMERIC_FIELDS],
-        _all([jsonvals.numeric_ok(F.col(f"_v_{name}")) for name in NUMERIC_FIELDS]).alias("_numbers_ok"),
-        _all([F.col(f"_v_{name}").isNotNull() for name in READING_FIELDS]).alias("_keys_ok"),
+    df = _with_fields(_parsed(env, READING_FIELDS), {n: f"_obj.`{n}`" for n in READING_FIELDS})
+    fields = {name: jsonvals.Field(name) for name in READING_FIELDS}
+    extra = [f"{fields[n].python_text()} AS `text_{n}`" for n in READING_FIELDS] if keep_values else []
+    df = df.selectExpr(
+        *POSITION_COLUMNS,
+        "_text",
+        "_is_json",
+        "_is_object",
+        f"{fields['city'].as_string()} AS city",
+        f"{fields['observed_at'].as_string()} AS observed_at",
+        *[f"{fields[n].as_double()} AS {n}" for n in NUMERIC_FIELDS],
+        f"{_all(fields[n].numeric_ok() for n in NUMERIC_FIELDS)} AS _numbers_ok",
+        f"{_all(f.present for f in fields.values())} AS _keys_ok",
+        *extra,
     )
+    df = df.selectExpr("*", f"{clocks.wallclock_sql('observed_at')} AS observed_wall")
     reason = _envelope_reason(
         [
-            (~F.col("_keys_ok"), "missing_key"),
-            (
-                F.col("city").isNull()
-                | (F.char_length("city") < 1)
-                | (F.char_length("city") > MAX_CITY_LENGTH),
-                "bad_city",
-            ),
-            (F.col("observed_wall").isNull(), "bad_observed_at"),
-            (~F.col("_numbers_ok"), "bad_number"),
+            ("NOT _keys_ok", "missing_key"),
+            (f"city IS NULL OR char_length(city) < 1 OR char_length(city) > {MAX_CITY_LENGTH}", "bad_city"),
+            ("observed_wall IS NULL", "bad_observed_at"),
+            ("NOT _numbers_ok", "bad_number"),
         ]
     )
-    df = df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
-    if keep_values:
-        df = df.select("*", *[F.col(f"_v_{name}").alias(f"json_{name}") for name in READING_FIELDS])
-    return df.drop(*[c for c in df.columns if c.startswith("_")])
+    df = df.selectExpr("*", f"{reason} AS reason").withColumn("valid", F.col("reason").isNull())
+    return materialized(df.drop("_text", "_is_json", "_is_object", "_numbers_ok", "_keys_ok"))
 
 
 def decode_updates(env: DataFrame) -> DataFrame:
@@ -116,49 +144,51 @@ def decode_updates(env: DataFrame) -> DataFrame:
     ``window_start_ms``, ``window_end_ms``, ``window_start``, ``window_end``,
     the three averages and ``reading_count``.
     """
-    df = _parsed(env)
-    picks = []
-    for name in UPDATE_FIELDS:
-        upper = jsonvals.field(F.col("_json"), name.upper())
-        lower = jsonvals.field(F.col("_json"), name)
-        picks.append(F.when(upper.isNotNull(), upper).otherwise(lower).alias(f"_v_{name}"))
-    df = df.select("*", *picks)
-    key = F.col("msg_key")
-    key_city = F.when(keys.key_has_city(key), F.try_validate_utf8(keys.window_key_city_bytes(key).cast("string")))
-    df = df.select(
-        "*",
-        F.when(keys.key_has_city(key), key_city).otherwise(F.lit(keys.UNKNOWN_CITY)).alias("_city"),
-        jsonvals.as_long(F.col("_v_window_start")).alias("_start"),
-        jsonvals.as_long(F.col("_v_window_end")).alias("_end"),
-        *[jsonvals.as_double(F.col(f"_v_{name}")).alias(f"_{name}") for name in UPDATE_AVERAGES],
-        jsonvals.as_long(F.col("_v_reading_count")).alias("_reading_count"),
-        _all(
-            [jsonvals.numeric_ok(F.col(f"_v_{name}")) for name in UPDATE_AVERAGES + ("reading_count",)]
-        ).alias("_numbers_ok"),
+    sources = {
+        n: f"CASE WHEN _obj.`{n.upper()}` IS NOT NULL THEN _obj.`{n.upper()}` ELSE _low.`{n}` END"
+        for n in UPDATE_FIELDS
+    }
+    parsed = _parsed(env, [n.upper() for n in UPDATE_FIELDS], UPDATE_FIELDS)
+    df = _with_fields(parsed, sources)
+    fields = {name: jsonvals.Field(name) for name in UPDATE_FIELDS}
+    has_city = "(msg_key IS NOT NULL AND octet_length(msg_key) > 8)"
+    df = df.selectExpr(
+        *POSITION_COLUMNS,
+        "_text",
+        "_is_json",
+        "_is_object",
+        f"CASE WHEN {has_city} THEN try_validate_utf8(cast(substring(msg_key, 1, octet_length(msg_key) - 8) AS string)) END AS _key_city",
+        f"{has_city} AS _has_city",
+        f"{fields['window_start'].as_long()} AS _start",
+        f"{fields['window_end'].as_long()} AS _end",
+        *[f"{fields[n].as_double()} AS _{n}" for n in UPDATE_AVERAGES],
+        f"{fields['reading_count'].as_long()} AS _reading_count",
+        f"{_all(fields[n].numeric_ok() for n in UPDATE_AVERAGES + ('reading_count',))} AS _numbers_ok",
     )
+    df = df.selectExpr("*", f"CASE WHEN _has_city THEN _key_city ELSE '{keys.UNKNOWN_CITY}' END AS _city")
     reason = _envelope_reason(
         [
-            (keys.key_has_city(key) & key_city.isNull(), "bad_key"),
-            (F.col("_start").isNull() | F.col("_end").isNull(), "missing_bound"),
-            (F.char_length("_city") > MAX_CITY_LENGTH, "bad_city"),
-            (~F.col("_numbers_ok"), "bad_number"),
+            ("_has_city AND _key_city IS NULL", "bad_key"),
+            ("_start IS NULL OR _end IS NULL", "missing_bound"),
+            (f"char_length(_city) > {MAX_CITY_LENGTH}", "bad_city"),
+            ("NOT _numbers_ok", "bad_number"),
         ]
     )
-    df = df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
-    ok = F.col("valid")
-    out = df.select(
+    df = df.selectExpr("*", f"{reason} AS reason")
+    ok = "reason IS NULL"
+    out = df.selectExpr(
         *POSITION_COLUMNS,
         "reason",
-        "valid",
-        F.when(ok, F.col("_city")).alias("city"),
-        F.when(ok, F.col("_start")).alias("window_start_ms"),
-        F.when(ok, F.col("_end")).alias("window_end_ms"),
-        F.when(ok, clocks.from_epoch_ms(F.col("_start"))).alias("window_start"),
-        F.when(ok, clocks.from_epoch_ms(F.col("_end"))).alias("window_end"),
-        *[F.when(ok, F.col(f"_{name}")).alias(name) for name in UPDATE_AVERAGES],
-        F.when(ok, F.col("_reading_count")).alias("reading_count"),
+        f"{ok} AS valid",
+        f"CASE WHEN {ok} THEN _city END AS city",
+        f"CASE WHEN {ok} THEN _start END AS window_start_ms",
+        f"CASE WHEN {ok} THEN _end END AS window_end_ms",
+        f"CASE WHEN {ok} THEN timestamp_millis(_start) END AS window_start",
+        f"CASE WHEN {ok} THEN timestamp_millis(_end) END AS window_end",
+        *[f"CASE WHEN {ok} THEN _{n} END AS {n}" for n in UPDATE_AVERAGES],
+        f"CASE WHEN {ok} THEN _reading_count END AS reading_count",
     )
-    return out
+    return materialized(out)
 
 
 def typed_readings(env: DataFrame) -> DataFrame:
@@ -169,31 +199,31 @@ def typed_readings(env: DataFrame) -> DataFrame:
     or a numeric string.  ``city`` is the key text, exactly; the value's city
     is ignored.  ``record_ts`` is the creation time ``msg_ts``.
     """
-    df = _parsed(env)
-    df = df.select(
-        "*", *[jsonvals.field(F.col("_json"), name).alias(f"_v_{name}") for name in NUMERIC_FIELDS + ("observed_at",)]
-    )
-    key_text = F.try_validate_utf8(F.col("msg_key").cast("string"))
-    keep = (
-        key_text.isNotNull()
-        & F.col("_kind").startswith("OBJECT")
-        & _all([jsonvals.numeric_ok(F.col(f"_v_{name}")) for name in NUMERIC_FIELDS])
+    names = NUMERIC_FIELDS + ("observed_at",)
+    df = _parsed(env, names).where("_is_object")
+    df = _with_fields(df, {n: f"_obj.`{n}`" for n in names})
+    fields = {name: jsonvals.Field(name) for name in names}
+    df = df.selectExpr(
+        "*",
+        "try_validate_utf8(cast(msg_key AS string)) AS _key_text",
+        f"{_all(fields[n].numeric_ok() for n in NUMERIC_FIELDS)} AS _numbers_ok",
     )
-    return df.where(keep).select(
+    return materialized(df).where("_key_text IS NOT NULL AND _numbers_ok").selectExpr(
         "topic",
         "topic_partition",
         "msg_offset",
-        F.col("msg_ts").alias("record_ts"),
-        key_text.alias("city"),
-        *[jsonvals.as_double(F.col(f"_v_{name}")).alias(name) for name in NUMERIC_FIELDS],
-        jsonvals.as_string(F.col("_v_observed_at")).alias("observed_at"),
+        "msg_ts AS record_ts",
+        "_key_text AS city",
+        *[f"{fields[n].as_double()} AS {n}" for n in NUMERIC_FIELDS],
+        f"{fields['observed_at'].as_string()} AS observed_at",
     )
 
 
 def value_objects(env: DataFrame) -> DataFrame:
     """Envelopes whose value is UTF-8 text of a JSON object, with that text
     (``value_text``) and the parsed object (``value_json``)."""
-    df = _parsed(env)
-    return df.where(F.col("_kind").startswith("OBJECT")).select(
+    df = env.select(*POSITION_COLUMNS).withColumn("_text", jsonvals.utf8_text(F.col("msg_value")))
+    df = df.withColumn("_json", jsonvals.parse(F.col("_text")))
+    return df.where(jsonvals.is_object(F.col("_json"))).select(
         *POSITION_COLUMNS, F.col("_text").alias("value_text"), F.col("_json").alias("value_json")
     )

@@ -168,7 +168,8 @@ def window_log_lines(spark: SparkSession, root: str) -> DataFrame:
 def observed_at_to_utc(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct observation text of the raw topic, as a UTC instant."""
     objects = records.value_objects(_topic(spark, root, RAW_TOPIC))
-    text = jsonvals.as_string(jsonvals.field(F.col("value_json"), "observed_at"))
+    observed = jsonvals.field(F.col("value_json"), "observed_at")
+    text = F.when(jsonvals.kind(observed) == "STRING", F.try_variant_get(observed, "$", "string"))
     distinct = objects.select(text.alias("observed_at")).where(F.col("observed_at").isNotNull()).distinct()
     return distinct.select("observed_at", clocks.local_to_utc(F.col("observed_at")).alias("observed_utc"))
 
