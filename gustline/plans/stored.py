@@ -108,3 +108,91 @@ def merge_final_windows(spark: SparkSession, root: str, batches: int = 4) -> Dat
     folder = session.job_folder(spark, "merge_final_windows")
     return compaction.merge_in_batches(spark, tables.window_rows(spark, root), folder, batches)
 
+
+
+# Reference SQL of the stored-table queries, for checking them with another
+# engine (DuckDB dialect) over the same tables registered as views.  Means use
+# the same micro-unit sums as the Spark queries, so results agree exactly.
+
+def _mean_sql(x: str) -> str:
+    return (
+        f"CASE WHEN count({x}) = 0 THEN NULL WHEN max(isnan({x})::INT) = 1 THEN 'NaN'::DOUBLE "
+        f"ELSE sum(CASE WHEN abs({x}) < 1e12 THEN TRY_CAST(floor({x} * 1e6 + 0.5) AS BIGINT) END)::DOUBLE "
+        f"/ (count({x})::DOUBLE * 1e6) END"
+    )
+
+
+LATEST_READING_SQL = """
+SELECT id, city, temperature_c, humidity_pct, wind_speed_kmh, observed_at
+FROM readings ORDER BY observed_at DESC, id DESC LIMIT 1
+"""
+
+LATEST_READING_PER_CITY_SQL = """
+SELECT city, id, temperature_c, humidity_pct, wind_speed_kmh, precipitation_mm, pressure_hpa,
+       cloud_cover_pct, observed_at
+FROM (SELECT *, row_number() OVER (PARTITION BY city ORDER BY observed_at DESC, id DESC) AS rn FROM readings)
+WHERE rn = 1
+"""
+
+READINGS_OVER_TIME_SQL = """
+SELECT id, observed_at, temperature_c, humidity_pct, wind_speed_kmh FROM readings ORDER BY observed_at, id
+"""
+
+HOURLY_AVERAGES_SQL = f"""
+SELECT date_trunc('hour', observed_at) AS hour,
+       {_mean_sql('temperature_c')} AS avg_temp, min(temperature_c) AS min_temp, max(temperature_c) AS max_temp,
+       {_mean_sql('humidity_pct')} AS avg_humidity, {_mean_sql('wind_speed_kmh')} AS avg_wind
+FROM readings GROUP BY 1 ORDER BY 1
+"""
+
+HOURLY_AVERAGES_BY_CITY_SQL = f"""
+SELECT city, date_trunc('hour', observed_at) AS hour,
+       {_mean_sql('temperature_c')} AS avg_temp, min(temperature_c) AS min_temp, max(temperature_c) AS max_temp,
+       {_mean_sql('humidity_pct')} AS avg_humidity, {_mean_sql('wind_speed_kmh')} AS avg_wind
+FROM readings GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+INGEST_SUMMARY_SQL = """
+SELECT count(*) AS total_readings, min(observed_at) AS first_reading, max(observed_at) AS last_reading FROM readings
+"""
+
+INGEST_SUMMARY_BY_CITY_SQL = """
+SELECT city, count(*) AS total_readings, min(observed_at) AS first_reading, max(observed_at) AS last_reading
+FROM readings GROUP BY city
+"""
+
+READINGS_FOR_CITY_RANGE_SQL = """
+SELECT * FROM readings
+WHERE city = 'Marovale Junction'
+  AND observed_at >= TIMESTAMPTZ '2024-04-03 00:00:00+00' AND observed_at < TIMESTAMPTZ '2024-04-04 00:00:00+00'
+"""
+
+TEMPERATURE_STATUS_SQL = """
+SELECT id, city, temperature_c,
+       CASE WHEN temperature_c IS NULL OR isnan(temperature_c) THEN 'unknown'
+            WHEN temperature_c > 30 THEN 'heat stress' WHEN temperature_c > 25 THEN 'warm'
+            WHEN temperature_c < 2 THEN 'freezing' WHEN temperature_c < 8 THEN 'cold'
+            ELSE 'comfortable' END AS status,
+       CASE WHEN temperature_c IS NULL OR isnan(temperature_c) THEN NULL
+            WHEN temperature_c > 30 THEN 'error' WHEN temperature_c > 25 THEN 'warning'
+            WHEN temperature_c < 2 THEN 'error' WHEN temperature_c < 8 THEN 'warning'
+            ELSE 'success' END AS severity
+FROM readings
+"""
+
+HUMIDITY_ALERTS_SQL = """
+SELECT id, city, humidity_pct, observed_at FROM readings WHERE humidity_pct > 80 AND NOT isnan(humidity_pct)
+"""
+
+FINAL_PER_WINDOW_SQL = """
+SELECT city, window_start, window_end, avg_temperature, avg_humidity, avg_wind_speed, reading_count, id
+FROM (SELECT *, row_number() OVER (PARTITION BY city, window_start
+                                   ORDER BY reading_count IS NULL, reading_count DESC, id) AS rn
+      FROM window_rows)
+WHERE rn = 1
+"""
+
+RECENT_WINDOWS_SQL = """
+SELECT id, city, window_start, window_end, avg_temperature, avg_wind_speed, reading_count
+FROM window_rows ORDER BY window_start DESC, id DESC LIMIT 20
+"""
