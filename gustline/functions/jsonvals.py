@@ -118,11 +118,15 @@ class Field:
     def as_string(self) -> str:
         return self.s
 
-    def python_text(self) -> str:
+    def python_text(self, double: str | None = None) -> str:
         """The value printed as the consuming program prints the decoded
         object: integers without a point, decimals in shortest form, strings
-        as their characters, null as ``None`` and NaN as ``nan``."""
-        d = f"try_variant_get({self.v}, '$', 'double')"
+        as their characters, null as ``None`` and NaN as ``nan``.
+
+        ``double`` is SQL for the number parsed straight to a double; a
+        VARIANT keeps decimals exactly but drops the sign of ``-0.0``.
+        """
+        d = double or f"try_variant_get({self.v}, '$', 'double')"
         return (
             f"CASE WHEN {self.v} IS NULL THEN NULL WHEN {self.k} = 'VOID' THEN 'None' "
             f"WHEN {self.k} = 'STRING' THEN {self.s} "
@@ -142,7 +146,7 @@ def python_double_text_sql(d: str) -> str:
     fixed = f"CASE WHEN endswith({trimmed}, '.') THEN concat({trimmed}, '0') ELSE {trimmed} END"
     return (
         f"CASE WHEN isnan({d}) THEN 'nan' WHEN {d} = double('inf') THEN 'inf' "
-        f"WHEN {d} = double('-inf') THEN '-inf' WHEN {d} = 0 THEN '0.0' "
+        f"WHEN {d} = double('-inf') THEN '-inf' WHEN {d} = 0 THEN cast({d} AS string) "
         f"WHEN abs({d}) >= 1e-4 AND abs({d}) < 1e16 AND {plain} IS NOT NULL THEN {fixed} "
         f"ELSE cast({d} AS string) END"
     )

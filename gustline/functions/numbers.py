@@ -104,7 +104,8 @@ def fixed_text(x: Column, decimals: int) -> Column:
     )
     units = rounded.cast("string")
     if decimals:
-        padded = F.lpad(units, decimals + 1, "0")
+        # lpad cuts longer text, so pad only short values.
+        padded = F.when(F.length(units) <= decimals, F.lpad(units, decimals + 1, "0")).otherwise(units)
         body = F.concat(
             F.substring(padded, F.lit(1), F.length(padded) - F.lit(decimals)),
             F.lit("."),

@@ -109,7 +109,14 @@ def decode_readings(env: DataFrame, keep_values: bool = False) -> DataFrame:
     """
     df = _with_fields(_parsed(env, READING_FIELDS), {n: f"_obj.`{n}`" for n in READING_FIELDS})
     fields = {name: jsonvals.Field(name) for name in READING_FIELDS}
-    extra = [f"{fields[n].python_text()} AS `text_{n}`" for n in READING_FIELDS] if keep_values else []
+    extra = []
+    if keep_values:
+        numbers = ", ".join(f"`{n}`: double" for n in NUMERIC_FIELDS)
+        df = df.selectExpr("*", f"from_json(_text, 'struct<{numbers}>') AS _dbl")
+        extra = [
+            f"{fields[n].python_text(f'_dbl.`{n}`' if n in NUMERIC_FIELDS else None)} AS `text_{n}`"
+            for n in READING_FIELDS
+        ]
     df = df.selectExpr(
         *POSITION_COLUMNS,
         "_text",
