@@ -140,13 +140,15 @@ class Field:
 def python_double_text_sql(d: str) -> str:
     """A double printed the way Python prints a float: shortest digits with
     at least one digit after the point, ``nan`` and ``inf`` spelled out.
-    Plain notation is used between 1e-4 and 1e16, as Python does."""
+    Plain notation is used between 1e-4 and 1e16, as Python does; the JVM's
+    own text already is plain between 1e-3 and 1e7, the common case."""
     plain = f"cast(try_cast({d} AS decimal(38,18)) AS string)"
     trimmed = f"regexp_replace({plain}, '0+$', '')"
     fixed = f"CASE WHEN endswith({trimmed}, '.') THEN concat({trimmed}, '0') ELSE {trimmed} END"
     return (
         f"CASE WHEN isnan({d}) THEN 'nan' WHEN {d} = double('inf') THEN 'inf' "
         f"WHEN {d} = double('-inf') THEN '-inf' WHEN {d} = 0 THEN cast({d} AS string) "
+        f"WHEN abs({d}) >= 1e-3 AND abs({d}) < 1e7 THEN cast({d} AS string) "
         f"WHEN abs({d}) >= 1e-4 AND abs({d}) < 1e16 AND {plain} IS NOT NULL THEN {fixed} "
         f"ELSE cast({d} AS string) END"
     )
