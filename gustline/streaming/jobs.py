@@ -248,10 +248,8 @@ def save_emissions(emissions: DataFrame, out: str, checkpoint: str) -> Streaming
 def alert_feed_stream(envelopes: DataFrame) -> DataFrame:
     """Valid readings that raise a temperature warning or error or a humidity
     alert, each position once."""
-    decoded = records.decode_readings(_topic(envelopes, RAW_TOPIC)).where("valid")
-    alerts = live.alert_feed(decoded.select("*"))
-    with_topic = alerts.select(F.lit(RAW_TOPIC).alias("topic"), "*")
-    return positions.first_deliveries(with_topic).drop("topic")
+    first = positions.first_deliveries(_topic(envelopes, RAW_TOPIC))
+    return live.alert_feed(records.decode_readings(first).where("valid"))
 
 
 def append_files(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
