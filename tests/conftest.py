@@ -7,8 +7,9 @@ import pytest
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 DATA = os.environ["TEST_DATA_DIR"]
 
-# Python workers import the package from the repository folder.
-os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.environ.get("PYTHONPATH", "")) if p)
+# Python workers import the package, and the tests' helper modules, from here.
+TESTS = os.path.join(REPO, "tests")
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, TESTS, os.environ.get("PYTHONPATH", "")) if p)
 if REPO not in sys.path:
     sys.path.insert(0, REPO)
 
