@@ -95,3 +95,15 @@ def latest_positions(df: DataFrame) -> DataFrame:
     """The newest offset of each (topic, partition): where a reader that
     starts at the latest position begins (it reads offsets above these)."""
     return df.groupBy("topic", "topic_partition").agg(F.max("msg_offset").alias("msg_offset"))
+
+
+def after_positions(stream: DataFrame, latest: DataFrame) -> DataFrame:
+    """Envelopes past the given newest positions: what a reader that starts
+    at the latest position sees.  ``latest`` holds one row per (topic,
+    partition), so the join against it is small and Spark broadcasts it;
+    partitions it does not name are read from their start."""
+    marks = latest.select("topic", "topic_partition", F.col("msg_offset").alias("_start_after"))
+    joined = stream.join(marks, on=["topic", "topic_partition"], how="left")
+    return joined.where(F.col("_start_after").isNull() | (F.col("msg_offset") > F.col("_start_after"))).drop(
+        "_start_after"
+    )
