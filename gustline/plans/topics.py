@@ -23,7 +23,7 @@ SUBSCRIBE_STARTS = {RAW_TOPIC: 100, AGGREGATED_TOPIC: "earliest"}
 
 
 def _topic(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return tables.topic_records(spark, root).where(F.col("topic") == name)
+    return tables.spread(tables.topic_records(spark, root).where(F.col("topic") == name))
 
 
 def valid_readings(spark: SparkSession, root: str, keep_values: bool = False) -> DataFrame:
@@ -39,7 +39,10 @@ def valid_updates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def one_per_position(df: DataFrame) -> DataFrame:
-    return df.dropDuplicates(["topic_partition", "msg_offset"])
+    """One row per position.  The columns are functions of the envelope, so
+    repeated deliveries give equal rows and a plain ``distinct`` keeps one;
+    it plans as a hash aggregate, partial inside each task."""
+    return df.distinct()
 
 
 def validate_raw_records(spark: SparkSession, root: str) -> DataFrame:
@@ -75,14 +78,14 @@ def rejects(env: DataFrame) -> DataFrame:
     cols = ["topic", "topic_partition", "msg_offset", "reason", "msg_key", "msg_value"]
     raw = records.decode_readings(env.where(F.col("topic") == RAW_TOPIC)).where(~F.col("valid")).select(*cols)
     agg = records.decode_updates(env.where(F.col("topic") == AGGREGATED_TOPIC)).where(~F.col("valid")).select(*cols)
-    return topics.distinct_positions(raw.unionByName(agg))
+    return raw.unionByName(agg).distinct()
 
 
 def quarantine_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every rejected record of both topics written to a quarantine table with
     its reason, read back."""
     out = session.job_folder(spark, "quarantine")
-    rejects(tables.topic_records(spark, root)).write.mode("errorifexists").parquet(out)
+    rejects(tables.spread(tables.topic_records(spark, root))).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -176,5 +179,5 @@ def observed_at_to_utc(spark: SparkSession, root: str) -> DataFrame:
 
 def subscribe_topics(spark: SparkSession, root: str) -> DataFrame:
     """Envelopes of both topics from the given start positions."""
-    subscribed = topics.subscribe(tables.topic_records(spark, root), SUBSCRIBE_STARTS)
+    subscribed = topics.subscribe(tables.spread(tables.topic_records(spark, root)), SUBSCRIBE_STARTS)
     return subscribed.select("topic", "topic_partition", "msg_offset", "msg_ts", "msg_key", "msg_value")

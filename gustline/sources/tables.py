@@ -73,3 +73,18 @@ def write_sorted_for_lookup(rows: DataFrame, path: str, partitions: int, time_co
         .write.mode("overwrite")
         .parquet(path)
     )
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the source yields fewer splits than
+    the cluster has cores.
+
+    A large table arrives as many splits and is left alone.  A small one
+    stored as a single Parquet row group is read by one task; for work as
+    CPU-heavy as decoding JSON messages, a round-robin repartition of those
+    few rows lets every core take part.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
