@@ -2,39 +2,78 @@
 
 The stored changelog holds every update of a window.  The compacted table
 holds one row per (city, window_start): the update with the greatest count,
-the earliest inserted on ties.  Each merge compacts the union of the current
-table and a batch, which is associative and idempotent, so batch borders do
-not matter and merging a batch again changes nothing.  Every merged version
-is written as a new table folder, which keeps the lineage of later merges
-short and lets a failed merge be rerun from the last written version.
+the earliest inserted on ties.  Each merge compacts the union of the table's
+rows and the batch, which is associative and idempotent: batch borders do not
+matter and merging a batch again changes nothing.
+
+The table is partitioned by the UTC day of the window start.  A merge reads
+only the days the batch touches, writes their merged rows to a staging
+folder, then replaces exactly those day partitions (dynamic partition
+overwrite).  Its cost follows the batch, not the size of the table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
+from gustline.functions import clocks
 from gustline.operators import windows
 
+DAY = "window_day"
+
+#: Most distinct days one batch may touch; a merge lists them to prune.
+MAX_DAYS_PER_BATCH = 10_000
+
+
+def _with_day(df: DataFrame) -> DataFrame:
+    return df.withColumn(DAY, F.date_format(clocks.utc_date(F.col("window_start")), "yyyy-MM-dd"))
+
+
+def read_table(spark: SparkSession, table: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(table)
+    except AnalysisException:
+        return None
+
 
-def merge_batch(compacted: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The compacted table after merging ``batch`` into it."""
-    if compacted is None:
-        return windows.final_per_window(batch).select(*windows.final_per_window_columns())
-    return windows.merge_final(compacted, batch).select(*windows.final_per_window_columns())
+def merge_batch(spark: SparkSession, table: str, batch: DataFrame, staging: str) -> None:
+    """Merge ``batch`` (stored window updates) into the compacted table at
+    ``table``; only the day partitions the batch touches are rewritten."""
+    cols = list(windows.final_per_window_columns())
+    incoming = _with_day(batch.select(*cols))
+    days = [r[0] for r in incoming.select(DAY).distinct().limit(MAX_DAYS_PER_BATCH + 1).collect()]
+    if not days:
+        return
+    if len(days) > MAX_DAYS_PER_BATCH:
+        raise ValueError(f"a batch touching more than {MAX_DAYS_PER_BATCH} days; merge it in smaller batches")
+    current = read_table(spark, table)
+    rows = incoming
+    if current is not None:
+        rows = current.where(F.col(DAY).isin(days)).select(*cols, DAY).unionByName(incoming)
+    merged = windows.final_per_window(rows.drop(DAY)).select(*cols)
+    _with_day(merged).write.mode("overwrite").partitionBy(DAY).parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(DAY)
+        .parquet(table)
+    )
 
 
 def merge_in_batches(spark: SparkSession, updates: DataFrame, folder: str, batches: int = 4) -> DataFrame:
-    """Merge ``updates`` into a new compacted table in ``batches`` batches of
-    rising id; returns the table after the last merge.
+    """Merge ``updates`` into a new compacted table at ``folder/table`` in
+    ``batches`` batches of rising id; returns the table after the last merge.
 
-    Batch borders are approximate id quantiles, computed by Spark from a
+    Batch borders are approximate id quantiles computed by Spark from a
     sketch; only a handful of numbers reach the driver.
     """
     probs = [i / batches for i in range(1, batches)]
     borders = updates.approxQuantile("id", probs, 0.01) if probs else []
     edges = [None, *sorted(set(borders)), None]
-    compacted = None
+    table = f"{folder}/table"
     for i in range(len(edges) - 1):
         lo, hi = edges[i], edges[i + 1]
         cond = F.lit(True)
@@ -42,7 +81,5 @@ def merge_in_batches(spark: SparkSession, updates: DataFrame, folder: str, batch
             cond = cond & (F.col("id") >= F.lit(lo))
         if hi is not None:
             cond = cond & (F.col("id") < F.lit(hi))
-        path = f"{folder}/version={i}"
-        merge_batch(compacted, updates.where(cond)).write.mode("overwrite").parquet(path)
-        compacted = spark.read.parquet(path)
-    return compacted
+        merge_batch(spark, table, updates.where(cond), f"{folder}/staging/{i}")
+    return spark.read.parquet(table).select(*windows.final_per_window_columns())
