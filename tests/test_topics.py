@@ -161,3 +161,16 @@ def test_window_log_lines(spark, envelopes, scale):
                 f"avg {f['avg_wind_speed']:.1f} km/h wind")
         want.append((r["topic_partition"], r["msg_offset"], line))
     assert rows(topics.window_log_lines(spark, data_dir(scale)).collect()) == rows(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_changelog_ends_at_window_averages(spark, scale):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    log = topics.window_changelog(spark, data_dir(scale))
+    final = log.withColumn(
+        "_n", F.row_number().over(Window.partitionBy("city", "window_start").orderBy(F.desc("reading_count")))
+    ).where("_n = 1").drop("_n", "topic_partition", "msg_offset")
+    assert rows(final.collect()) == rows(topics.window_averages(spark, data_dir(scale)).collect())
+    assert log.count() == topics.typed_reading_stream(spark, data_dir(scale)).count()
