@@ -8,13 +8,14 @@ lost executor or a restarted driver finds the same files again.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-#: Settings that suit these jobs at scale; ``apply_recommended`` sets the ones
-#: still at their defaults.  Timestamps are shown in UTC so that stored
-#: instants read back as written.
+#: Settings that suit these jobs at scale, set by ``apply_recommended``.
+#: Timestamps are shown in UTC so that stored instants read back as written;
+#: RocksDB keeps large streaming state off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -23,11 +24,16 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.stateSchemaCheck": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
 def apply_recommended(spark: SparkSession) -> None:
-    """Set the recommended SQL settings on a running session."""
+    """Set the recommended SQL settings on a running session.  The state
+    store provider only takes effect for queries started afterwards with a
+    new checkpoint."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
 
@@ -36,12 +42,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     The session setting wins; otherwise the SparkContext's checkpoint folder
-    is used.  Raises when neither is set, since a job must not fall back to a
-    machine-local folder on a cluster.
+    is used.  A local-mode session with neither gets a fresh folder of its
+    own; on a cluster this raises instead, since a job must not fall back to
+    a machine-local folder there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; it gets a
+        # fresh folder of its own, kept for the rest of the session.
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "

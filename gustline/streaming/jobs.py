@@ -42,16 +42,18 @@ def consume_to_tables(envelopes: DataFrame, tables_root: str, checkpoint: str, t
     stream = positions.first_deliveries(envelopes.where(F.col("topic").isin(list(topics))))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        raw = records.decode_readings(_topic(batch, RAW_TOPIC))
-        upd = records.decode_updates(_topic(batch, AGGREGATED_TOPIC))
+        # Each record is decoded once; the decoded batch feeds both its table
+        # and the quarantine.
+        raw = records.decode_readings(_topic(batch, RAW_TOPIC)).persist()
+        upd = records.decode_updates(_topic(batch, AGGREGATED_TOPIC)).persist()
         if RAW_TOPIC in topics:
             sinks.write_batch(storage.stored_readings(raw), f"{tables_root}/readings", batch_id)
         if AGGREGATED_TOPIC in topics:
             sinks.write_batch(storage.stored_updates(upd), f"{tables_root}/window_updates", batch_id)
         rejects = storage.rejected(raw).unionByName(storage.rejected(upd))
         sinks.write_batch(rejects, f"{tables_root}/quarantine", batch_id)
-        batch.unpersist()
+        raw.unpersist()
+        upd.unpersist()
 
     return _start(stream, checkpoint, write)
 
