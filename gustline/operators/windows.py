@@ -135,3 +135,35 @@ def recent_windows(updates: DataFrame, n: int = 20) -> DataFrame:
     return updates.select(
         "id", "city", "window_start", "window_end", "avg_temperature", "avg_wind_speed", "reading_count"
     ).orderBy(F.desc("window_start"), F.desc("id")).limit(n)
+
+
+def reconcile(stored_final: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Compare the stored final window updates with windows recomputed from
+    the raw topic, per (city, window_start).
+
+    ``status`` is ``match`` when counts agree and means agree within 1e-9,
+    ``count_differs`` or ``mean_differs`` otherwise, ``only_stored`` or
+    ``only_recomputed`` when one side lacks the window.  Both sides are one
+    row per key, so the full outer join is a single co-partitioned merge.
+    """
+    keys = ["city", "window_start"]
+    s = stored_final.select(*keys, *[F.col(c).alias(f"stored_{c}") for c in (*UPDATE_AVERAGES, "reading_count")])
+    r = recomputed.select(*keys, *[F.col(c).alias(f"recomputed_{c}") for c in (*UPDATE_AVERAGES, "reading_count")])
+    joined = s.join(r, on=keys, how="full_outer")
+
+    def same(c: str) -> Column:
+        a, b = F.col(f"stored_{c}"), F.col(f"recomputed_{c}")
+        close = (a.isNull() & b.isNull()) | (F.isnan(a) & F.isnan(b)) | (F.abs(a - b) <= F.lit(1e-9))
+        return F.coalesce(close, F.lit(False))
+
+    status = (
+        F.when(F.col("recomputed_reading_count").isNull(), F.lit("only_stored"))
+        .when(F.col("stored_reading_count").isNull(), F.lit("only_recomputed"))
+        .when(F.col("stored_reading_count") != F.col("recomputed_reading_count"), F.lit("count_differs"))
+        .when(~(same("avg_temperature") & same("avg_humidity") & same("avg_wind_speed")), F.lit("mean_differs"))
+        .otherwise(F.lit("match"))
+    )
+    return joined.select(
+        *keys, "stored_reading_count", "recomputed_reading_count",
+        "stored_avg_temperature", "recomputed_avg_temperature", status.alias("status"),
+    )

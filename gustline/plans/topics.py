@@ -181,3 +181,11 @@ def subscribe_topics(spark: SparkSession, root: str) -> DataFrame:
     """Envelopes of both topics from the given start positions."""
     subscribed = topics.subscribe(tables.spread(tables.topic_records(spark, root)), SUBSCRIBE_STARTS)
     return subscribed.select("topic", "topic_partition", "msg_offset", "msg_ts", "msg_key", "msg_value")
+
+
+def reconcile_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Stored final window updates against windows recomputed from the raw
+    topic: which windows match, differ or are missing on one side."""
+    stored_final = windows.final_per_window(tables.window_rows(spark, root))
+    recomputed = windows.window_averages(records.typed_readings(_topic(spark, root, RAW_TOPIC)))
+    return windows.reconcile(stored_final, recomputed)

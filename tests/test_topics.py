@@ -174,3 +174,18 @@ def test_changelog_ends_at_window_averages(spark, scale):
     ).where("_n = 1").drop("_n", "topic_partition", "msg_offset")
     assert rows(final.collect()) == rows(topics.window_averages(spark, data_dir(scale)).collect())
     assert log.count() == topics.typed_reading_stream(spark, data_dir(scale)).count()
+
+
+def test_reconcile_windows_accounts_for_every_window(spark):
+    from gustline.plans import stored
+
+    root = data_dir("sf0.01")
+    got = topics.reconcile_windows(spark, root)
+    counts = {r.status: r["count"] for r in got.groupBy("status").count().collect()}
+    stored_n = stored.final_per_window(spark, root).count()
+    recomputed_n = topics.window_averages(spark, root).count()
+    both = sum(v for k, v in counts.items() if k not in ("only_stored", "only_recomputed"))
+    assert both + counts.get("only_stored", 0) == stored_n
+    assert both + counts.get("only_recomputed", 0) == recomputed_n
+    same = got.where("status = 'match'").where("stored_reading_count != recomputed_reading_count").count()
+    assert same == 0
