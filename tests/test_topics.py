@@ -189,3 +189,34 @@ def test_reconcile_windows_accounts_for_every_window(spark):
     assert both + counts.get("only_recomputed", 0) == recomputed_n
     same = got.where("status = 'match'").where("stored_reading_count != recomputed_reading_count").count()
     assert same == 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_observed_at_to_utc(spark, envelopes, scale):
+    import datetime as dt
+    from zoneinfo import ZoneInfo
+
+    zone = ZoneInfo("Pacific/Auckland")
+    texts = set()
+    for r in envelopes[scale]:
+        if r["topic"] == "weather-raw":
+            reason, obj = model.decode(r["msg_value"])
+            if reason is None and isinstance(obj.get("observed_at"), str):
+                texts.add(obj["observed_at"])
+    want = []
+    for t in texts:
+        wall = model.wallclock(t)
+        utc = None
+        if wall is not None:
+            utc = wall.replace(tzinfo=zone, fold=0).astimezone(dt.timezone.utc).replace(tzinfo=None)
+        want.append((t, utc))
+    assert rows(topics.observed_at_to_utc(spark, data_dir(scale)).collect()) == rows(want)
+
+
+def test_publish_payload_stream_equals_batch(spark):
+    from gustline.plans import producer, streams
+
+    root = data_dir("sf0.01")
+    batch = producer.publish_raw_readings(spark, root).collect()
+    stream = streams.stream_payloads_to_topic(spark, root).collect()
+    assert rows(stream) == rows(batch)
