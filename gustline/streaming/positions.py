@@ -8,7 +8,8 @@ partition were already passed on.
 Offsets of a partition are dense and arrive nearly in order, so the seen
 offsets are kept as a short list of closed ranges per partition: state stays a
 handful of numbers per partition however long the stream runs, and the check
-is exact whatever the arrival order.  (Spark's own ``dropDuplicates`` would
+is exact whatever the arrival order.  State is kept per block of offsets, so
+a hot partition does not funnel into one task.  (Spark's own ``dropDuplicates`` would
 keep every position forever; ``dropDuplicatesWithinWatermark`` would forget
 them and let late copies through.)
 """
@@ -20,10 +21,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 STATE_SCHEMA = "starts array<bigint>, ends array<bigint>"
 
+#: Offsets are tracked in blocks of 2**BLOCK_BITS: a block is its own state
+#: key, so a partition holding a large share of the messages is spread over
+#: several tasks once a micro-batch covers more than one of its blocks.
+BLOCK_BITS = 16
+
 
 def merge_ranges(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Add sorted, distinct ``offsets`` to the closed ranges ``[starts, ends]``,
@@ -77,7 +84,12 @@ def _first_deliveries(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> I
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """The stream with each position passed on once: the first delivery of
     every message, later copies dropped.  Needs ``topic``,
-    ``topic_partition`` and ``msg_offset``; keeps every column."""
-    return stream.groupBy("topic", "topic_partition").applyInPandasWithState(
-        _first_deliveries, stream.schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    ``topic_partition`` and ``msg_offset``; keeps every column.
+
+    Copies share their offset, hence their block, so keying the state by
+    (topic, partition, block) keeps the check exact."""
+    blocked = stream.withColumn("_block", F.shiftright(F.col("msg_offset"), BLOCK_BITS))
+    out = blocked.groupBy("topic", "topic_partition", "_block").applyInPandasWithState(
+        _first_deliveries, blocked.schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    return out.drop("_block")
