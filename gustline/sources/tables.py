@@ -84,7 +84,10 @@ def spread(df: DataFrame) -> DataFrame:
     CPU-heavy as decoding JSON messages, a round-robin repartition of those
     few rows lets every core take part.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) plan the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
