@@ -220,3 +220,35 @@ def test_publish_payload_stream_equals_batch(spark):
     batch = producer.publish_raw_readings(spark, root).collect()
     stream = streams.stream_payloads_to_topic(spark, root).collect()
     assert rows(stream) == rows(batch)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_trend_series(spark, scale):
+    recent = topics.recent_readings(spark, data_dir(scale)).collect()
+    per_city = defaultdict(list)
+    for r in recent:
+        per_city[r.city].append(r)
+    want = []
+    for city, items in per_city.items():
+        if len(items) < 2:
+            continue
+        for r in items:
+            wall = model.wallclock(r.observed_at)
+            for metric in ("temperature_c", "humidity_pct", "wind_speed_kmh"):
+                want.append((city, r.topic_partition, r.msg_offset, metric, wall, getattr(r, metric)))
+    assert rows(topics.trend_series(spark, data_dir(scale)).collect()) == rows(want)
+
+
+def test_subscribe_from_saved_offsets(spark, envelopes):
+    from gustline.sources import topics as topic_source
+
+    env = spark.read.parquet(f"{data_dir('odd')}/topic_records.parquet")
+    starts = {"weather-raw": {0: 5, 3: 1000}, "weather-aggregated": "earliest"}
+    got = topic_source.subscribe(env, starts).select("topic", "topic_partition", "msg_offset").collect()
+    want = [
+        (r["topic"], r["topic_partition"], r["msg_offset"])
+        for r in envelopes["odd"]
+        if r["topic"] == "weather-aggregated"
+        or r["msg_offset"] >= {0: 5, 3: 1000}.get(r["topic_partition"], 0)
+    ]
+    assert rows(got) == rows(want)
