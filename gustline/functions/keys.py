@@ -42,10 +42,3 @@ def window_key_city(key: Column) -> Column:
         F.try_validate_utf8(window_key_city_bytes(key).cast("string")),
     ).otherwise(F.lit(UNKNOWN_CITY))
 
-
-def window_key_start_ms(key: Column) -> Column:
-    """Window start of a windowed key, in epoch milliseconds."""
-    tail = F.substring(key, F.octet_length(key) - 7, 8)
-    return F.when(
-        key.isNotNull() & (F.octet_length(key) >= 8), F.conv(F.hex(tail), 16, 10).cast("bigint")
-    )

@@ -17,7 +17,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.schemas import ENVELOPE, POSITION
+from gustline.schemas import ENVELOPE
 
 ENVELOPE_COLUMNS = tuple(f.name for f in ENVELOPE.fields)
 
@@ -27,12 +27,10 @@ def envelopes(df: DataFrame) -> DataFrame:
 
 
 def distinct_positions(df: DataFrame) -> DataFrame:
-    """One envelope per position.  Copies are identical, so any one is kept.
-
-    Spark plans this as a partial distinct inside each input task followed by
-    one shuffle on the position.
-    """
-    return df.dropDuplicates(list(POSITION))
+    """One envelope per position.  Copies are identical rows, so a plain
+    ``distinct`` keeps one; Spark plans it as a hash aggregate, partial inside
+    each input task, then one shuffle."""
+    return envelopes(df).distinct()
 
 
 def start_offset(topic: Column, partition: Column, starts: Mapping) -> Column:

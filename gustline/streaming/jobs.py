@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gustline.functions import clocks, keys, numbers
 from gustline.operators import live, messages, records, storage, windows
+from gustline import schemas
 from gustline.schemas import AGGREGATED_TOPIC, RAW_TOPIC, UPDATE_AVERAGES
 from gustline.sources import lake
 from gustline.streaming import buffers, positions, sinks
@@ -58,23 +59,8 @@ def consume_to_tables(envelopes: DataFrame, tables_root: str, checkpoint: str, t
     return _start(stream, checkpoint, write)
 
 
-STORED_READINGS = T.StructType(
-    [T.StructField("id", T.LongType()), T.StructField("city", T.StringType())]
-    + [T.StructField(n, T.DoubleType()) for n in (
-        "latitude", "longitude", "temperature_c", "humidity_pct", "wind_speed_kmh",
-        "precipitation_mm", "pressure_hpa", "cloud_cover_pct")]
-    + [T.StructField("observed_at", T.TimestampType()), T.StructField("ingested_at", T.TimestampType())]
-)
-STORED_UPDATES = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("city", T.StringType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-    ]
-    + [T.StructField(n, T.DoubleType()) for n in UPDATE_AVERAGES]
-    + [T.StructField("reading_count", T.LongType()), T.StructField("ingested_at", T.TimestampType())]
-)
+STORED_READINGS = schemas.STORED_READING
+STORED_UPDATES = schemas.STORED_UPDATE
 QUARANTINE = T.StructType(
     [
         T.StructField("topic", T.StringType()),
