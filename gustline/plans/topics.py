@@ -189,3 +189,10 @@ def reconcile_windows(spark: SparkSession, root: str) -> DataFrame:
     stored_final = windows.final_per_window(tables.window_rows(spark, root))
     recomputed = windows.window_averages(records.typed_readings(_topic(spark, root, RAW_TOPIC)))
     return windows.reconcile(stored_final, recomputed)
+
+
+def final_windows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's last 100 window updates compacted to one row per window,
+    newest first, under the live view's display names."""
+    buffered = live.recent_by_arrival(valid_updates(spark, root), live.UPDATE_BUFFER)
+    return live.final_windows_report(buffered)

@@ -252,3 +252,29 @@ def test_subscribe_from_saved_offsets(spark, envelopes):
         or r["msg_offset"] >= {0: 5, 3: 1000}.get(r["topic_partition"], 0)
     ]
     assert rows(got) == rows(want)
+
+
+def test_final_windows_report(spark, envelopes):
+    scale = "sf0.01"
+    per_city = defaultdict(list)
+    for r in envelopes[scale]:
+        if r["topic"] != "weather-aggregated":
+            continue
+        reason, f = model.update_reason(r["msg_key"], r["msg_value"])
+        if reason is None:
+            per_city[f["city"]].append(((r["msg_ts"], r["topic_partition"], r["msg_offset"]), f))
+    want = []
+    for city, items in per_city.items():
+        recent = sorted(items, key=lambda x: x[0], reverse=True)[:100]
+        best = {}
+        for order, f in sorted(recent, key=lambda x: x[0]):
+            count = f["reading_count"] if f["reading_count"] is not None else -1
+            key = f["window_start"]
+            if key not in best or count > best[key][0]:
+                best[key] = (count, f)
+        for start, (_, f) in best.items():
+            want.append((city, start, f["avg_temperature"], f["avg_humidity"], f["avg_wind_speed"], f["reading_count"]))
+    got = topics.final_windows_report(spark, data_dir(scale))
+    assert got.columns == ["city", "Window Start", "Avg Temp (°C)", "Avg Humidity (%)", "Avg Wind (km/h)", "Readings"]
+    got_rows = [(r[0], int(r[1].timestamp() * 1000), *r[2:]) for r in got.collect()]
+    assert rows(got_rows) == rows(want)
