@@ -8,7 +8,7 @@ upper-case update fields without the city.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions import clocks, keys, numbers
@@ -29,9 +29,10 @@ def raw_messages(readings: DataFrame, id_col: str = "fetch_id") -> DataFrame:
     )
 
 
-def update_messages(updates: DataFrame, id_col: str | None = "id") -> DataFrame:
-    """Window updates (city, bounds as timestamps, averages, count) as
-    aggregated-topic messages: windowed key and upper-case JSON fields."""
+def update_key_value() -> list[Column]:
+    """``msg_key`` (windowed key) and ``msg_value`` (upper-case JSON text) of
+    a window update with columns city, window_start, window_end (timestamps),
+    the three averages and reading_count."""
     start_ms = clocks.epoch_ms(F.col("window_start"))
     value = F.to_json(
         F.struct(
@@ -42,13 +43,14 @@ def update_messages(updates: DataFrame, id_col: str | None = "id") -> DataFrame:
         ),
         _KEEP_NULLS,
     )
+    return [keys.window_key(F.col("city"), start_ms).alias("msg_key"), value.alias("msg_value")]
+
+
+def update_messages(updates: DataFrame, id_col: str | None = "id") -> DataFrame:
+    """Window updates (city, bounds as timestamps, averages, count) as
+    aggregated-topic messages: windowed key and upper-case JSON fields."""
     cols = [id_col] if id_col else []
-    return updates.select(
-        *cols,
-        F.lit(AGGREGATED_TOPIC).alias("topic"),
-        keys.window_key(F.col("city"), start_ms).alias("msg_key"),
-        value.alias("msg_value"),
-    )
+    return updates.select(*cols, F.lit(AGGREGATED_TOPIC).alias("topic"), *update_key_value())
 
 
 def reading_log_lines(decoded: DataFrame) -> DataFrame:

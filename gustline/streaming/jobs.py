@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.functions import clocks, keys, numbers
+from gustline.functions import numbers
 from gustline.operators import live, messages, records, storage, windows
 from gustline import schemas
 from gustline.schemas import AGGREGATED_TOPIC, RAW_TOPIC, UPDATE_AVERAGES
@@ -127,10 +127,13 @@ def publish_window_updates(updates: DataFrame, out: str, checkpoint: str) -> Str
     """Publish each trigger's changed windows as aggregated-topic messages
     to an envelope folder (one sub-folder per trigger)."""
 
+    key, value = messages.update_key_value()
+
     def write(batch: DataFrame, batch_id: int) -> None:
         published = batch.select(
             F.lit(AGGREGATED_TOPIC).alias("topic"),
-            *_update_message_columns(),
+            key,
+            value.cast("binary").alias("msg_value"),
             "city",
             "window_start",
             "window_end",
@@ -142,20 +145,6 @@ def publish_window_updates(updates: DataFrame, out: str, checkpoint: str) -> Str
     return _start(updates, checkpoint, write, mode="update")
 
 
-def _update_message_columns() -> list:
-    start_ms = clocks.epoch_ms(F.col("window_start"))
-    value = F.to_json(
-        F.struct(
-            start_ms.alias("WINDOW_START"),
-            clocks.epoch_ms(F.col("window_end")).alias("WINDOW_END"),
-            *[F.col(a).alias(a.upper()) for a in UPDATE_AVERAGES],
-            F.col("reading_count").alias("READING_COUNT"),
-        ),
-        {"ignoreNullFields": "false"},
-    )
-    return [keys.window_key(F.col("city"), start_ms).alias("msg_key"), value.cast("binary").alias("msg_value")]
-
-
 # Live view -----------------------------------------------------------------
 
 STATUS = T.StructType(
