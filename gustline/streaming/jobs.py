@@ -108,9 +108,15 @@ def window_update_stream(envelopes: DataFrame, size: str = windows.WINDOW_SIZE,
     """Tumbling-window averages per city on record time, as an update-mode
     stream: each trigger emits every window that changed.  State holds exact
     partial sums, so the last update of a window equals the batch result."""
-    typed = records.typed_readings(positions.first_deliveries(_topic(envelopes, RAW_TOPIC)))
+    raw = _topic(envelopes, RAW_TOPIC)
     if watermark:
-        typed = typed.withWatermark("record_ts", watermark)
+        # With a lateness allowance, a copy or record later than the allowance
+        # is dropped anyway, so de-duplication needs only the positions seen
+        # within it: Spark's own operator, with state bounded by the allowance.
+        first = raw.withWatermark("msg_ts", watermark).dropDuplicatesWithinWatermark(list(schemas.POSITION))
+        typed = records.typed_readings(first)
+    else:
+        typed = records.typed_readings(positions.first_deliveries(raw))
     w = F.window("record_ts", size)
     parts = [p for avg, src in windows.AVERAGED for p in numbers.mean_parts(F.col(src), avg)]
     agg = typed.groupBy("city", w.alias("w")).agg(*parts, F.count(F.lit(1)).alias("reading_count"))
