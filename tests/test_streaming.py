@@ -111,3 +111,32 @@ def test_recent_readings_stream_equals_batch(spark, scratch):
         "city", "topic_partition", "msg_offset", "temperature_c", "humidity_pct", "wind_speed_kmh", "observed_at"
     )
     assert rows(got.collect()) == rows(topics.recent_readings(spark, data_dir(scale)).collect())
+
+
+def test_late_records_revise_then_expire(spark, scratch):
+    import datetime as dt
+    import json as js
+
+    from gustline.schemas import ENVELOPE
+
+    def reading(offset, ts):
+        # A made-up raw reading.
+        value = {"city": "A", "latitude": 1.0, "longitude": 2.0, "temperature_c": 10.0, "humidity_pct": 50,
+                 "wind_speed_kmh": 3.0, "precipitation_mm": 0.0, "pressure_hpa": 1000.0, "cloud_cover_pct": 5,
+                 "observed_at": "2024-01-01T13:00"}
+        return ("weather-raw", 0, offset, ts, 0, b"A", js.dumps(value).encode())
+
+    times = [dt.datetime(2024, 1, 1, 0, 1), dt.datetime(2024, 1, 3, 0, 0), dt.datetime(2024, 1, 1, 0, 2),
+             dt.datetime(2024, 1, 1, 0, 3)]
+    os.makedirs(f"{scratch}/in")
+    for i, ts in enumerate(times):
+        tmp = f"{scratch}/tmp{i}"
+        spark.createDataFrame([reading(i, ts)], ENVELOPE).coalesce(1).write.parquet(tmp)
+        (part,) = [f for f in os.listdir(tmp) if f.startswith("part-")]
+        os.rename(f"{tmp}/{part}", f"{scratch}/in/chunk-{i:04d}.parquet")
+    updates = jobs.window_update_stream(_stream(spark, f"{scratch}/in"), watermark="24 hours")
+    query = sinks.run_to_end(jobs.publish_window_updates(updates, f"{scratch}/out", f"{scratch}/ck"))
+    final = sinks.latest_per_key(sinks.read_batches(spark, f"{scratch}/out", jobs.PUBLISHED), ["city", "window_start"])
+    counts = {str(r.window_start): r.reading_count for r in final.collect()}
+    assert counts == {"2024-01-01 00:00:00": 2, "2024-01-03 00:00:00": 1}
+    assert sinks.dropped_by_watermark(query) == 1
