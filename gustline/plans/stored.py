@@ -109,7 +109,7 @@ def merge_final_windows(spark: SparkSession, root: str, batches: int = 4) -> Dat
 
 
 
-# Reference SQL of the stored-table queries, for checking them with another
+# Check SQL of the stored-table queries, for verifying them with another
 # engine (DuckDB dialect) over the same tables registered as views.  Means use
 # the same micro-unit sums as the Spark queries, so results agree exactly.
 
