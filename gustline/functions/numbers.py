@@ -29,27 +29,38 @@ def micro_units(x: Column) -> Column:
     return F.when(F.abs(x) < F.lit(_LIMIT), F.floor(x * F.lit(MICRO) + F.lit(0.5)).cast("bigint"))
 
 
+def _specials(x: Column) -> Column:
+    """Bit flags of the special values: 1 for +inf, 2 for -inf, 4 for NaN."""
+    return (
+        F.when(F.isnan(x), F.lit(4))
+        .when(x == F.lit(float("inf")), F.lit(1))
+        .when(x == F.lit(float("-inf")), F.lit(2))
+        .otherwise(F.lit(0))
+    )
+
+
+def _mean(n: Column, s: Column, flags: Column) -> Column:
+    return (
+        F.when(n == 0, F.lit(None).cast("double"))
+        .when((flags >= 4) | (flags == 3), F.lit(float("nan")))
+        .when(flags == 1, F.lit(float("inf")))
+        .when(flags == 2, F.lit(float("-inf")))
+        .otherwise(s.cast("double") / (n.cast("double") * F.lit(MICRO)))
+    )
+
+
 def mean_parts(x: Column, name: str) -> list[Column]:
-    """Partial aggregates of a mean, for ``mean_from_parts``."""
+    """Partial aggregates of a mean, for ``mean_from_parts``: the count, the
+    micro-unit sum and the special values seen."""
     return [
         F.count(x).alias(f"{name}__n"),
         F.sum(micro_units(x)).alias(f"{name}__s"),
-        F.max(F.isnan(x).cast("int")).alias(f"{name}__nan"),
-        F.max((x == F.lit(float("inf"))).cast("int")).alias(f"{name}__pinf"),
-        F.max((x == F.lit(float("-inf"))).cast("int")).alias(f"{name}__ninf"),
+        F.bit_or(_specials(x)).alias(f"{name}__f"),
     ]
 
 
 def mean_from_parts(name: str, prefix: str = "") -> Column:
-    n, s = F.col(f"{prefix}{name}__n"), F.col(f"{prefix}{name}__s")
-    nan, pinf, ninf = (F.col(f"{prefix}{name}__{k}") for k in ("nan", "pinf", "ninf"))
-    return (
-        F.when(n == 0, F.lit(None).cast("double"))
-        .when((nan == 1) | ((pinf == 1) & (ninf == 1)), F.lit(float("nan")))
-        .when(pinf == 1, F.lit(float("inf")))
-        .when(ninf == 1, F.lit(float("-inf")))
-        .otherwise(s.cast("double") / (n.cast("double") * F.lit(MICRO)))
-    )
+    return _mean(F.col(f"{prefix}{name}__n"), F.col(f"{prefix}{name}__s"), F.col(f"{prefix}{name}__f"))
 
 
 def exact_mean(x: Column, window=None) -> Column:
@@ -58,18 +69,7 @@ def exact_mean(x: Column, window=None) -> Column:
     def over(c: Column) -> Column:
         return c.over(window) if window is not None else c
 
-    n = over(F.count(x))
-    s = over(F.sum(micro_units(x)))
-    nan = over(F.max(F.isnan(x).cast("int")))
-    pinf = over(F.max((x == F.lit(float("inf"))).cast("int")))
-    ninf = over(F.max((x == F.lit(float("-inf"))).cast("int")))
-    return (
-        F.when(n == 0, F.lit(None).cast("double"))
-        .when((nan == 1) | ((pinf == 1) & (ninf == 1)), F.lit(float("nan")))
-        .when(pinf == 1, F.lit(float("inf")))
-        .when(ninf == 1, F.lit(float("-inf")))
-        .otherwise(s.cast("double") / (n.cast("double") * F.lit(MICRO)))
-    )
+    return _mean(over(F.count(x)), over(F.sum(micro_units(x))), over(F.bit_or(_specials(x))))
 
 
 def fixed_text(x: Column, decimals: int) -> Column:
