@@ -19,8 +19,12 @@ from gustline.streaming import jobs, sinks
 
 
 def topic_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The landed envelopes of both topics as a stream."""
-    return topics.read_envelope_stream(spark, root, glob="topic_records.parquet")
+    """The landed envelopes of both topics as a stream.  When the landed
+    table is too small to give every core a split, its rows are dealt over
+    the cores before decoding, as the batch queries do."""
+    stream = topics.read_envelope_stream(spark, root, glob="topic_records.parquet")
+    width = tables.spread_width(tables.topic_records(spark, root))
+    return stream.repartition(width) if width else stream
 
 
 def _consume(spark: SparkSession, root: str, job: str, topics_=(RAW_TOPIC, AGGREGATED_TOPIC)) -> str:

@@ -84,10 +84,17 @@ def spread(df: DataFrame) -> DataFrame:
     CPU-heavy as decoding JSON messages, a round-robin repartition of those
     few rows lets every core take part.
     """
+    cores = spread_width(df)
+    return df.repartition(cores) if cores else df
+
+
+def spread_width(df: DataFrame) -> int:
+    """The number of cores when ``df`` (a batch scan) yields fewer splits
+    than that, else 0."""
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:
         # Sessions without RDD access (Spark Connect) plan the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
+        return 0
+    return cores if splits < cores else 0
