@@ -106,3 +106,13 @@ def test_temperature_bands(spark, temp, status, severity):
 def test_humidity_alert(spark):
     df = spark.createDataFrame([(80.0,), (80.1,), (None,), (float("nan"),)], "h double")
     assert [r.a for r in df.select(alerts.high_humidity(F.col("h")).alias("a")).collect()] == [False, True, False, False]
+
+
+def test_ingest_summary_of_an_empty_table(spark):
+    from gustline.operators import stored
+    from gustline.schemas import STORED_READING
+
+    empty = spark.createDataFrame([], STORED_READING)
+    row = stored.ingest_summary(empty).collect()
+    assert [tuple(r) for r in row] == [(0, None, None)]
+    assert stored.hourly_statistics(empty).count() == 0
