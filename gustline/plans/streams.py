@@ -15,7 +15,7 @@ from gustline import session
 from gustline.operators import fetches, messages, windows
 from gustline.schemas import AGGREGATED_TOPIC, RAW_TOPIC
 from gustline.sources import tables, topics
-from gustline.streaming import jobs, sinks
+from gustline.streaming import buffers, jobs, sinks
 
 
 def topic_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -99,20 +99,12 @@ def stream_current_status(spark: SparkSession, root: str) -> DataFrame:
     return sinks.latest_per_key(sinks.read_batches(spark, f"{folder}/status", jobs.STATUS), ["city"])
 
 
-def _latest_buffers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each city's rows of its latest buffer emission."""
-    rows = spark.read.parquet(f"{folder}/emitted")
-    last = rows.groupBy("city").agg(F.max("emitted").alias("_last"))
-    return rows.join(last, "city").where(F.col("emitted") == F.col("_last")).drop("_last")
-
-
 def stream_recent_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Each city's buffer of its 500 most recent readings, kept as state."""
+    """Each city's buffer of its 500 most recent readings, kept across
+    triggers."""
     folder = session.job_folder(spark, "stream_recent_readings")
-    emissions = jobs.recent_readings_stream(topic_stream(spark, root))
-    sinks.run_to_end(jobs.save_emissions(emissions, f"{folder}/emitted", f"{folder}/checkpoint"))
-    buffer = _latest_buffers(spark, folder)
-    return buffer.select(
+    sinks.run_to_end(jobs.save_recent_readings(topic_stream(spark, root), f"{folder}/buffers", f"{folder}/checkpoint"))
+    return buffers.current(spark, f"{folder}/buffers").select(
         "city", "topic_partition", "msg_offset", "temperature_c", "humidity_pct", "wind_speed_kmh", "observed_at"
     )
 
@@ -120,10 +112,8 @@ def stream_recent_readings(spark: SparkSession, root: str) -> DataFrame:
 def stream_recent_window_updates(spark: SparkSession, root: str) -> DataFrame:
     """Each city's buffer of its 100 most recent window updates."""
     folder = session.job_folder(spark, "stream_recent_window_updates")
-    emissions = jobs.recent_updates_stream(topic_stream(spark, root))
-    sinks.run_to_end(jobs.save_emissions(emissions, f"{folder}/emitted", f"{folder}/checkpoint"))
-    buffer = _latest_buffers(spark, folder)
-    return buffer.select(
+    sinks.run_to_end(jobs.save_recent_updates(topic_stream(spark, root), f"{folder}/buffers", f"{folder}/checkpoint"))
+    return buffers.current(spark, f"{folder}/buffers").select(
         "city",
         "topic_partition",
         "msg_offset",
@@ -137,11 +127,13 @@ def stream_recent_window_updates(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_live_view_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-city counts of buffered readings, buffered updates and distinct
-    windows, maintained from both buffers held as state."""
+    windows, maintained from both buffers kept across triggers."""
     folder = session.job_folder(spark, "stream_live_view_stats")
-    emissions = jobs.live_buffers_stream(topic_stream(spark, root))
-    sinks.run_to_end(jobs.save_emissions(emissions, f"{folder}/emitted", f"{folder}/checkpoint"))
-    buffer = _latest_buffers(spark, folder)
+    sinks.run_to_end(jobs.save_live_buffers(topic_stream(spark, root), f"{folder}/buffers", f"{folder}/checkpoint"))
+    return buffer_counts(buffers.current(spark, f"{folder}/buffers"))
+
+
+def buffer_counts(buffer: DataFrame) -> DataFrame:
     return buffer.groupBy("city").agg(
         F.count(F.when(F.col("kind") == "r", 1)).alias("raw_readings"),
         F.count(F.when(F.col("kind") == "u", 1)).alias("aggregated_windows"),

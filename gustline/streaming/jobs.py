@@ -180,52 +180,41 @@ def save_updates(updates: DataFrame, out: str, checkpoint: str) -> StreamingQuer
     return _start(updates, checkpoint, lambda b, i: sinks.write_batch(b, out, i), mode="update")
 
 
-READING_BUFFER_COLUMNS = [
-    ("city_text", T.StringType()),
-    ("temperature_c", T.DoubleType()),
-    ("humidity_pct", T.DoubleType()),
-    ("wind_speed_kmh", T.DoubleType()),
-    ("observed_at", T.StringType()),
-]
-UPDATE_BUFFER_COLUMNS = [
-    ("window_start", T.TimestampType()),
-    ("avg_temperature", T.DoubleType()),
-    ("avg_humidity", T.DoubleType()),
-    ("avg_wind_speed", T.DoubleType()),
-    ("reading_count", T.LongType()),
-]
-
-
-def recent_readings_stream(envelopes: DataFrame, n: int = live.READING_BUFFER) -> DataFrame:
-    """Each city's buffer of its ``n`` most recent valid readings."""
+READING_BUFFER_COLUMNS = ["city", "kind", "msg_ts", "topic_partition", "msg_offset",
+                          "temperature_c", "humidity_pct", "wind_speed_kmh", "observed_at"]
+UPDATE_BUFFER_COLUMNS = ["city", "kind", "msg_ts", "topic_partition", "msg_offset", "window_start",
+                         "avg_temperature", "avg_humidity", "avg_wind_speed", "reading_count"]
+
+
+def recent_readings_rows(envelopes: DataFrame) -> DataFrame:
+    """Valid readings in the shape the reading buffer keeps."""
     decoded = records.decode_readings(_topic(envelopes, RAW_TOPIC)).where("valid")
-    rows = decoded.select("*", F.lit("r").alias("kind"), F.col("city").alias("city_text"))
-    return buffers.buffered(rows, "city", {"r": n}, READING_BUFFER_COLUMNS)
+    return decoded.select("*", F.lit("r").alias("kind")).select(*READING_BUFFER_COLUMNS)
 
 
-def recent_updates_stream(envelopes: DataFrame, n: int = live.UPDATE_BUFFER) -> DataFrame:
-    """Each city's buffer of its ``n`` most recent valid window updates."""
+def recent_updates_rows(envelopes: DataFrame) -> DataFrame:
+    """Valid window updates in the shape the update buffer keeps."""
     decoded = records.decode_updates(_topic(envelopes, AGGREGATED_TOPIC)).where("valid")
-    rows = decoded.select("*", F.lit("u").alias("kind"))
-    return buffers.buffered(rows, "city", {"u": n}, UPDATE_BUFFER_COLUMNS)
+    return decoded.select("*", F.lit("u").alias("kind")).select(*UPDATE_BUFFER_COLUMNS)
 
 
-def live_buffers_stream(envelopes: DataFrame) -> DataFrame:
-    """Both buffers of each city in one state: readings and window updates."""
-    raw = records.decode_readings(_topic(envelopes, RAW_TOPIC)).where("valid")
-    upd = records.decode_updates(_topic(envelopes, AGGREGATED_TOPIC)).where("valid")
-    cols = ["city", "kind", "msg_ts", "topic_partition", "msg_offset", "window_start"]
-    rows = raw.select("*", F.lit("r").alias("kind"), F.lit(None).cast("timestamp").alias("window_start")).select(*cols)
-    rows = rows.unionByName(upd.select("*", F.lit("u").alias("kind")).select(*cols))
-    return buffers.buffered(
-        rows, "city", {"r": live.READING_BUFFER, "u": live.UPDATE_BUFFER}, [("window_start", T.TimestampType())]
-    )
+def save_recent_readings(envelopes: DataFrame, folder: str, checkpoint: str, n: int = live.READING_BUFFER) -> StreamingQuery:
+    """Keep each city's buffer of its ``n`` most recent valid readings."""
+    return buffers.save_buffers(recent_readings_rows(envelopes), "city", {"r": n}, folder, checkpoint)
 
 
-def save_emissions(emissions: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Append buffer emissions to ``out``; the latest emission per city is
-    its current buffer."""
-    return _start(emissions, checkpoint, lambda b, i: sinks.write_batch(b, out, i))
+def save_recent_updates(envelopes: DataFrame, folder: str, checkpoint: str, n: int = live.UPDATE_BUFFER) -> StreamingQuery:
+    """Keep each city's buffer of its ``n`` most recent valid window updates."""
+    return buffers.save_buffers(recent_updates_rows(envelopes), "city", {"u": n}, folder, checkpoint)
+
+
+def save_live_buffers(envelopes: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
+    """Keep both buffers of each city in one table: readings and updates."""
+    cols = ["city", "kind", "msg_ts", "topic_partition", "msg_offset", "window_start"]
+    raw = recent_readings_rows(envelopes).withColumn("window_start", F.lit(None).cast("timestamp")).select(*cols)
+    both = raw.unionByName(recent_updates_rows(envelopes).select(*cols))
+    limits = {"r": live.READING_BUFFER, "u": live.UPDATE_BUFFER}
+    return buffers.save_buffers(both, "city", limits, folder, checkpoint)
 
 
 def alert_feed_stream(envelopes: DataFrame) -> DataFrame:

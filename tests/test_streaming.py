@@ -72,20 +72,17 @@ def test_current_status_stream_equals_batch(spark, scratch):
 
 
 def test_recent_buffers_stream_equals_batch_and_stays_bounded(spark, scratch):
+    from gustline.plans.streams import buffer_counts
+    from gustline.streaming import buffers
+
     scale = "odd"
     land(spark, f"{data_dir(scale)}/topic_records.parquet", f"{scratch}/in", parts=3)
-    emissions = jobs.live_buffers_stream(_stream(spark, f"{scratch}/in"))
-    sinks.run_to_end(jobs.save_emissions(emissions, f"{scratch}/emitted", f"{scratch}/ck"))
-    emitted = spark.read.parquet(f"{scratch}/emitted")
-    per_emission = emitted.groupBy("city", "emitted", "kind").count()
-    assert per_emission.where("(kind = 'r' AND count > 500) OR (kind = 'u' AND count > 100)").count() == 0
-    last = emitted.groupBy("city").agg(F.max("emitted").alias("m"))
-    buffer = emitted.join(last, "city").where(F.col("emitted") == F.col("m"))
-    got = buffer.groupBy("city").agg(
-        F.count(F.when(F.col("kind") == "r", 1)).alias("raw_readings"),
-        F.count(F.when(F.col("kind") == "u", 1)).alias("aggregated_windows"),
-        F.count_distinct(F.when(F.col("kind") == "u", F.col("window_start"))).alias("distinct_windows"),
-    )
+    sinks.run_to_end(jobs.save_live_buffers(_stream(spark, f"{scratch}/in"), f"{scratch}/buffers", f"{scratch}/ck"))
+    versions = spark.read.parquet(f"{scratch}/buffers")
+    assert versions.select("batch_id").distinct().count() == 3
+    per_version = versions.groupBy("batch_id", "city", "kind").count()
+    assert per_version.where("(kind = 'r' AND count > 500) OR (kind = 'u' AND count > 100)").count() == 0
+    got = buffer_counts(buffers.current(spark, f"{scratch}/buffers"))
     assert rows(got.collect()) == rows(topics.live_view_stats(spark, data_dir(scale)).collect())
 
 
@@ -101,13 +98,12 @@ def test_alert_feed_stream_each_position_once(spark, scratch):
 
 
 def test_recent_readings_stream_equals_batch(spark, scratch):
+    from gustline.streaming import buffers
+
     scale = "odd"
     land(spark, f"{data_dir(scale)}/topic_records.parquet", f"{scratch}/in", parts=3)
-    emissions = jobs.recent_readings_stream(_stream(spark, f"{scratch}/in"))
-    sinks.run_to_end(jobs.save_emissions(emissions, f"{scratch}/emitted", f"{scratch}/ck"))
-    emitted = spark.read.parquet(f"{scratch}/emitted")
-    last = emitted.groupBy("city").agg(F.max("emitted").alias("m"))
-    got = emitted.join(last, "city").where(F.col("emitted") == F.col("m")).select(
+    sinks.run_to_end(jobs.save_recent_readings(_stream(spark, f"{scratch}/in"), f"{scratch}/buffers", f"{scratch}/ck"))
+    got = buffers.current(spark, f"{scratch}/buffers").select(
         "city", "topic_partition", "msg_offset", "temperature_c", "humidity_pct", "wind_speed_kmh", "observed_at"
     )
     assert rows(got.collect()) == rows(topics.recent_readings(spark, data_dir(scale)).collect())
