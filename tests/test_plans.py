@@ -65,3 +65,14 @@ def test_lake_hour_scan_prunes_folders(spark):
     assert "PartitionFilters: [" in p and "PartitionFilters: []" not in p
     hours = {(r.year, r.month, r.day, r.hour) for r in df.select("year", "month", "day", "hour").distinct().collect()}
     assert hours and all(h[:3] == ("2024", "04", "06") and "12" <= h[3] < "18" for h in hours)
+
+
+def test_stream_buffer_merge_limits_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from gustline.streaming import buffers
+
+    rows = topics.valid_readings(spark, data_dir()).select("*", F.lit("r").alias("kind"))
+    p = plan(buffers.newest(rows, "city", {"r": 500}))
+    before_shuffle = p.split("Exchange hashpartitioning(city")[1]
+    assert "WindowGroupLimit" in before_shuffle and "Partial" in before_shuffle
