@@ -17,8 +17,8 @@ from __future__ import annotations
 import functools
 import json
 import re
+from collections import ChainMap
 from collections.abc import Iterator
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -34,7 +34,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 INNER_SPACE = re.compile(r"\s (?:\s|$)")
 
 #: Words whose ids a worker remembers at most; later ones are encoded each time.
-REMEMBERED = 300_000
+REMEMBERED = 250_000
 
 
 def printable_bytes() -> dict[str, int]:
@@ -84,14 +84,14 @@ class ByteBpe:
         for token, n in number.items():
             self.automaton.add_word(token, n)
         self.automaton.make_automaton()
-        self.compatible = functools.lru_cache(1 << 18)(self._compatible)
+        self.compatible = functools.lru_cache(1 << 17)(self._compatible)
 
         self.added = added
         self.added_pattern = regex.compile(
             "(" + "|".join(regex.escape(t) for t in sorted(added, key=len, reverse=True)) + ")"
         ) if added else None
         self.pattern = regex.compile(PATTERN)
-        self.remembered: dict[str, tuple[int, ...]] = {}
+        self.remembered: dict[str, bytes] = {}
 
         # The offset table: bytes of id i are blob[offsets[i]:offsets[i + 1]].
         pieces = {self.ids[n]: t.encode("latin-1") for t, n in number.items()} | {i: t.encode() for t, i in added.items()}
@@ -146,15 +146,18 @@ class ByteBpe:
                 token = self.shorter[last]
         return tuple(self.ids[t] for t in taken)
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
+        """The ids of a text, as int32."""
         if not text:
-            return []
+            return np.empty(0, np.int32)
         if self.added_pattern is not None and any(t in text for t in self.added):
             parts = self.added_pattern.split(text)
-            return [i for p in parts for i in ([self.added[p]] if p in self.added else self._encode_plain(p))]
+            return np.concatenate([
+                np.array([self.added[p]], np.int32) if p in self.added else self._encode_plain(p) for p in parts
+            ])
         return self._encode_plain(text)
 
-    def _encode_plain(self, text: str) -> list[int]:
+    def _encode_plain(self, text: str) -> np.ndarray:
         """A pre-token begins at every space outside or at the end of a run of
         white space, so words with their leading space encode alone and most
         of them are known already."""
@@ -164,17 +167,18 @@ class ByteBpe:
             first, *rest = text.split(" ")
             words = [first, *map(" ".__add__, rest)]
         known = self.remembered
-        try:
-            return list(chain.from_iterable(map(known.__getitem__, words)))
-        except KeyError:
-            pass
         fresh = {}
         for word in set(words).difference(known):
-            fresh[word] = tuple(chain.from_iterable(map(self.encode_piece, self.pattern.findall(word))))
+            pieces = self.pattern.findall(word)
+            fresh[word] = np.array([i for p in pieces for i in self.encode_piece(p)], np.int32).tobytes()
         if len(known) < REMEMBERED:
             known |= fresh
-            return list(chain.from_iterable(map(known.__getitem__, words)))
-        return list(chain.from_iterable(fresh[w] if w in fresh else known[w] for w in words))
+            fresh = known
+        elif fresh:
+            fresh = ChainMap(fresh, known)
+        else:
+            fresh = known
+        return np.frombuffer(b"".join(map(fresh.__getitem__, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of ids; broken UTF-8 becomes U+FFFD."""
@@ -185,22 +189,26 @@ class ByteBpe:
         return self.blob[where].tobytes().decode("utf-8", "replace")
 
 
+#: Rows handled at once.
+ROWS = 500
+
+
 @functools.lru_cache(2)
 def _from_spec(spec: str) -> ByteBpe:
     """One automaton for all tasks that a worker process runs."""
     return ByteBpe(spec)
 
 
-def _add_column(df: DataFrame, name: str, kind: T.DataType, arrow: pa.DataType, values) -> DataFrame:
-    """Append a column made batch by batch; all other columns pass through."""
+def _add_column(df: DataFrame, name: str, kind: T.DataType, values) -> DataFrame:
+    """Append a column made a few rows at a time; other columns pass through."""
     kept = [c for c in df.columns if c != name]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [batch.column(i) for i, c in enumerate(batch.schema.names) if c != name]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(values(batch), arrow)], [*kept, name]
-            )
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS):
+                batch = whole.slice(at, ROWS)
+                columns = [batch.column(i) for i, c in enumerate(batch.schema.names) if c != name]
+                yield pa.RecordBatch.from_arrays([*columns, values(batch)], [*kept, name])
 
     schema = T.StructType([*(df.schema[c] for c in kept), T.StructField(name, kind)])
     return df.mapInArrow(run, schema)
@@ -212,18 +220,20 @@ def encode(df: DataFrame, spec: str, text: str = "text", into: str = "token_ids"
     ``spec`` is the JSON text of a byte-level BPE tokenizer. A column already
     named ``into`` is replaced.
     """
-    def values(batch: pa.RecordBatch):
+    def values(batch: pa.RecordBatch) -> pa.Array:
         bpe = _from_spec(spec)
-        return [bpe.encode(t.as_py()) for t in batch.column(text)]
+        ids = [bpe.encode(t.as_py()) for t in batch.column(text)]
+        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
 
-    return _add_column(df, into, T.ArrayType(T.IntegerType()), pa.list_(pa.int32()), values)
+    return _add_column(df, into, T.ArrayType(T.IntegerType()), values)
 
 
 def decode(df: DataFrame, spec: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """Add ``into``, the text of the ids in column ``ids`` (null: empty)."""
-    def values(batch: pa.RecordBatch):
+    def values(batch: pa.RecordBatch) -> pa.Array:
         bpe = _from_spec(spec)
-        lists = batch.column(ids)
-        return [bpe.decode(row.values.to_numpy(zero_copy_only=False) if row.is_valid else np.empty(0, np.int64)) for row in lists]
+        lists = (row.values if row.is_valid else None for row in batch.column(ids))
+        return pa.array(["" if x is None else bpe.decode(x.to_numpy(zero_copy_only=False)) for x in lists], pa.string())
 
-    return _add_column(df, into, T.StringType(), pa.string(), values)
+    return _add_column(df, into, T.StringType(), values)

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm import bpe, tokenfiles
+from gustline.llm import bpe, quality, tokenfiles
 from gustline.session import job_folder
 from gustline.sources.tables import read_table
 
@@ -27,6 +27,21 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
+def quality_decisions(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents the quality rules keep, with the counts they rest on.
+    Cutoffs are chosen per language from the quality labels."""
+    folder = job_folder(spark, "quality")
+    docs = read_table(spark, root, "documents").withColumn("stratum", F.coalesce("lang", F.lit("")))
+    # Measured once; the small counts serve both the choice and the verdicts.
+    quality.measure(docs, keep=("doc_id", "stratum")).write.parquet(f"{folder}/measured")
+    measured = spark.read.parquet(f"{folder}/measured")
+    labelled = quality.labelled_signals(measured, read_table(spark, root, "labels"))
+    quality.choose_cutoffs(labelled).write.parquet(f"{folder}/cutoffs")
+    return quality.judge(measured, spark.read.parquet(f"{folder}/cutoffs")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rejected_by"
+    )
+
+
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's length in byte-level BPE ids, with digests of its ids
     and of the text decoded from them."""

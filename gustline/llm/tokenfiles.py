@@ -22,8 +22,8 @@ import functools
 import os
 import struct
 import uuid
+from collections import ChainMap
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -106,16 +106,19 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> bytes:
+        """The ids as little-endian uint32."""
         words = text.replace("\n", " ").split(" ")
-        fresh = list(set(words).difference(self.known))
-        ids = dict(zip(fresh, (e.ids for e in self.tokenizer.encode_batch(fresh, add_special_tokens=False)), strict=True))
-        if len(self.known) < REMEMBERED:
-            self.known |= ids
-            return list(chain.from_iterable(map(self.known.__getitem__, words)))
-        return list(chain.from_iterable(ids[w] if w in ids else self.known[w] for w in words))
+        known = self.known
+        fresh = list(set(words).difference(known))
+        found = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
+        ids = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(fresh, found, strict=True)}
+        if len(known) < REMEMBERED:
+            known |= ids
+            return b"".join(map(known.__getitem__, words))
+        return b"".join(map((ChainMap(ids, known) if ids else known).__getitem__, words))
 
 
 @functools.lru_cache(2)
@@ -154,17 +157,17 @@ def write(docs: DataFrame, folder: str, spec: str, vocabulary: int, end_id: int)
     store.create_dir(name, recursive=True)
 
     def save(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(spec)
+        encoder, end = _encoder(spec), struct.pack("<I", end_id)
         doc_ids, sizes, parts = [], [], []
         for frame in frames:
             for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
-                ids = np.array([*(encoder.encode(text) if text else ()), end_id], "<u4")
+                ids = (encoder.encode(text) if text else b"") + end
                 doc_ids.append(NO_ID if pd.isna(doc_id) else int(doc_id))
-                sizes.append(len(ids))
+                sizes.append(len(ids) // 4)
                 parts.append(ids)
         if doc_ids:
             part = TaskContext.get().partitionId()
-            path = _store(f"{folder}/files", part, doc_ids, sizes, np.concatenate(parts), bits)
+            path = _store(f"{folder}/files", part, doc_ids, sizes, np.frombuffer(b"".join(parts), "<u4"), bits)
             yield pd.DataFrame({"part": [part], "path": [path], "documents": [len(doc_ids)], "tokens": [sum(sizes)]})
 
     rows = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
