@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm import bpe, quality, tokenfiles
+from gustline.llm import bpe, langid, mixing, quality, sharding, tokenfiles, toxicity, urls
+from gustline.llm.numbering import number_rows
 from gustline.session import job_folder
 from gustline.sources.tables import read_table
 
@@ -42,6 +43,63 @@ def quality_decisions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every text, learned from the documents not held out."""
+    docs = read_table(spark, root, "documents")
+    model = langid.train(docs.where(~held_out()))
+    return langid.identify(docs.select("doc_id", "text", held_out().alias("held_out")), model).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every text is toxic, learned from labels not held out."""
+    docs = read_table(spark, root, "documents")
+    machine = toxicity.train(docs, read_table(spark, root, "labels").where(~held_out()))
+    return toxicity.score(docs.select("doc_id", "text", held_out().alias("held_out")), machine).drop("text")
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's slot and place in an order that mixes the sources."""
+    docs = read_table(spark, root, "documents").select("doc_id", "source")
+    return mixing.mix(docs, job_folder(spark, "mixing"))
+
+
+def document_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:
+    """Every document's shard and slot; shards have nearly equal bytes and
+    equal texts share one."""
+    folder = job_folder(spark, "shards")
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    read_table(spark, root, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("key"),
+    ).write.parquet(f"{folder}/sizes")
+    rows = spark.read.parquet(f"{folder}/sizes")
+    placed = rows.withColumn("shard", sharding.shard_of(sharding.shard_cuts(rows, shards)))
+    numbered = number_rows(placed, "shard", f"{folder}/numbers", order=("doc_id", "key"))
+    return numbered.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+        F.col("number").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+#: Verdict, host and start of the path.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages' URLs pass. URLs that a rule decides also teach the
+    classifier that judges the others."""
+    ruled = urls.apply_rules(read_table(spark, root, "pages").select("page_id", "url"), URL_RULES)
+    return urls.judge(ruled, urls.train(ruled)).select("page_id", "host", "path", "rule", "verdict")
+
+
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's length in byte-level BPE ids, with digests of its ids
     and of the text decoded from them."""
