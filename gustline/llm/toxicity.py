@@ -106,7 +106,6 @@ class Machine:
 
 def _kernel_map(landmarks: list[str]):
     """Per subsequence of the landmarks its weight in each, normalised."""
-    table = np.zeros((CODES**3, 1), np.int32)
     parts = list(_subsequences(landmarks))
     used = np.unique(np.concatenate([c for _, c, _ in parts]))
     table = np.full(CODES**3, len(used), np.int32)
@@ -121,12 +120,12 @@ def _kernel_map(landmarks: list[str]):
 def _kernel(words: list[str], table: np.ndarray, phi: np.ndarray) -> np.ndarray:
     """Words x landmarks."""
     out = np.zeros((len(words), phi.shape[1]))
-    for at in range(0, len(words), 2000):
-        some = words[at : at + 2000]
+    for at in range(0, len(words), 250):
+        some = words[at : at + 250]
         shares = np.zeros((len(some), len(phi)), np.float32)
         for owner, code, weight in _subsequences(some):
             shares += weight * np.bincount(owner * len(phi) + table[code], minlength=shares.size).reshape(shares.shape)
-        out[at : at + 2000] = shares @ phi / _norm(some)[:, None]
+        out[at : at + 250] = shares @ phi / _norm(some)[:, None]
     return out
 
 
@@ -148,7 +147,8 @@ def _fit_svm(x: np.ndarray, y: np.ndarray, cost: float = 1.0, steps: int = 300)
 
 def fit(texts: list[str], toxic: list[int], landmarks: int = 200, rounds: int = 4) -> Machine:
     """Learn from texts (sentences or documents) labelled 1 or 0."""
-    sets, y = [words_of(t) for t in texts], np.array(toxic, bool)
+    one: dict[str, str] = {}  # texts share their words' strings
+    sets, y = [{one.setdefault(w, w) for w in words_of(t)} for t in texts], np.array(toxic, bool)
     flat = Machine(np.zeros(CODES**3), 0.0)
     if y.all() or not y.any():
         share = float(y.mean()) if len(y) else 0.0
@@ -156,13 +156,16 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = 200, rounds: int =
         return flat
 
     # Parts of words that toxic texts have and clean texts lack point to the first toxic words.
-    parts = lambda w: {p[i : i + n] for p in (f"^{w}$",) for n in (4, 5, 6) for i in range(len(p) - n + 1)}
-    seen = {True: Counter(), False: Counter()}
-    of_text = [set().union(*map(parts, s)) if s else set() for s in sets]
-    for p, t in zip(of_text, y.tolist(), strict=True):
-        seen[t].update(p)
+    parts = lambda w: {p[i : i + n] for p in (f"^{w}$",) for n in (4, 5) for i in range(len(p) - n + 1)}
+    toxic_parts: Counter[str] = Counter()
+    for s in (s for s, t in zip(sets, y, strict=True) if t):
+        toxic_parts.update(set().union(*map(parts, s)))
     n1, n0 = int(y.sum()), int((~y).sum())
-    worth = {p: c / n1 * np.log((c + 0.5) / n1 / ((seen[False][p] + 0.5) / n0)) for p, c in seen[True].items() if c > 1}
+    toxic_parts = Counter({p: c for p, c in toxic_parts.items() if c > max(1, n1 // 200)})
+    clean_parts: Counter[str] = Counter()
+    for s in (s for s, t in zip(sets, y, strict=True) if not t):
+        clean_parts.update({p for w in s for p in parts(w) if p in toxic_parts})
+    worth = {p: c / n1 * np.log((c + 0.5) / n1 / ((clean_parts[p] + 0.5) / n0)) for p, c in toxic_parts.items()}
     rate = lambda w: max((worth.get(p, 0.0) for p in parts(w)), default=0.0)
     distinct = list(set().union(*sets))
     value = dict(zip(distinct, map(rate, distinct), strict=True))
@@ -208,7 +211,7 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = 200, rounds: int =
     return machine
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 4000, longest: int = 20_000) -> Machine:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 3000, longest: int = 20_000) -> Machine:
     """Fit on at most ``sample`` documents, half of either label as far as
     there are, each at most ``longest`` characters long. ``labels`` has doc_id
     and toxic (1 or 0); a document labelled both ways counts as toxic."""
