@@ -18,7 +18,6 @@ import functools
 import json
 import re
 from collections import ChainMap
-from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -27,6 +26,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from gustline.llm.batches import add_columns
+
 #: The pre-token pattern of byte-level BPE vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -189,51 +190,32 @@ class ByteBpe:
         return self.blob[where].tobytes().decode("utf-8", "replace")
 
 
-#: Rows handled at once.
-ROWS = 500
-
-
 @functools.lru_cache(2)
 def _from_spec(spec: str) -> ByteBpe:
     """One automaton for all tasks that a worker process runs."""
     return ByteBpe(spec)
 
 
-def _add_column(df: DataFrame, name: str, kind: T.DataType, values) -> DataFrame:
-    """Append a column made a few rows at a time; other columns pass through."""
-    kept = [c for c in df.columns if c != name]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, ROWS):
-                batch = whole.slice(at, ROWS)
-                columns = [batch.column(i) for i, c in enumerate(batch.schema.names) if c != name]
-                yield pa.RecordBatch.from_arrays([*columns, values(batch)], [*kept, name])
-
-    schema = T.StructType([*(df.schema[c] for c in kept), T.StructField(name, kind)])
-    return df.mapInArrow(run, schema)
-
-
 def encode(df: DataFrame, spec: str, text: str = "text", into: str = "token_ids") -> DataFrame:
     """Add ``into``, the ids of every ``text``, as array<int>.
 
     ``spec`` is the JSON text of a byte-level BPE tokenizer. A column already
     named ``into`` is replaced.
     """
-    def values(batch: pa.RecordBatch) -> pa.Array:
+    def values(batch: pa.RecordBatch) -> list[pa.Array]:
         bpe = _from_spec(spec)
         ids = [bpe.encode(t.as_py()) for t in batch.column(text)]
         ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+        return [pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int32), *ids])))]
 
-    return _add_column(df, into, T.ArrayType(T.IntegerType()), values)
+    return add_columns(df, {into: T.ArrayType(T.IntegerType())}, values)
 
 
 def decode(df: DataFrame, spec: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """Add ``into``, the text of the ids in column ``ids`` (null: empty)."""
-    def values(batch: pa.RecordBatch) -> pa.Array:
+    def values(batch: pa.RecordBatch) -> list[pa.Array]:
         bpe = _from_spec(spec)
         lists = (row.values if row.is_valid else None for row in batch.column(ids))
-        return pa.array(["" if x is None else bpe.decode(x.to_numpy(zero_copy_only=False)) for x in lists], pa.string())
+        return [pa.array(["" if x is None else bpe.decode(x.to_numpy(zero_copy_only=False)) for x in lists], pa.string())]
 
-    return _add_column(df, into, T.StringType(), values)
+    return add_columns(df, {into: T.StringType()}, values)

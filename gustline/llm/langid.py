@@ -9,18 +9,18 @@ Edge cases: a null text, or one without a letter, is ``und`` with score 0.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gustline.llm import linear
+from gustline.llm.batches import add_columns
 from gustline.llm.sampling import bounded_sample
 
 LETTER = re.compile(r"[^\W\d_]")
-#: Texts handled at once.
-ROWS = 500
 
 
 def train(labelled: DataFrame, sample: int = 3000, longest: int = 50_000) -> linear.TextClassifier:
@@ -31,22 +31,13 @@ def train(labelled: DataFrame, sample: int = 3000, longest: int = 50_000) -> lin
     return linear.fit([r.text.lower() for r in rows], [r.lang for r in rows], orders=(1, 2, 3))
 
 
-def identify(docs: DataFrame, model: linear.TextClassifier) -> DataFrame:
-    """Add lang_pred and score to every document."""
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for whole in frames:
-            for at in range(0, len(whole), ROWS):
-                frame = whole.iloc[at : at + ROWS]
-                texts = ["" if t is None else t for t in frame["text"]]
-                chances = model.probabilities([t.lower() for t in texts])
-                best = chances.argmax(1)
-                worded = [bool(LETTER.search(t)) for t in texts]
-                yield frame.assign(
-                    lang_pred=[model.classes[b] if w else "und" for b, w in zip(best, worded, strict=True)],
-                    score=[float(min(1.0, c)) if w else 0.0 for c, w in zip(chances.max(1), worded, strict=True)],
-                )
-
-    selected = docs.select(*kept)
-    return selected.mapInPandas(run, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in selected.schema), "lang_pred string", "score double"]))
+def identify(docs: DataFrame, model: linear.TextClassifier, language: str = "lang_pred", score: str = "score") -> DataFrame:
+    """Add every document's language and how sure the classifier is of it."""
+    def values(batch: pa.RecordBatch) -> list[pa.Array]:
+        texts = [t or "" for t in batch.column("text").to_pylist()]
+        chances = model.probabilities([t.lower() for t in texts])
+        worded = np.array([bool(LETTER.search(t)) for t in texts], bool)
+        best = np.where(worded, np.array(model.classes, object)[chances.argmax(1)], "und")
+        return [pa.array(best.tolist(), pa.string()), pa.array(np.where(worded, chances.max(1).clip(0, 1), 0.0))]
+
+    return add_columns(docs, {language: T.StringType(), score: T.DoubleType()}, values)

@@ -80,8 +80,9 @@ def smoothed(counts: dict[str | None, int], power: float = 0.5) -> dict[str | No
     return {s: n**power for s, n in counts.items()}
 
 
-def mix(docs: DataFrame, folder: str, weights: dict[str | None, float] | None = None, block: int = 64) -> DataFrame:
-    """Add slot and place; the mixed order is by both. Small intermediate
+def mix(docs: DataFrame, folder: str, weights: dict[str | None, float] | None = None, block: int = 64,
+        slot: str = "slot", place: str = "place") -> DataFrame:
+    """Add a slot and the place in it; the mixed order is by both. Small intermediate
     tables go to ``folder``. Without ``weights`` targets are ``smoothed``."""
     counts = {r["source"]: r["count"] for r in docs.groupBy("source").count().collect()}
     phases = plan({s: -(-n // block) for s, n in counts.items()}, weights or smoothed(counts))
@@ -93,9 +94,9 @@ def mix(docs: DataFrame, folder: str, weights: dict[str | None, float] | None =
     return (
         numbered.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("_source")))  # one row per source
         .withColumn("_phase", phase)
-        .withColumn("slot", (
+        .withColumn(slot, (
             F.col("_phase.base") + F.floor(done / share) * F.col("_phase.period") + F.get("_phase.places", (done % share).cast("int"))
         ).cast("long"))
-        .withColumn("place", (F.col("number") % block).cast("int"))
+        .withColumn(place, (F.col("number") % block).cast("int"))
         .drop("_source", "phases", "_phase", "_block", "number")
     )

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm import bpe, langid, mixing, quality, sharding, tokenfiles, toxicity, urls
+from gustline.llm import bpe, jaccard, langid, mixing, neighbours, quality, sharding, tokenfiles, toxicity, urls
 from gustline.llm.numbering import number_rows
 from gustline.session import job_folder
 from gustline.sources.tables import read_table
@@ -57,6 +57,17 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score(docs.select("doc_id", "text", held_out().alias("held_out")), machine).drop("text")
 
 
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors found for every fiftieth vector."""
+    vectors = read_table(spark, root, "embeddings")
+    return neighbours.search(vectors, F.col("vec_id") % 50 == 0, job_folder(spark, "neighbours"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose four-word shingles agree by 85 in 100."""
+    return jaccard.link(read_table(spark, root, "documents"), job_folder(spark, "similar"))
+
+
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """Every document's slot and place in an order that mixes the sources."""
     docs = read_table(spark, root, "documents").select("doc_id", "source")

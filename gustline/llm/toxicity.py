@@ -22,14 +22,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from gustline.llm.batches import add_columns
 from gustline.llm.sampling import bounded_sample
 
 #: Characters in a subsequence, and the most it may span.
@@ -40,7 +41,6 @@ DECAY = 0.7
 CODES = 64
 #: Longer words are cut into overlapping parts of this length.
 LONGEST = 32
-ROWS = 500
 
 #: Offsets of the second and third character with the weight of the span.
 PATTERNS = [(a, b, DECAY ** (b + 1)) for b in range(2, SPAN) for a in range(1, b)]
@@ -187,7 +187,9 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = 200, rounds: int =
     negatives = set(near) | set(common) | set(sorted(clean_words)[:: max(1, len(clean_words) // 4000)])
     machine = flat
     for _ in range(rounds):
-        pos, neg = sorted(set(positives)), sorted(negatives - set(positives))
+        frequent = [w for w, _ in positives.most_common(landmarks) if len(w) > 4]
+        gapped = {w[:i] + c + w[i:] for k, w in enumerate(frequent) for i, c in ((2 + k % (len(w) - 3), ".x-*"[k % 4]),)}
+        pos, neg = sorted(set(positives) | gapped), sorted(negatives - set(positives))
         x = _kernel(pos + neg, table, phi) @ whiten
         w, bias = _fit_svm(x, np.r_[np.ones(len(pos)), -np.ones(len(neg))])
         weights = np.zeros(CODES**3)
@@ -224,16 +226,10 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 3000, longest: int =
     return fit([r.text for r in rows], [r.toxic for r in rows])
 
 
-def score(docs: DataFrame, machine: Machine) -> DataFrame:
-    """Add score and predicted (1 from 0.5) to every document."""
-    kept = [c for c in docs.columns if c not in ("score", "predicted")]
+def score(docs: DataFrame, machine: Machine, score: str = "score", predicted: str = "predicted") -> DataFrame:
+    """Add every document's score and verdict (1 from a score of 0.5)."""
+    def values(batch: pa.RecordBatch) -> list[pa.Array]:
+        chance = machine.scores([words_of(t) for t in batch.column("text").to_pylist()])
+        return [pa.array(chance, pa.float64()), pa.array((chance >= 0.5).astype(np.int32))]
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for whole in frames:
-            for at in range(0, len(whole), ROWS):
-                frame = whole.iloc[at : at + ROWS]
-                chance = machine.scores([words_of(t) for t in frame["text"]])
-                yield frame.assign(score=chance, predicted=(chance >= 0.5).astype("int32"))
-
-    selected = docs.select(*kept)
-    return selected.mapInPandas(run, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in selected.schema), "score double", "predicted int"]))
+    return add_columns(docs, {score: T.DoubleType(), predicted: T.IntegerType()}, values)
