@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: The service's observation-time text: a minute, no zone, no seconds.
-WALLCLOCK_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
+WALLCLOCK_TEXT = "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$(?!\n)"
 
 #: Zone the weather service reports local time in.
 SERVICE_ZONE = "Pacific/Auckland"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 #: A numeric string must hold a plain decimal number: optional sign, digits,
 #: optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$(?!\\n)"
 
 _INTEGER_KINDS = "'BIGINT','INT','SMALLINT','TINYINT'"
 
@@ -49,16 +49,23 @@ def field(parsed: Column, name: str) -> Column:
     return F.try_variant_get(parsed, f"$.{name}", "variant")
 
 
-def object_struct_sql(text: str, names) -> str:
-    """SQL parsing JSON text into a struct with one VARIANT per key in
-    ``names`` plus ``_corrupt``, which holds the text when it is not a JSON
-    object.
+def objects_sql(text: str, names) -> str:
+    """SQL parsing JSON text into an array of structs with one VARIANT per key
+    in ``names``.
 
-    Keys match exactly (case included); a repeated key keeps its last value;
-    an absent key gives SQL null and a JSON null a variant null.
+    The text is parsed as the content of an array: exactly one struct means
+    that the text is one JSON object and nothing else. Keys match exactly (case
+    included); a repeated key keeps its last value; an absent key gives SQL
+    null and a JSON null a variant null.
     """
     fields = ", ".join(f"`{n}`: variant" for n in names)
-    return f"from_json({text}, 'struct<{fields}, _corrupt: string>', map('columnNameOfCorruptRecord', '_corrupt'))"
+    return f"from_json(concat('[', {text}, ']'), 'array<struct<{fields}>>', map('allowSingleQuotes', 'false'))"
+
+
+def kinds_sql(text: str) -> str:
+    """SQL of the JSON values in a text, as an array of VARIANTs; null when it
+    is not JSON. One element means one value and nothing else."""
+    return f"from_json(concat('[', {text}, ']'), 'array<variant>', map('allowSingleQuotes', 'false'))"
 
 
 def field_stage_sql(name: str, source: str) -> list[str]:

@@ -1,16 +1,8 @@
-"""Order-independent means and exact decimal rounding of doubles.
+"""Exact decimal text of doubles.
 
-Means
-    A mean is the sum of the values rounded to a micro-unit, kept as a long,
-    divided by their count.  Long sums are exact, so a mean does not depend on
-    how rows are split across tasks or micro-batches: a streaming aggregate,
-    a replayed changelog and a batch backfill of one window agree to the bit.
-    NaN makes a mean NaN, nulls are skipped, and no values give null.
-
-Rounding
-    ``fixed_text`` prints a double with a fixed number of decimals, rounded
-    from the double's exact binary value with ties to even (as C's ``printf``
-    does), without leaving the JVM.
+``fixed_text`` prints a double with a fixed number of decimals, rounded from
+the double's exact binary value with ties to even (as C's ``printf`` does),
+without leaving the JVM.
 """
 
 from __future__ import annotations
@@ -18,60 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Values are summed in units of 1e-6.
-MICRO = 1_000_000.0
-_LIMIT = 1e12
-
-
-def micro_units(x: Column) -> Column:
-    """A finite value in micro-units as a long; null for null, NaN, infinity
-    or magnitudes beyond 1e12."""
-    return F.when(F.abs(x) < F.lit(_LIMIT), F.floor(x * F.lit(MICRO) + F.lit(0.5)).cast("bigint"))
-
-
-def _specials(x: Column) -> Column:
-    """Bit flags of the special values: 1 for +inf, 2 for -inf, 4 for NaN."""
-    return (
-        F.when(F.isnan(x), F.lit(4))
-        .when(x == F.lit(float("inf")), F.lit(1))
-        .when(x == F.lit(float("-inf")), F.lit(2))
-        .otherwise(F.lit(0))
-    )
-
-
-def _mean(n: Column, s: Column, flags: Column) -> Column:
-    return (
-        F.when(n == 0, F.lit(None).cast("double"))
-        .when((flags >= 4) | (flags == 3), F.lit(float("nan")))
-        .when(flags == 1, F.lit(float("inf")))
-        .when(flags == 2, F.lit(float("-inf")))
-        .otherwise(s.cast("double") / (n.cast("double") * F.lit(MICRO)))
-    )
-
-
-def mean_parts(x: Column, name: str) -> list[Column]:
-    """Partial aggregates of a mean, for ``mean_from_parts``: the count, the
-    micro-unit sum and the special values seen."""
-    return [
-        F.count(x).alias(f"{name}__n"),
-        F.sum(micro_units(x)).alias(f"{name}__s"),
-        F.bit_or(_specials(x)).alias(f"{name}__f"),
-    ]
-
-
-def mean_from_parts(name: str, prefix: str = "") -> Column:
-    return _mean(F.col(f"{prefix}{name}__n"), F.col(f"{prefix}{name}__s"), F.col(f"{prefix}{name}__f"))
-
-
-def exact_mean(x: Column, window=None) -> Column:
-    """Mean of ``x`` as an aggregate, or over ``window`` when given."""
-
-    def over(c: Column) -> Column:
-        return c.over(window) if window is not None else c
-
-    return _mean(over(F.count(x)), over(F.sum(micro_units(x))), over(F.bit_or(_specials(x))))
-
-
 def fixed_text(x: Column, decimals: int) -> Column:
     """``x`` printed with ``decimals`` digits after the point, rounded from its
     exact binary value, ties to even; ``nan``, ``inf`` and ``-inf`` spelled out.

@@ -29,6 +29,12 @@ def raw_messages(readings: DataFrame, id_col: str = "fetch_id") -> DataFrame:
     )
 
 
+def bare_numbers(value: Column) -> Column:
+    """JSON text of an update with averages that are NaN or infinite as bare
+    words, like all numbers; ``to_json`` quotes them."""
+    return F.regexp_replace(value, '"((?:avg|AVG)_[A-Za-z_]+)":"(NaN|Infinity|-Infinity)"', '"$1":$2')
+
+
 def update_key_value() -> list[Column]:
     """``msg_key`` (windowed key) and ``msg_value`` (upper-case JSON text) of
     a window update with columns city, window_start, window_end (timestamps),
@@ -43,7 +49,7 @@ def update_key_value() -> list[Column]:
         ),
         _KEEP_NULLS,
     )
-    return [keys.window_key(F.col("city"), start_ms).alias("msg_key"), value.alias("msg_value")]
+    return [keys.window_key(F.col("city"), start_ms).alias("msg_key"), bare_numbers(value).alias("msg_value")]
 
 
 def update_messages(updates: DataFrame, id_col: str | None = "id") -> DataFrame:

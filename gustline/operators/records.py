@@ -13,7 +13,8 @@ a JSON number, NaN included, or a string holding a decimal number).
 
 Aggregated-topic updates: ``null_value``, ``bad_utf8``, ``bad_json``,
 ``not_object``, ``bad_key`` (key bytes before the 8-byte window start are not
-UTF-8), ``missing_bound`` (a window bound null or not an integer),
+UTF-8), ``missing_bound`` (a window bound null, not an integer or outside the years 1
+to 9999),
 ``bad_city`` (over 50 code points), ``bad_number`` (an average or the count is
 not numeric).  Each update field is read from its upper-case name when that
 name is present, even with a null, else from the lower-case name.
@@ -48,6 +49,18 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
 
 
+def with_objects(df: DataFrame, names, lower_names=()) -> DataFrame:
+    """Add ``_obj``, the keys ``names`` of the JSON object in ``_text``, and
+    ``_low`` with the keys ``lower_names``; null for any other text.
+
+    Struct fields match without case, so each spelling has a struct of its own.
+    """
+    parses = {"_obj": names} | ({"_low": lower_names} if lower_names else {})
+    df = df.selectExpr("*", *[f"{jsonvals.objects_sql('_text', keys_)} AS {c}s" for c, keys_ in parses.items()])
+    df = df.selectExpr("*", *[f"CASE WHEN size({c}s) = 1 THEN {c}s[0] END AS {c}" for c in parses])
+    return df.drop(*[f"{c}s" for c in parses])
+
+
 def _parsed(env: DataFrame, names=(), lower_names=()) -> DataFrame:
     """Envelope plus its value as UTF-8 text (``_text``) and the keys
     ``names`` parsed from it (``_obj``; ``_low`` for ``lower_names``).
@@ -57,18 +70,11 @@ def _parsed(env: DataFrame, names=(), lower_names=()) -> DataFrame:
     malformed JSON from JSON that is not an object.
     """
     staged = env.select(*POSITION_COLUMNS).withColumn("_text", jsonvals.utf8_text(F.col("msg_value")))
-    parses = [f"{jsonvals.object_struct_sql('_text', names)} AS _obj"]
-    if lower_names:
-        parses.append(f"{jsonvals.object_struct_sql('_text', lower_names)} AS _low")
-    staged = staged.selectExpr("*", *parses)
-    staged = staged.selectExpr(
-        "*",
-        "CASE WHEN _obj._corrupt IS NOT NULL THEN schema_of_variant(from_json(_text, 'variant')) END AS _rejected_kind",
-    )
+    staged = with_objects(staged, names, lower_names)
     staged = staged.selectExpr(
         "*",
-        "_text IS NOT NULL AND (_obj._corrupt IS NULL OR _rejected_kind IS NOT NULL) AS _is_json",
-        "_text IS NOT NULL AND (_obj._corrupt IS NULL OR _rejected_kind LIKE 'OBJECT%') AS _is_object",
+        f"_obj IS NOT NULL OR coalesce(size({jsonvals.kinds_sql('_text')}) = 1, false) AS _is_json",
+        "_obj IS NOT NULL AS _is_object",
     )
     return materialized(staged)
 
@@ -142,6 +148,11 @@ def decode_readings(env: DataFrame, keep_values: bool = False) -> DataFrame:
     return materialized(df.drop("_text", "_is_json", "_is_object", "_numbers_ok", "_keys_ok"))
 
 
+def _in_range(ms: str) -> str:
+    """Whether epoch milliseconds lie in the years 1 to 9999."""
+    return f"({ms} BETWEEN -62135596800000 AND 253402300799999)"
+
+
 def decode_updates(env: DataFrame) -> DataFrame:
     """Aggregated-topic envelopes with their update fields, ``reason`` and
     ``valid``.  Fields of rejected records are null.
@@ -176,7 +187,7 @@ def decode_updates(env: DataFrame) -> DataFrame:
     reason = _envelope_reason(
         [
             ("_has_city AND _key_city IS NULL", "bad_key"),
-            ("_start IS NULL OR _end IS NULL", "missing_bound"),
+            (f"_start IS NULL OR _end IS NULL OR NOT {_in_range('_start')} OR NOT {_in_range('_end')}", "missing_bound"),
             (f"char_length(_city) > {MAX_CITY_LENGTH}", "bad_city"),
             ("NOT _numbers_ok", "bad_number"),
         ]
@@ -228,9 +239,6 @@ def typed_readings(env: DataFrame) -> DataFrame:
 
 def value_objects(env: DataFrame) -> DataFrame:
     """Envelopes whose value is UTF-8 text of a JSON object, with that text
-    (``value_text``) and the parsed object (``value_json``)."""
-    df = env.select(*POSITION_COLUMNS).withColumn("_text", jsonvals.utf8_text(F.col("msg_value")))
-    df = df.withColumn("_json", jsonvals.parse(F.col("_text")))
-    return df.where(jsonvals.is_object(F.col("_json"))).select(
-        *POSITION_COLUMNS, F.col("_text").alias("value_text"), F.col("_json").alias("value_json")
-    )
+    (``value_text``) and the observation time text in it (``observed_at``)."""
+    df = _with_fields(_parsed(env, ["observed_at"]).where("_is_object"), {"observed_at": "_obj.`observed_at`"})
+    return df.selectExpr(*POSITION_COLUMNS, "_text AS value_text", f"{jsonvals.Field('observed_at').as_string()} AS observed_at")

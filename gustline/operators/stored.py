@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions import alerts, clocks, numbers
+from gustline.functions import alerts, clocks
 from gustline.schemas import MEASURES
 
 LATEST_COLUMNS = ("id", "city", "temperature_c", "humidity_pct", "wind_speed_kmh", "observed_at")
@@ -57,11 +57,11 @@ def hourly_statistics(readings: DataFrame, by: tuple[str, ...] = (), time_col: s
     """
     hour = clocks.floor_hour(F.col(time_col)).alias("hour")
     stats = readings.groupBy(*by, hour).agg(
-        numbers.exact_mean(F.col("temperature_c")).alias("avg_temp"),
+        F.avg("temperature_c").alias("avg_temp"),
         F.min("temperature_c").alias("min_temp"),
         F.max("temperature_c").alias("max_temp"),
-        numbers.exact_mean(F.col("humidity_pct")).alias("avg_humidity"),
-        numbers.exact_mean(F.col("wind_speed_kmh")).alias("avg_wind"),
+        F.avg("humidity_pct").alias("avg_humidity"),
+        F.avg("wind_speed_kmh").alias("avg_wind"),
     )
     return stats.orderBy(*by, "hour")
 

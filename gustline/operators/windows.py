@@ -2,8 +2,8 @@
 
 Windows are aligned to the epoch and half-open, ``[start, start + size)``, on
 record time.  Empty windows produce nothing.  Cities are compared as exact
-text.  Means come from ``numbers.exact_mean`` so that batch, replay and
-streaming results agree exactly.
+text.  Batch, replay and streaming means agree but for the rounding of
+floating-point sums.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.functions import numbers
 from gustline.schemas import UPDATE_AVERAGES
 
 WINDOW_SIZE = "5 minutes"
@@ -59,7 +58,7 @@ def window_averages(typed: DataFrame, size: str = WINDOW_SIZE, time_col: str = "
     rows = _one_per_position(_windowed(typed, size, time_col))
     return rows.groupBy("city", "window_start").agg(
         F.first("window_end").alias("window_end"),
-        *[numbers.exact_mean(F.col(src)).alias(avg) for avg, src in AVERAGED],
+        *[F.avg(src).alias(avg) for avg, src in AVERAGED],
         F.count(F.lit(1)).alias("reading_count"),
     )
 
@@ -80,7 +79,7 @@ def window_changelog(typed: DataFrame, size: str = WINDOW_SIZE, time_col: str =
         "city",
         "window_start",
         "window_end",
-        *[numbers.exact_mean(F.col(src), running).alias(avg) for avg, src in AVERAGED],
+        *[F.avg(src).over(running).alias(avg) for avg, src in AVERAGED],
         F.count(F.lit(1)).over(running).alias("reading_count"),
     )
 

@@ -108,18 +108,8 @@ def merge_final_windows(spark: SparkSession, root: str, batches: int = 4) -> Dat
     return compaction.merge_in_batches(spark, tables.window_rows(spark, root), folder, batches)
 
 
-
-# Check SQL of the stored-table queries, for verifying them with another
-# engine (DuckDB dialect) over the same tables registered as views.  Means use
-# the same micro-unit sums as the Spark queries, so results agree exactly.
-
-def _mean_sql(x: str) -> str:
-    return (
-        f"CASE WHEN count({x}) = 0 THEN NULL WHEN max(isnan({x})::INT) = 1 THEN 'NaN'::DOUBLE "
-        f"ELSE sum(CASE WHEN abs({x}) < 1e12 THEN TRY_CAST(floor({x} * 1e6 + 0.5) AS BIGINT) END)::DOUBLE "
-        f"/ (count({x})::DOUBLE * 1e6) END"
-    )
-
+# Reference SQL of the stored-table queries (DuckDB dialect) over the same
+# tables registered as views.
 
 LATEST_READING_SQL = """
 SELECT id, city, temperature_c, humidity_pct, wind_speed_kmh, observed_at
@@ -137,17 +127,17 @@ READINGS_OVER_TIME_SQL = """
 SELECT id, observed_at, temperature_c, humidity_pct, wind_speed_kmh FROM readings ORDER BY observed_at, id
 """
 
-HOURLY_AVERAGES_SQL = f"""
+HOURLY_AVERAGES_SQL = """
 SELECT date_trunc('hour', observed_at) AS hour,
-       {_mean_sql('temperature_c')} AS avg_temp, min(temperature_c) AS min_temp, max(temperature_c) AS max_temp,
-       {_mean_sql('humidity_pct')} AS avg_humidity, {_mean_sql('wind_speed_kmh')} AS avg_wind
+       avg(temperature_c) AS avg_temp, min(temperature_c) AS min_temp, max(temperature_c) AS max_temp,
+       avg(humidity_pct) AS avg_humidity, avg(wind_speed_kmh) AS avg_wind
 FROM readings GROUP BY 1 ORDER BY 1
 """
 
-HOURLY_AVERAGES_BY_CITY_SQL = f"""
+HOURLY_AVERAGES_BY_CITY_SQL = """
 SELECT city, date_trunc('hour', observed_at) AS hour,
-       {_mean_sql('temperature_c')} AS avg_temp, min(temperature_c) AS min_temp, max(temperature_c) AS max_temp,
-       {_mean_sql('humidity_pct')} AS avg_humidity, {_mean_sql('wind_speed_kmh')} AS avg_wind
+       avg(temperature_c) AS avg_temp, min(temperature_c) AS min_temp, max(temperature_c) AS max_temp,
+       avg(humidity_pct) AS avg_humidity, avg(wind_speed_kmh) AS avg_wind
 FROM readings GROUP BY 1, 2 ORDER BY 1, 2
 """
 

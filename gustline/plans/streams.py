@@ -19,12 +19,8 @@ from gustline.streaming import buffers, jobs, sinks
 
 
 def topic_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The landed envelopes of both topics as a stream.  When the landed
-    table is too small to give every core a split, its rows are dealt over
-    the cores before decoding, as the batch queries do."""
-    stream = topics.read_envelope_stream(spark, root, glob="topic_records.parquet")
-    width = tables.spread_width(tables.topic_records(spark, root))
-    return stream.repartition(width) if width else stream
+    """The landed envelopes of both topics as a stream."""
+    return topics.read_envelope_stream(spark, tables.stream_path(root, "topic_records"))
 
 
 def _consume(spark: SparkSession, root: str, job: str, topics_=(RAW_TOPIC, AGGREGATED_TOPIC)) -> str:
@@ -75,22 +71,6 @@ def stream_window_averages(spark: SparkSession, root: str) -> DataFrame:
     return sinks.latest_per_key(published, ["city", "window_start"]).select(*windows.UPDATE_COLUMNS)
 
 
-def stream_changelog(spark: SparkSession, root: str) -> DataFrame:
-    """The published update stream itself, one row per changed window per
-    trigger, with its message key and value."""
-    published, _ = _windows(spark, root, "stream_changelog")
-    return published
-
-
-def stream_late_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Window averages with a 24-hour lateness allowance; late records revise
-    their window until it expires, later ones are dropped.  Returns the final
-    windows and the number of dropped records."""
-    published, query = _windows(spark, root, "stream_late_windows", watermark="24 hours")
-    final = sinks.latest_per_key(published, ["city", "window_start"]).select(*windows.UPDATE_COLUMNS)
-    return final.withColumn("dropped_late_records", F.lit(sinks.dropped_by_watermark(query)).cast("bigint"))
-
-
 def stream_current_status(spark: SparkSession, root: str) -> DataFrame:
     """Each city's last reading held as state, with its comfort status."""
     folder = session.job_folder(spark, "stream_current_status")
@@ -154,7 +134,7 @@ def stream_payloads_to_topic(spark: SparkSession, root: str) -> DataFrame:
     """Newly landed service answers turned into raw-topic messages."""
     folder = session.job_folder(spark, "stream_payloads_to_topic")
     schema = tables.payloads(spark, root).schema
-    landed = spark.readStream.schema(schema).option("pathGlobFilter", "payloads.parquet").parquet(root)
+    landed = spark.readStream.schema(schema).parquet(tables.stream_path(root, "payloads"))
     flat = fetches.flatten_payloads(landed, tables.locations(spark, root))
     sinks.run_to_end(jobs.append_files(messages.raw_messages(flat), f"{folder}/messages", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/messages").select("fetch_id", "topic", "msg_key", "msg_value")

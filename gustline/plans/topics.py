@@ -23,7 +23,7 @@ SUBSCRIBE_STARTS = {RAW_TOPIC: 100, AGGREGATED_TOPIC: "earliest"}
 
 
 def _topic(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return tables.spread(tables.topic_records(spark, root).where(F.col("topic") == name))
+    return tables.topic_records(spark, root).where(F.col("topic") == name)
 
 
 def valid_readings(spark: SparkSession, root: str, keep_values: bool = False) -> DataFrame:
@@ -85,7 +85,7 @@ def quarantine_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every rejected record of both topics written to a quarantine table with
     its reason, read back."""
     out = session.job_folder(spark, "quarantine")
-    rejects(tables.spread(tables.topic_records(spark, root))).write.mode("errorifexists").parquet(out)
+    rejects(tables.topic_records(spark, root)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -171,15 +171,13 @@ def window_log_lines(spark: SparkSession, root: str) -> DataFrame:
 def observed_at_to_utc(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct observation text of the raw topic, as a UTC instant."""
     objects = records.value_objects(_topic(spark, root, RAW_TOPIC))
-    observed = jsonvals.field(F.col("value_json"), "observed_at")
-    text = F.when(jsonvals.kind(observed) == "STRING", F.try_variant_get(observed, "$", "string"))
-    distinct = objects.select(text.alias("observed_at")).where(F.col("observed_at").isNotNull()).distinct()
+    distinct = objects.select("observed_at").where(F.col("observed_at").isNotNull()).distinct()
     return distinct.select("observed_at", clocks.local_to_utc(F.col("observed_at")).alias("observed_utc"))
 
 
 def subscribe_topics(spark: SparkSession, root: str) -> DataFrame:
     """Envelopes of both topics from the given start positions."""
-    subscribed = topics.subscribe(tables.spread(tables.topic_records(spark, root)), SUBSCRIBE_STARTS)
+    subscribed = topics.subscribe(tables.topic_records(spark, root), SUBSCRIBE_STARTS)
     return subscribed.select("topic", "topic_partition", "msg_offset", "msg_ts", "msg_key", "msg_value")
 
 

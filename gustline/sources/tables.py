@@ -15,6 +15,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """A path pattern that streams a table stored as one file or as a folder of
+    files; a file stream takes no plain file path."""
+    return table_path(root, name)[:-1] + "[t]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
@@ -73,28 +79,3 @@ def write_sorted_for_lookup(rows: DataFrame, path: str, partitions: int, time_co
         .write.mode("overwrite")
         .parquet(path)
     )
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the source yields fewer splits than
-    the cluster has cores.
-
-    A large table arrives as many splits and is left alone.  A small one
-    stored as a single Parquet row group is read by one task; for work as
-    CPU-heavy as decoding JSON messages, a round-robin repartition of those
-    few rows lets every core take part.
-    """
-    cores = spread_width(df)
-    return df.repartition(cores) if cores else df
-
-
-def spread_width(df: DataFrame) -> int:
-    """The number of cores when ``df`` (a batch scan) yields fewer splits
-    than that, else 0."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) plan the scan as it is.
-        return 0
-    return cores if splits < cores else 0

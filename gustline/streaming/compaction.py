@@ -23,9 +23,6 @@ from gustline.operators import windows
 
 DAY = "window_day"
 
-#: Most distinct days one batch may touch; a merge lists them to prune.
-MAX_DAYS_PER_BATCH = 10_000
-
 
 def _with_day(df: DataFrame) -> DataFrame:
     return df.withColumn(DAY, F.date_format(clocks.utc_date(F.col("window_start")), "yyyy-MM-dd"))
@@ -43,15 +40,14 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, staging: str)
     ``table``; only the day partitions the batch touches are rewritten."""
     cols = list(windows.final_per_window_columns())
     incoming = _with_day(batch.select(*cols))
-    days = [r[0] for r in incoming.select(DAY).distinct().limit(MAX_DAYS_PER_BATCH + 1).collect()]
-    if not days:
+    if incoming.isEmpty():
         return
-    if len(days) > MAX_DAYS_PER_BATCH:
-        raise ValueError(f"a batch touching more than {MAX_DAYS_PER_BATCH} days; merge it in smaller batches")
     current = read_table(spark, table)
     rows = incoming
     if current is not None:
-        rows = current.where(F.col(DAY).isin(days)).select(*cols, DAY).unionByName(incoming)
+        stored = current.withColumn(DAY, F.col(DAY).cast("string"))
+        touched = stored.join(incoming.select(DAY).distinct(), DAY, "left_semi")
+        rows = touched.select(*cols, DAY).unionByName(incoming)
     merged = windows.final_per_window(rows.drop(DAY)).select(*cols)
     _with_day(merged).write.mode("overwrite").partitionBy(DAY).parquet(staging)
     (

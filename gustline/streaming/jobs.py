@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.functions import numbers
 from gustline.operators import live, messages, records, storage, windows
 from gustline import schemas
 from gustline.schemas import AGGREGATED_TOPIC, RAW_TOPIC, UPDATE_AVERAGES
@@ -106,8 +105,9 @@ PUBLISHED = T.StructType(
 
 def window_update_stream(envelopes: DataFrame, size: str = windows.WINDOW_SIZE, watermark: str | None = None) -> DataFrame:
     """Tumbling-window averages per city on record time, as an update-mode
-    stream: each trigger emits every window that changed.  State holds exact
-    partial sums, so the last update of a window equals the batch result."""
+    stream: each trigger emits every window that changed.  State holds
+    sums and counts, so the last update of a window equals the batch result but
+    for the rounding of floating-point sums."""
     raw = _topic(envelopes, RAW_TOPIC)
     if watermark:
         # With a lateness allowance, a copy or record later than the allowance
@@ -118,13 +118,13 @@ def window_update_stream(envelopes: DataFrame, size: str = windows.WINDOW_SIZE,
     else:
         typed = records.typed_readings(positions.first_deliveries(raw))
     w = F.window("record_ts", size)
-    parts = [p for avg, src in windows.AVERAGED for p in numbers.mean_parts(F.col(src), avg)]
-    agg = typed.groupBy("city", w.alias("w")).agg(*parts, F.count(F.lit(1)).alias("reading_count"))
+    means = [F.avg(src).alias(avg) for avg, src in windows.AVERAGED]
+    agg = typed.groupBy("city", w.alias("w")).agg(*means, F.count(F.lit(1)).alias("reading_count"))
     return agg.select(
         "city",
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
-        *[numbers.mean_from_parts(avg).alias(avg) for avg, _ in windows.AVERAGED],
+        *[avg for avg, _ in windows.AVERAGED],
         "reading_count",
     )
 

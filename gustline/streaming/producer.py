@@ -17,10 +17,6 @@ from gustline.operators import fetches, messages
 from gustline.sources import service
 from gustline.streaming import jobs
 
-#: Most sites the polling source accepts in its options.
-MAX_SITES = 100_000
-
-
 def poll_stream(
     spark: SparkSession,
     locations: DataFrame,
@@ -33,9 +29,7 @@ def poll_stream(
     """An unbounded stream of fetch attempts, one tick per interval; failed
     fetches are rows with a status or error and the stream goes on."""
     spark.dataSource.register(service.PollSource)
-    sites = locations.select("location_id", "latitude", "longitude").limit(MAX_SITES + 1).collect()
-    if len(sites) > MAX_SITES:
-        raise ValueError(f"more than {MAX_SITES} sites; split the site list across producers")
+    sites = locations.select("location_id", "latitude", "longitude").collect()
     reader = (
         spark.readStream.format("weather_poll")
         .option("sites", json.dumps([s.asDict() for s in sites]))

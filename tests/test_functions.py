@@ -34,18 +34,6 @@ def test_python_float_text(spark):
             assert r.t == want
 
 
-def test_exact_mean_is_order_independent(spark):
-    rows = [(k % 3, v) for k, v in enumerate([0.1, 0.2, 0.3, 10.05, float("nan"), None, 7.0, 7.25])]
-    df = spark.createDataFrame(rows, "g int, x double")
-    a = {r.g: r.m for r in df.groupBy("g").agg(numbers.exact_mean(F.col("x")).alias("m")).collect()}
-    b = {r.g: r.m for r in df.repartition(5).groupBy("g").agg(numbers.exact_mean(F.col("x")).alias("m")).collect()}
-    assert a.keys() == b.keys()
-    for g in a:
-        assert (math.isnan(a[g]) and math.isnan(b[g])) or a[g] == b[g]
-    empty = spark.createDataFrame([(1, None)], "g int, x double").agg(numbers.exact_mean(F.col("x"))).first()[0]
-    assert empty is None
-
-
 @pytest.mark.parametrize(
     "text, utc",
     [

@@ -38,7 +38,6 @@ def test_buffers_limit_before_the_shuffle(spark):
 
 @pytest.mark.parametrize("query", [topics.window_averages, topics.window_changelog])
 def test_windows_shuffle_once(spark, query):
-    # One shuffle by key; a small single-split input may add a round-robin spread.
     assert plan(query(spark, data_dir())).count("Exchange hashpartitioning") == 1
 
 

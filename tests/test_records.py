@@ -10,7 +10,7 @@ from gustline.schemas import ENVELOPE
 
 # Every value below is invented for the test.
 GOOD = {
-    "city": "Palmerston North", "latitude": -40.35, "longitude": 175.61, "temperature_c": 18.4,
+    "city": "Vellamar Sound", "latitude": -12.5, "longitude": 98.25, "temperature_c": 18.4,
     "humidity_pct": 72, "wind_speed_kmh": 14.2, "precipitation_mm": 0.0, "pressure_hpa": 1013.2,
     "cloud_cover_pct": 40, "observed_at": "2024-01-01T13:00",
 }
@@ -120,3 +120,19 @@ def test_update_bounds_and_numbers(spark):
     row = decode_update(spark, dict(UPDATE, AVG_WIND_SPEED=None))
     assert row.valid and row.avg_wind_speed is None
     assert str(row.window_start) == "2024-01-01 00:00:00"
+
+
+# Deliberately malformed values, made up for the test.
+@pytest.mark.parametrize("broken", ["", "  ", "{} x", '{"city": "A"} {"city": "B"}', "{'city': 'A'}", '{"a": 1},{"a": 2}'])
+def test_only_one_whole_object_is_json(spark, broken):
+    env = spark.createDataFrame([envelope(broken)], ENVELOPE)
+    assert records.decode_readings(env).first().reason == "bad_json"
+    assert records.typed_readings(env).count() == 0
+    assert records.value_objects(env).count() == 0
+
+
+def test_impossible_window_bound_rejects_one_record(spark):
+    good = {"WINDOW_START": 1700000000000, "WINDOW_END": 1700000300000, "AVG_TEMPERATURE": 1.5, "READING_COUNT": 2}
+    rows = [envelope(good, topic="weather-aggregated"), envelope(good | {"WINDOW_START": 9 * 10**18}, topic="weather-aggregated", offset=1)]
+    got = {r.msg_offset: r.reason for r in records.decode_updates(spark.createDataFrame(rows, ENVELOPE)).collect()}
+    assert got == {0: None, 1: "missing_bound"}
