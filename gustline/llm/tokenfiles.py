@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import struct
 import uuid
 from collections import ChainMap
@@ -38,7 +39,10 @@ BLOCK = 8192
 #: Stands for a null document id in a file.
 NO_ID = -(2**63)
 #: Words whose ids a worker remembers at most.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
+
+#: A comma or full stop beside another symbol, which would encode together.
+SYMBOL_RUN = re.compile(r"[^\w\s][,.]|_[,.]|[,.][^\s]")
 HEADER = struct.Struct("<4sIQQ")
 
 FILES = "part int, path string, documents long, tokens long"
@@ -110,7 +114,10 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian uint32."""
-        words = text.replace("\n", " ").split(" ")
+        text = text.replace("\n", " ")
+        if not SYMBOL_RUN.search(text):  # then these marks encode alone, and more words are known
+            text = text.replace(",", " ,").replace(".", " .")
+        words = text.split(" ")
         known = self.known
         fresh = list(set(words).difference(known))
         found = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
