@@ -20,6 +20,7 @@ the result and link through any of their texts.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +33,9 @@ from gustline.llm.components import components
 #: Counters of the common-shingle sketch; raise it with the corpus.
 SKETCH = 1 << 19
 #: Bits of a set's bitmap.
-BITS = 512
+BITS = 2048
+#: Bytes of the filter that picks the texts to compare; raise it with the corpus.
+MARKS = 1 << 20
 #: Bytes of text handled at once.
 CHUNK = 4 << 20
 
@@ -142,12 +145,42 @@ def _may_be_similar(percent: int) -> Column:
     return (100 * small >= percent * large) & (100 * most >= percent * (F.col("n_a") + F.col("n_b") - most))
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
+def _slots(ids: np.ndarray) -> np.ndarray:
+    return (_mixed(ids.astype(np.int64).view(np.uint64)) % np.uint64(8 * MARKS)).astype(np.int64)
+
+
+def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents whose id may be among ``ids``: one hash filter of fixed size
+    drops the others before their texts are shuffled."""
+    def mark(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bits = np.zeros(8 * MARKS, np.uint8)
+        for frame in frames:
+            bits[_slots(frame["id"].to_numpy())] = 1
+        yield pd.DataFrame({"bits": [np.packbits(bits).tobytes()]})
+
+    def either(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = (np.frombuffer(b, np.uint8) for f in frames for b in f["bits"])
+        yield pd.DataFrame({"bits": [functools.reduce(np.bitwise_or, parts, np.zeros(MARKS, np.uint8)).tobytes()]})
+
+    few = ids.mapInPandas(mark, "bits binary").repartition(8).mapInPandas(either, "bits binary")
+    marks = functools.reduce(np.bitwise_or, (np.frombuffer(r.bits, np.uint8) for r in few.toLocalIterator()), np.zeros(MARKS, np.uint8))
+
+    def keep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            slot = _slots(frame["rep"].to_numpy())
+            yield frame[(marks[slot >> 3] >> (7 - (slot & 7)) & 1).astype(bool)]
+
+    rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("rep"), "text")
+    return rows.mapInPandas(keep, "rep long, text string")
+
+
+def _confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
     """The pairs (a, b) whose sets are similar, after bounds and then exactly."""
     spark = pairs.sparkSession
     side = lambda x: sets.select(F.col("rep").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("bitmap").alias(f"bits_{x}"))
     pairs.join(side("a"), "a").join(side("b"), "b").where(_may_be_similar(percent)).select("a", "b").write.parquet(f"{folder}/possible")
     possible = spark.read.parquet(f"{folder}/possible")
+    texts = _only(docs, possible.select(F.explode(F.array("a", "b")).alias("id")))
 
     def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in _chunks(frames, 200):
@@ -182,14 +215,11 @@ def link(docs: DataFrame, folder: str, width: int = 4, percent: int = 85) -> Dat
     tiles = sets.select("rep", F.explode("early").alias("shingle"))
     several = tiles.groupBy("shingle").agg(F.min("rep").alias("leader"), F.count("*").alias("n")).where("n > 1")
     tiles = step(tiles.join(several, "shingle").select("shingle", "rep", "leader"), "tiles")
-    members = tiles.select("rep").distinct()
-    texts = docs.join(members, docs["doc_id"] == members["rep"], "left_semi").select(F.col("doc_id").alias("rep"), "text")
-    texts = texts.join(sets.select("rep", "n_shingles"), "rep").select("rep", "text")
 
     # Tie every document to its most frequent leader, then to the others' families.
     votes = tiles.where("rep <> leader").groupBy("rep", "leader").count()
     first = votes.groupBy("rep").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("b")).select(F.col("rep").alias("a"), "b")
-    links = _confirm(first, sets, texts, width, percent, f"{folder}/leaders")
+    links = _confirm(first, sets, docs, width, percent, f"{folder}/leaders")
     known = components(links, f"{folder}/families")
 
     named = tiles.join(known, F.col("rep") == F.col("node"), "left").select("shingle", "rep", F.coalesce("component", "rep").alias("c"))
@@ -202,7 +232,7 @@ def link(docs: DataFrame, folder: str, width: int = 4, percent: int = 85) -> Dat
         others.join(mixed.select("shingle", F.col("rep").alias("b"), F.col("c").alias("cb"), "main"), "shingle")
         .where("ca <> cb AND (cb = main OR b < a)").select("a", "b").distinct()
     )
-    links = links.union(_confirm(rest, sets, texts, width, percent, f"{folder}/rest"))
+    links = links.union(_confirm(rest, sets, docs, width, percent, f"{folder}/rest"))
     same = filled.join(sets.select("set_hash", "rep"), "set_hash").select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
     final = components(links.union(same), f"{folder}/components")
     return (
