@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 STATE_SCHEMA = "starts array<bigint>, ends array<bigint>"
@@ -88,8 +89,12 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
 
     Copies share their offset, hence their block, so keying the state by
     (topic, partition, block) keeps the check exact."""
-    blocked = stream.withColumn("_block", F.shiftright(F.col("msg_offset"), BLOCK_BITS))
+    # Times pass through Python as numbers, which no session time zone shifts.
+    times = [f.name for f in stream.schema if isinstance(f.dataType, T.TimestampType)]
+    blocked = stream.withColumns({t: F.unix_micros(t) for t in times}).withColumn(
+        "_block", F.shiftright(F.col("msg_offset"), BLOCK_BITS)
+    )
     out = blocked.groupBy("topic", "topic_partition", "_block").applyInPandasWithState(
         _first_deliveries, blocked.schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    return out.drop("_block")
+    return out.withColumns({t: F.timestamp_micros(t) for t in times}).select(stream.columns)

@@ -27,3 +27,13 @@ def test_stream_equals_batch(spark, split_tables):
     got = streams.stream_window_averages(spark, split_tables)
     want = topics.window_averages(spark, data_dir("sf0.001"))
     assert rows(got.select(want.columns).collect()) == rows(want.collect())
+
+
+def test_stream_keeps_instants_in_any_session_zone(spark):
+    want = rows(streams.stream_window_averages(spark, data_dir("sf0.001")).selectExpr("city", "unix_micros(window_start)", "reading_count").collect())
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        got = streams.stream_window_averages(spark, data_dir("sf0.001")).selectExpr("city", "unix_micros(window_start)", "reading_count").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert rows(got) == want
