@@ -2,10 +2,12 @@
 
 Two sets can only be similar enough if they share one of their first few
 shingles in a common order and have similar sizes. So documents meet in tiles,
-one per shared early shingle; inside, the sizes and the common bits of hashed
-bitmaps bound the overlap from above, and what remains is decided by exact
-intersection of the sorted sets. The order puts shingles of very common
-passages last, so that they hardly ever open a tile.
+one per shared early shingle; inside, the sizes, the places of the shared
+shingle and the common bits of hashed bitmaps bound the overlap from above, and
+what remains is decided by exact intersection of the sorted sets. A bitmap grows
+with its set's size band, so that it says as much about long texts as about
+short ones. The order puts shingles of very common passages last, so that they
+hardly ever open a tile.
 
 Equal sets are represented by one document. Large families of near copies are
 first tied to one leader per tile; after that only pairs from different
@@ -25,15 +27,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.llm.components import components
 
 #: Counters of the common-shingle sketch; raise it with the corpus.
 SKETCH = 1 << 19
-#: Bits of a set's bitmap.
-BITS = 2048
+#: A set's bitmap has the next power of two above so many bits per shingle.
+BITS_PER_SHINGLE = 2
 #: Bytes of the filter that picks the texts to compare; raise it with the corpus.
 MARKS = 1 << 20
 #: Bytes of text handled at once.
@@ -121,8 +123,8 @@ def describe(docs: DataFrame, level: np.ndarray, width: int, percent: int) -> Da
                 n = len(s)
                 early = n - -(-percent * n // 100) + 1 if n else 0
                 order = np.lexsort((s, level[(s % np.uint64(SKETCH)).astype(np.int64)]))
-                bits = np.zeros(BITS, np.uint8)
-                bits[((s >> np.uint64(20)) % np.uint64(BITS)).astype(np.int64)] = 1
+                bits = np.zeros(max(64, 1 << (BITS_PER_SHINGLE * n).bit_length()), np.uint8)
+                bits[((s >> np.uint64(20)) % np.uint64(len(bits))).astype(np.int64)] = 1
                 rows.append((
                     doc_id, n, f"{int(_mixed(s).sum(dtype=np.uint64)):x}-{int(np.bitwise_xor.reduce(s)) if n else 0:x}-{n}",
                     np.packbits(bits).view(">i8").tolist(), s[order[:early]].view(np.int64).tolist(),
@@ -134,15 +136,27 @@ def describe(docs: DataFrame, level: np.ndarray, width: int, percent: int) -> Da
     )
 
 
+def _enough(overlap: Column, percent: int) -> Column:
+    """Whether sets of n_a and n_b shingles with this overlap are similar."""
+    return 100 * overlap >= percent * (F.col("n_a") + F.col("n_b") - overlap)
+
+
+def _folded(bits: str, other: str) -> Column:
+    """A bitmap, halved if it is wider than the other one: similar sets are at
+    most one size band apart."""
+    half = (F.size(bits) / 2).cast("int")
+    halves = F.zip_with(F.slice(bits, F.lit(1), half), F.slice(bits, half + 1, half), lambda p, q: p.bitwiseOR(q))
+    return F.when(F.size(bits) > F.size(other), halves).otherwise(F.col(bits))
+
+
 def _may_be_similar(percent: int) -> Column:
     """Upper bound on the overlap of sets a and b. Every bit set in only one of
     the bitmaps proves at least one shingle outside the intersection."""
     only = lambda x, y: F.aggregate(
         F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))), F.lit(0), lambda s, b: s + b
     )
-    small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    most = F.least(F.col("n_a") - only(F.col("bits_a"), F.col("bits_b")), F.col("n_b") - only(F.col("bits_b"), F.col("bits_a")))
-    return (100 * small >= percent * large) & (100 * most >= percent * (F.col("n_a") + F.col("n_b") - most))
+    a, b = _folded("bits_a", "bits_b"), _folded("bits_b", "bits_a")
+    return _enough(F.least(F.col("n_a") - only(a, b), F.col("n_b") - only(b, a)), percent)
 
 
 def _slots(ids: np.ndarray) -> np.ndarray:
@@ -208,29 +222,39 @@ def link(docs: DataFrame, folder: str, width: int = 4, percent: int = 85) -> Dat
     step = lambda df, name: (df.write.parquet(f"{folder}/{name}"), spark.read.parquet(f"{folder}/{name}"))[1]
     described = step(describe(docs, common_shingles(docs, width), width, percent), "described")
     filled = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    sets = step(
-        filled.groupBy("set_hash").agg(F.min("doc_id").alias("rep"), F.min_by(F.struct("n_shingles", "bitmap", "early"), "doc_id").alias("s"))
-        .select("set_hash", "rep", "s.*"), "sets",
+    one = lambda *columns: filled.groupBy("set_hash").agg(F.min("doc_id").alias("rep"), F.min_by(F.struct(*columns), "doc_id").alias("s"))
+    sets = step(one("n_shingles", "bitmap").select("set_hash", "rep", "s.*"), "sets")
+
+    # after: how many of the set's shingles follow the shared one in the common order.
+    early = one("n_shingles", "early").select("rep", F.col("s.n_shingles").cast("int").alias("n"), F.posexplode("s.early").alias("at", "shingle"))
+    tile = Window.partitionBy("shingle")
+    tiles = step(
+        early.select("shingle", "rep", "n", (F.col("n") - F.col("at") - 1).alias("after"))
+        .withColumn("leader", F.min(F.struct("rep", "n")).over(tile)).withColumn("members", F.count("*").over(tile))
+        .where("members > 1").drop("members"), "tiles",
     )
-    tiles = sets.select("rep", F.explode("early").alias("shingle"))
-    several = tiles.groupBy("shingle").agg(F.min("rep").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    tiles = step(tiles.join(several, "shingle").select("shingle", "rep", "leader"), "tiles")
 
     # Tie every document to its most frequent leader, then to the others' families.
-    votes = tiles.where("rep <> leader").groupBy("rep", "leader").count()
+    similar_size = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    votes = (
+        tiles.select("rep", F.col("leader.rep").alias("leader"), F.col("n").alias("n_a"), F.col("leader.n").alias("n_b"))
+        .where("rep <> leader").where(similar_size).groupBy("rep", "leader").count()
+    )
     first = votes.groupBy("rep").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("b")).select(F.col("rep").alias("a"), "b")
     links = _confirm(first, sets, docs, width, percent, f"{folder}/leaders")
     known = components(links, f"{folder}/families")
 
-    named = tiles.join(known, F.col("rep") == F.col("node"), "left").select("shingle", "rep", F.coalesce("component", "rep").alias("c"))
+    named = tiles.drop("leader").join(known, F.col("rep") == F.col("node"), "left").withColumn("c", F.coalesce("component", "rep")).drop("node", "component")
     sizes = named.groupBy("shingle", "c").count()
     main = sizes.groupBy("shingle").agg(F.max_by("c", F.struct("count", "c")).alias("main"), F.count("*").alias("families")).where("families > 1")
     mixed = step(named.join(main.drop("families"), "shingle"), "mixed")
-    others = mixed.where("c <> main").select("shingle", F.col("rep").alias("a"), F.col("c").alias("ca"))
-    # A pair of two smaller families appears once, the smaller id as b.
+    side = lambda x: [F.col("rep").alias(x), F.col("n").alias(f"n_{x}"), F.col("after").alias(f"after_{x}"), F.col("c").alias(f"c{x}")]
+    # A pair of two smaller families appears once, the smaller id as b. The first
+    # shingle that a pair shares bounds its overlap by what follows in both sets.
     rest = (
-        others.join(mixed.select("shingle", F.col("rep").alias("b"), F.col("c").alias("cb"), "main"), "shingle")
-        .where("ca <> cb AND (cb = main OR b < a)").select("a", "b").distinct()
+        mixed.where("c <> main").select("shingle", *side("a")).join(mixed.select("shingle", "main", *side("b")), "shingle")
+        .where("ca <> cb AND (cb = main OR b < a)").where(similar_size).where(_enough(1 + F.least("after_a", "after_b"), percent))
+        .select("a", "b").distinct()
     )
     links = links.union(_confirm(rest, sets, docs, width, percent, f"{folder}/rest"))
     same = filled.join(sets.select("set_hash", "rep"), "set_hash").select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
