@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 #: Settings that suit these jobs at scale, set by ``apply_recommended``.
 #: Timestamps are shown in UTC so that stored instants read back as written;
@@ -63,6 +64,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def paced(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
+    """Run a job for ever, with a trigger ``every`` so often (``"1 minute"``),
+    or without it process what has landed and stop."""
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+
+
 def job_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
     """A folder for one run of ``job`` under the shared root.
 

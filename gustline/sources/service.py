@@ -136,9 +136,9 @@ try:
             self.sites = sites
 
     class PollReader(DataSourceStreamReader):
-        """Offsets are tick numbers since the epoch; a micro-batch covers the
-        ticks that passed since the last one, each split into chunks of
-        sites."""
+        """Offsets are tick numbers since the epoch. A micro-batch polls its
+        newest tick alone, split into chunks of sites: the service answers with
+        current conditions, which say nothing of ticks missed earlier."""
 
         def __init__(self, options: dict):
             self.sites = json.loads(options["sites"])
@@ -161,11 +161,9 @@ try:
             return {"tick": max(self._now(), self.start_tick - 1)}
 
         def partitions(self, start: dict, end: dict) -> list:
-            parts = []
-            for tick in range(start["tick"] + 1, end["tick"] + 1):
-                for i in range(0, len(self.sites), self.chunk):
-                    parts.append(_SitesPartition(tick, self.sites[i : i + self.chunk]))
-            return parts
+            if end["tick"] <= start["tick"]:
+                return []
+            return [_SitesPartition(end["tick"], self.sites[i : i + self.chunk]) for i in range(0, len(self.sites), self.chunk)]
 
         def read(self, partition: _SitesPartition):
             transport = load_transport(self.transport)

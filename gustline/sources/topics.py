@@ -6,8 +6,9 @@ message more than once (a redelivery lands an identical copy); a position
 ``(topic, topic_partition, msg_offset)`` identifies the message.
 
 Topics are read from envelope folders of Parquet files, the landing format of
-a topic connector; a live broker connector can replace the folder stream
-without changing any operator, since both deliver the same columns.
+a topic connector. Spark's Kafka source and sink name their columns otherwise;
+``from_kafka`` and ``to_kafka`` map them, so that a live broker can replace the
+folders without changing any operator.
 """
 
 from __future__ import annotations
@@ -26,6 +27,25 @@ def envelopes(df: DataFrame) -> DataFrame:
     return df.select(*ENVELOPE_COLUMNS)
 
 
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Envelopes from the rows of Spark's Kafka source, batch or stream."""
+    return records.select(
+        "topic",
+        F.col("partition").alias("topic_partition"),
+        F.col("offset").alias("msg_offset"),
+        F.col("timestamp").alias("msg_ts"),
+        F.col("timestampType").alias("msg_ts_type"),
+        F.col("key").alias("msg_key"),
+        F.col("value").alias("msg_value"),
+    )
+
+
+def to_kafka(messages: DataFrame) -> DataFrame:
+    """The columns that Spark's Kafka sink takes; the broker gives each message
+    its partition (by key), offset and time."""
+    return messages.select("topic", F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value"))
+
+
 def distinct_positions(df: DataFrame) -> DataFrame:
     """One envelope per position.  Copies are identical rows, so a plain
     ``distinct`` keeps one; Spark plans it as a hash aggregate, partial inside

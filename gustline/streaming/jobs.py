@@ -3,8 +3,8 @@
 Every job reads envelopes as a stream, keeps its progress (and any state) in
 its own checkpoint folder, and writes through a sink that makes replays
 harmless, so a job stopped at any point resumes from its own position without
-losing or repeating records.  Jobs run with the ``availableNow`` trigger here:
-they process what has landed and stop, and run again later to continue.
+losing or repeating records.  A job processes what has landed and stops, to be
+run again later, or with ``every`` (``"1 minute"``) runs on until it is stopped.
 """
 
 from __future__ import annotations
@@ -17,15 +17,16 @@ from pyspark.sql.streaming import StreamingQuery
 from gustline.operators import live, messages, records, storage, windows
 from gustline import schemas
 from gustline.schemas import AGGREGATED_TOPIC, RAW_TOPIC, UPDATE_AVERAGES
+from gustline.session import paced
 from gustline.sources import lake
 from gustline.streaming import buffers, positions, sinks
 
 
-def _start(stream: DataFrame, checkpoint: str, batch_fn=None, mode: str = "append") -> StreamingQuery:
+def _start(stream: DataFrame, checkpoint: str, batch_fn=None, mode: str = "append", every: str | None = None) -> StreamingQuery:
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if batch_fn is not None:
         writer = writer.foreachBatch(batch_fn)
-    return writer.trigger(availableNow=True).start()
+    return paced(writer, every).start()
 
 
 def _topic(envelopes: DataFrame, topic: str) -> DataFrame:
@@ -35,7 +36,7 @@ def _topic(envelopes: DataFrame, topic: str) -> DataFrame:
 # Storage -------------------------------------------------------------------
 
 
-def consume_to_tables(envelopes: DataFrame, tables_root: str, checkpoint: str, topics=(RAW_TOPIC, AGGREGATED_TOPIC)) -> StreamingQuery:
+def consume_to_tables(envelopes: DataFrame, tables_root: str, checkpoint: str, topics=(RAW_TOPIC, AGGREGATED_TOPIC), every: str | None = None) -> StreamingQuery:
     """The consumer: route each first delivery by topic, validate it, append
     valid readings to ``readings``, valid updates to ``window_updates`` and
     rejects to ``quarantine`` under ``tables_root``."""
@@ -55,7 +56,7 @@ def consume_to_tables(envelopes: DataFrame, tables_root: str, checkpoint: str, t
         raw.unpersist()
         upd.unpersist()
 
-    return _start(stream, checkpoint, write)
+    return _start(stream, checkpoint, write, every=every)
 
 
 STORED_READINGS = schemas.STORED_READING
@@ -75,16 +76,16 @@ QUARANTINE = T.StructType(
 # Lake ----------------------------------------------------------------------
 
 
-def archive_raw(envelopes: DataFrame, lake_root: str, checkpoint: str) -> StreamingQuery:
+def archive_raw(envelopes: DataFrame, lake_root: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Archive the raw topic's JSON objects to the hourly lake."""
     first = positions.first_deliveries(_topic(envelopes, RAW_TOPIC))
-    return lake.archive(lake.raw_lines(first), lake_root, "topics/weather-raw", checkpoint)
+    return lake.archive(lake.raw_lines(first), lake_root, "topics/weather-raw", checkpoint, every=every)
 
 
-def archive_updates(envelopes: DataFrame, lake_root: str, checkpoint: str) -> StreamingQuery:
+def archive_updates(envelopes: DataFrame, lake_root: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Archive every valid window update to the hourly lake."""
     first = positions.first_deliveries(_topic(envelopes, AGGREGATED_TOPIC))
-    return lake.archive(lake.update_lines(records.decode_updates(first)), lake_root, "topics/weather-aggregated", checkpoint)
+    return lake.archive(lake.update_lines(records.decode_updates(first)), lake_root, "topics/weather-aggregated", checkpoint, every=every)
 
 
 # Window averages -----------------------------------------------------------
@@ -129,7 +130,7 @@ def window_update_stream(envelopes: DataFrame, size: str = windows.WINDOW_SIZE,
     )
 
 
-def publish_window_updates(updates: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def publish_window_updates(updates: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Publish each trigger's changed windows as aggregated-topic messages
     to an envelope folder (one sub-folder per trigger)."""
 
@@ -148,7 +149,7 @@ def publish_window_updates(updates: DataFrame, out: str, checkpoint: str) -> Str
         )
         sinks.write_batch(published, out, batch_id)
 
-    return _start(updates, checkpoint, write, mode="update")
+    return _start(updates, checkpoint, write, mode="update", every=every)
 
 
 # Live view -----------------------------------------------------------------
@@ -174,10 +175,10 @@ def current_status_stream(envelopes: DataFrame) -> DataFrame:
     return live.comfort_status(live.current_conditions(decoded))
 
 
-def save_updates(updates: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def save_updates(updates: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Write each trigger's updated rows to ``out`` (one sub-folder per
     trigger); the last rows per key are the table's current state."""
-    return _start(updates, checkpoint, lambda b, i: sinks.write_batch(b, out, i), mode="update")
+    return _start(updates, checkpoint, lambda b, i: sinks.write_batch(b, out, i), mode="update", every=every)
 
 
 READING_BUFFER_COLUMNS = ["city", "kind", "msg_ts", "topic_partition", "msg_offset",
@@ -198,23 +199,23 @@ def recent_updates_rows(envelopes: DataFrame) -> DataFrame:
     return decoded.select("*", F.lit("u").alias("kind")).select(*UPDATE_BUFFER_COLUMNS)
 
 
-def save_recent_readings(envelopes: DataFrame, folder: str, checkpoint: str, n: int = live.READING_BUFFER) -> StreamingQuery:
+def save_recent_readings(envelopes: DataFrame, folder: str, checkpoint: str, n: int = live.READING_BUFFER, every: str | None = None) -> StreamingQuery:
     """Keep each city's buffer of its ``n`` most recent valid readings."""
-    return buffers.save_buffers(recent_readings_rows(envelopes), "city", {"r": n}, folder, checkpoint)
+    return buffers.save_buffers(recent_readings_rows(envelopes), "city", {"r": n}, folder, checkpoint, every=every)
 
 
-def save_recent_updates(envelopes: DataFrame, folder: str, checkpoint: str, n: int = live.UPDATE_BUFFER) -> StreamingQuery:
+def save_recent_updates(envelopes: DataFrame, folder: str, checkpoint: str, n: int = live.UPDATE_BUFFER, every: str | None = None) -> StreamingQuery:
     """Keep each city's buffer of its ``n`` most recent valid window updates."""
-    return buffers.save_buffers(recent_updates_rows(envelopes), "city", {"u": n}, folder, checkpoint)
+    return buffers.save_buffers(recent_updates_rows(envelopes), "city", {"u": n}, folder, checkpoint, every=every)
 
 
-def save_live_buffers(envelopes: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
+def save_live_buffers(envelopes: DataFrame, folder: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep both buffers of each city in one table: readings and updates."""
     cols = ["city", "kind", "msg_ts", "topic_partition", "msg_offset", "window_start"]
     raw = recent_readings_rows(envelopes).withColumn("window_start", F.lit(None).cast("timestamp")).select(*cols)
     both = raw.unionByName(recent_updates_rows(envelopes).select(*cols))
     limits = {"r": live.READING_BUFFER, "u": live.UPDATE_BUFFER}
-    return buffers.save_buffers(both, "city", limits, folder, checkpoint)
+    return buffers.save_buffers(both, "city", limits, folder, checkpoint, every=every)
 
 
 def alert_feed_stream(envelopes: DataFrame) -> DataFrame:
@@ -224,13 +225,8 @@ def alert_feed_stream(envelopes: DataFrame) -> DataFrame:
     return live.alert_feed(records.decode_readings(first).where("valid"))
 
 
-def append_files(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def append_files(stream: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append a stream to Parquet files through the file sink, whose commit
     log writes every row exactly once across restarts."""
-    return (
-        stream.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+    return paced(writer, every).start()

@@ -26,7 +26,8 @@ def poll_stream(
     transport: str = "gustline.sources.service:http_transport",
     **options: str,
 ) -> DataFrame:
-    """An unbounded stream of fetch attempts, one tick per interval; failed
+    """An unbounded stream of fetch attempts, one tick per interval. Ticks missed
+    while the job was down are not polled later; failed
     fetches are rows with a status or error and the stream goes on."""
     spark.dataSource.register(service.PollSource)
     sites = locations.select("location_id", "latitude", "longitude").collect()
@@ -48,8 +49,9 @@ def with_fetch_id(attempts: DataFrame) -> DataFrame:
     return attempts.withColumn("fetch_id", F.xxhash64("location_id", "tick_at", "attempt"))
 
 
-def publish_readings(attempts: DataFrame, locations: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def publish_readings(attempts: DataFrame, locations: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Flatten every successful answer to a reading of its site and append it
-    as a raw-topic message to an envelope folder, exactly once."""
+    as a raw-topic message to an envelope folder, exactly once. ``every`` keeps
+    the producer running, with a trigger that often."""
     flat = fetches.flatten_payloads(with_fetch_id(attempts), locations)
-    return jobs.append_files(messages.raw_messages(flat), out, checkpoint)
+    return jobs.append_files(messages.raw_messages(flat), out, checkpoint, every)

@@ -50,4 +50,19 @@ def test_poll_stream_to_topic(spark, scratch):
     query = producer.publish_readings(stream, _sites(spark), f"{scratch}/out", f"{scratch}/ck")
     sinks.run_to_end(query)
     out = spark.read.parquet(f"{scratch}/out").collect()
-    assert len(out) == 2 and all(r.msg_key == b"Alpha" for r in out)
+    # The site that answers gives one reading: the missed tick is not polled.
+    assert [r.msg_key for r in out] == [b"Alpha"]
+
+
+def test_producer_keeps_polling(spark, scratch):
+    stream = producer.poll_stream(
+        spark, _sites(spark).limit(1), "http://service.invalid/v1", interval_seconds=2,
+        transport="fake_service:transport", backoff="0",
+    )
+    query = producer.publish_readings(stream, _sites(spark), f"{scratch}/out", f"{scratch}/ck", every="1 second")
+    seen, end = 0, time.time() + 60
+    while seen < 2 and time.time() < end:
+        time.sleep(1)
+        seen = sum(p["numInputRows"] > 0 for p in query.recentProgress)
+    query.stop()
+    assert seen >= 2 and spark.read.parquet(f"{scratch}/out").count() >= 2

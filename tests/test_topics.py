@@ -1,5 +1,6 @@
 """Topic queries against the plain-Python model of the message rules."""
 
+import datetime as dt
 import math
 from collections import defaultdict
 
@@ -9,6 +10,8 @@ import message_model as model
 from conftest import data_dir
 from helpers import rows
 from gustline.plans import topics
+from gustline.schemas import ENVELOPE
+from gustline.sources import topics as topics_source
 
 SCALES = ["sf0.01", "odd"]
 
@@ -278,3 +281,15 @@ def test_final_windows_report(spark, envelopes):
     assert got.columns == ["city", "Window Start", "Avg Temp (°C)", "Avg Humidity (%)", "Avg Wind (km/h)", "Readings"]
     got_rows = [(r[0], int(r[1].timestamp() * 1000), *r[2:]) for r in got.collect()]
     assert rows(got_rows) == rows(want)
+
+
+def test_broker_columns_map_to_envelopes(spark):
+    kafka = spark.createDataFrame(
+        [(bytearray(b"k"), bytearray(b"{}"), "weather", 3, 17, dt.datetime(2024, 1, 1), 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
+    )
+    read = topics_source.from_kafka(kafka)
+    assert read.schema == ENVELOPE
+    row = read.first()
+    assert (row.topic, row.topic_partition, row.msg_offset, bytes(row.msg_key)) == ("weather", 3, 17, b"k")
+    assert topics_source.to_kafka(read).collect() == kafka.select("topic", "key", "value").collect()
