@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gustline.llm import bpe, jaccard, langid, linear, mixing, neighbours, quality, sharding, tokenfiles, toxicity, urls
+from gustline.llm import bpe, jaccard, langid, linear, mixing, neighbours, quality, sharding, stages, tokenfiles, toxicity, urls
 from gustline.llm.numbering import number_rows
 from gustline.llm.queries import tokenizer_spec
 
@@ -95,6 +95,13 @@ def test_jaccard_components_equal_brute_force(docs, scratch):
     assert got == {(i, len(s), group[i]) for i, s in sets.items()}
 
 
+def test_a_text_and_its_extended_copy_are_near_copies(spark):
+    words = [f"w{i}" for i in range(28)]
+    texts = [words[:24], words, words[:12] + words[20:]]  # 20 of 24 shingles are shared by the first two
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in stages.drop_near_copies(spark, rows, "").collect()) == [0, 2]
+
+
 def test_neighbours_equal_brute_force_when_all_are_visited(spark, scratch):
     x = np.random.default_rng(5).normal(size=(60, 6)).round(3)
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(60, x[3].tolist()), (61, None), (62, [0.0] * 6), (63, [float("nan")] * 6)]
