@@ -7,8 +7,9 @@ deadline comes first. At every slot each source is then less than one block
 from its target. When a source is used up, the others share its weight and the
 schedule starts anew. No row is dropped or repeated.
 
-Weights are fractions of ``PERIOD`` slots, after which the schedule repeats, so
-the driver plans one period for each source that runs out, never every block.
+Weights enter as exact fractions, so no rounding adds up however long the
+schedule is. The Spark driver plans every block, but no row: its work and the
+broadcast schedule grow with the rows divided by the block size.
 
 Edge cases: a null source is a source of its own. A source without a target
 weight comes after all others. An empty table stays empty.
@@ -17,64 +18,52 @@ weight comes after all others. An empty table stays empty.
 from __future__ import annotations
 
 import heapq
+import math
+from array import array
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.llm.numbering import number_rows
 
-#: Slots after which a schedule repeats (more if there are many sources).
-PERIOD = 1000
-
-PHASES = "source string, phases array<struct<first:bigint,base:bigint,period:bigint,places:array<int>>>"
-
-
-def whole_shares(weights: dict[str | None, float], period: int) -> dict[str | None, int]:
-    """Weights as slots of a period, at least 1 each (largest remainders)."""
-    total = sum(weights.values())
-    exact = {s: w / total * (period - len(weights)) for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    rest = sorted(exact, key=lambda s: int(exact[s]) - exact[s])
-    for s in rest[: period - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def one_period(shares: dict[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots of every source's blocks within a period."""
-    period = sum(shares.values())
-    slots: dict[str | None, list[int]] = {s: [] for s in shares}
-    waiting = [(0, k, s) for k, s in enumerate(shares)]  # by release time
-    ready: list[tuple[int, int, str | None]] = []  # by deadline
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, k, s = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(len(slots[s]) + 1) * period // shares[s]), k, s))
-        _, k, s = heapq.heappop(ready)
-        slots[s].append(slot)
-        if len(slots[s]) < shares[s]:
-            heapq.heappush(waiting, (len(slots[s]) * period // shares[s], k, s))
+#: Blocks of a source whose slots share one row of the schedule.
+RUN = 256
+
+SCHEDULE = "_source string, _run bigint, _slots array<bigint>"
+
+
+def whole_weights(weights: dict[str | None, float]) -> dict[str | None, int]:
+    """The weights as whole numbers in exactly the same proportions."""
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    scale = math.lcm(*(w.denominator for w in exact.values()))
+    return {s: int(w * scale) for s, w in exact.items()}
+
+
+def plan(blocks: dict[str | None, int], weights: dict[str | None, float]) -> dict[str | None, array]:
+    """The slots of every source's blocks."""
+    slots: dict[str | None, array] = {s: array("q") for s in blocks}
+    slot = 0
+    while left := {s: n - len(slots[s]) for s, n in blocks.items() if n > len(slots[s])}:
+        active = whole_weights({s: weights[s] for s in left if weights.get(s, 0) > 0} or dict.fromkeys(left, 1))
+        total, base = sum(active.values()), slot
+        done = dict.fromkeys(active, 0)
+        waiting = [(0, k, s) for k, s in enumerate(active)]  # by release time
+        ready: list[tuple[int, int, str | None]] = []  # by deadline
+        while True:
+            while waiting and waiting[0][0] <= slot - base:
+                _, k, s = heapq.heappop(waiting)
+                heapq.heappush(ready, (-(-(done[s] + 1) * total // active[s]), k, s))
+            _, k, s = heapq.heappop(ready)
+            slots[s].append(slot)
+            slot += 1
+            done[s] += 1
+            if done[s] == left[s]:
+                break
+            heapq.heappush(waiting, (done[s] * total // active[s], k, s))
     return slots
 
 
-def plan(blocks: dict[str | None, int], weights: dict[str | None, float]) -> dict[str | None, list[tuple]]:
-    """For every source its phases: first block, first slot, period, places."""
-    used = dict.fromkeys(blocks, 0)
-    phases: dict[str | None, list[tuple]] = {s: [] for s in blocks}
-    base = 0
-    while left := {s: n - used[s] for s, n in blocks.items() if n > used[s]}:
-        active = {s: weights[s] for s in left if weights.get(s, 0) > 0} or dict.fromkeys(left, 1.0)
-        shares = whole_shares(active, max(PERIOD, 10 * len(active)))
-        period, places = sum(shares.values()), one_period(shares)
-        slot_of = lambda s, j: j // shares[s] * period + places[s][j % shares[s]]
-        end = min(slot_of(s, left[s] - 1) for s in active) + 1
-        for s in active:
-            phases[s].append((used[s], base, period, places[s]))
-            used[s] += end // period * shares[s] + sum(p < end % period for p in places[s])
-        base += end
-    return phases
-
-
 def smoothed(counts: dict[str | None, int], power: float = 0.5) -> dict[str | None, float]:
     """Target weights that lift small sources: size to the given power."""
     return {s: n**power for s, n in counts.items()}
@@ -85,18 +74,14 @@ def mix(docs: DataFrame, folder: str, weights: dict[str | None, float] | None =
     """Add a slot and the place in it; the mixed order is by both. Small intermediate
     tables go to ``folder``. Without ``weights`` targets are ``smoothed``."""
     counts = {r["source"]: r["count"] for r in docs.groupBy("source").count().collect()}
-    phases = plan({s: -(-n // block) for s, n in counts.items()}, weights or smoothed(counts))
-    table = docs.sparkSession.createDataFrame(list(phases.items()), PHASES).withColumnRenamed("source", "_source")
+    slots = plan({s: -(-n // block) for s, n in counts.items()}, weights or smoothed(counts))
+    runs = [(s, at // RUN, x[at : at + RUN].tolist()) for s, x in slots.items() for at in range(0, len(x), RUN)]
+    schedule = docs.sparkSession.createDataFrame(runs, SCHEDULE)
     numbered = number_rows(docs, "source", f"{folder}/numbers").withColumn("_block", F.floor(F.col("number") / block))
-    phase = F.element_at(F.filter("phases", lambda p: p["first"] <= F.col("_block")), -1)
-    done = F.col("_block") - F.col("_phase.first")
-    share = F.size("_phase.places")
+    own = F.col("source").eqNullSafe(F.col("_source")) & (F.floor(F.col("_block") / RUN) == F.col("_run"))
     return (
-        numbered.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("_source")))  # one row per source
-        .withColumn("_phase", phase)
-        .withColumn(slot, (
-            F.col("_phase.base") + F.floor(done / share) * F.col("_phase.period") + F.get("_phase.places", (done % share).cast("int"))
-        ).cast("long"))
+        numbered.join(F.broadcast(schedule), own)  # 8 bytes a block
+        .withColumn(slot, F.get("_slots", (F.col("_block") % RUN).cast("int")))
         .withColumn(place, (F.col("number") % block).cast("int"))
-        .drop("_source", "phases", "_phase", "_block", "number")
+        .drop("_source", "_run", "_slots", "_block", "number")
     )

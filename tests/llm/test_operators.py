@@ -113,11 +113,18 @@ def test_neighbours_equal_brute_force_when_all_are_visited(spark, scratch):
 
 
 def test_mixing_stays_within_a_block_of_its_targets(docs, scratch):
-    shares = mixing.whole_shares({"a": 5, "b": 3, "c": 0.7}, 100)
-    slots = mixing.one_period(shares)
-    for s, places in slots.items():
-        for t in range(101):
-            assert abs(sum(p < t for p in places) - t * shares[s] / 100) < 1
+    cases = [{"a": 5, "b": 3, "c": 0.7}, {"big": 0.5} | {f"s{i}": 0.5 / 99 for i in range(99)}, {i: (i + 1) ** 0.5 for i in range(20)}]
+    for weights in cases:
+        total, length = sum(weights.values()), 20_000
+        slots = mixing.plan({s: int(length * w / total) + 1 for s, w in weights.items()}, weights)
+        first_end = min(x[-1] for x in slots.values()) + 1  # until then all sources take part
+        assert first_end > length * 0.9
+        for s, places in slots.items():
+            w = weights[s] / total
+            for done, p in enumerate(places):
+                if p < first_end:  # furthest off just before and just after a block
+                    assert abs(done - p * w) < 1 and abs(done + 1 - (p + 1) * w) < 1
+        assert sorted(p for x in slots.values() for p in x) == list(range(sum(map(len, slots.values()))))
     got = mixing.mix(docs, f"{scratch}/mix", block=4).collect()
     assert len({(r.slot, r.place) for r in got}) == len(got) == docs.count()
 
