@@ -129,6 +129,15 @@ def test_mixing_stays_within_a_block_of_its_targets(docs, scratch):
     assert len({(r.slot, r.place) for r in got}) == len(got) == docs.count()
 
 
+def test_encoded_documents_keep_the_mixed_order(spark, scratch):
+    # Later files are larger, and large files are read first.
+    rows = spark.range(4000).selectExpr("id AS doc_id", "'s' AS source", "repeat(sha2(string(id), 256), int(id / 400)) AS text")
+    rows.repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id").write.option("maxRecordsPerFile", 300).parquet(f"{scratch}/mixed")
+    stages.encode(spark, spark.read.parquet(f"{scratch}/mixed"), "").write.parquet(f"{scratch}/encoded")
+    got = spark.read.parquet(f"{scratch}/encoded")
+    assert [r.doc_id for r in got.orderBy("position").select("doc_id").collect()] == list(range(4000))
+
+
 def test_shards_have_the_smallest_capacity(spark):
     r = random.Random(2)
     sizes = [r.randint(1, 90) for _ in range(200)]
