@@ -12,7 +12,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,10 @@ from gustline.llm.sampling import bounded_sample
 
 LETTER = re.compile(r"[^\W\d_]")
 
+#: Text lengths in characters from which another cutoff holds: the classifier
+#: is surer of long texts. Shorter texts say too little to be turned down.
+LENGTHS = (16, 64, 256, 1024)
+
 
 def train(labelled: DataFrame, sample: int = 3000, longest: int = 50_000) -> linear.TextClassifier:
     """Fit on at most ``sample`` rows of (doc_id, text, lang), each at most
@@ -41,3 +45,29 @@ def identify(docs: DataFrame, model: linear.TextClassifier, language: str = "lan
         return [pa.array(best.tolist(), pa.string()), pa.array(np.where(worded, chances.max(1).clip(0, 1), 0.0))]
 
     return add_columns(docs, {language: T.StringType(), score: T.DoubleType()}, values)
+
+
+def choose_cutoffs(labelled: DataFrame, model: linear.TextClassifier, loss: float = 0.001, sample: int = 3000) -> list[tuple[int, float]]:
+    """For each of ``LENGTHS`` the lowest score of a text in a learned language.
+
+    At most a share ``loss`` of the labelled texts, cut to that length, score
+    less. ``labelled`` has (doc_id, text, lang) of texts not trained on; at
+    most ``sample`` of them are used. A length that none reaches has no cutoff.
+    """
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    rows = bounded_sample(usable.select("doc_id", F.substring("text", 1, LENGTHS[-1]).alias("text")), sample).collect()
+    cutoffs = []
+    for length in LENGTHS:
+        cut = [r.text[:length].lower() for r in rows if len(r.text) >= length and LETTER.search(r.text[:length])]
+        if cut:
+            scores = np.sort(model.probabilities(cut).max(1))
+            cutoffs.append((length, float(scores[int(loss * len(cut))].clip(0, 1))))
+    return cutoffs
+
+
+def sure_enough(cutoffs: list[tuple[int, float]], score: str = "score") -> Column:
+    """Whether a text's score reaches the cutoff for its length."""
+    least = F.lit(0.0)
+    for length, cutoff in cutoffs:
+        least = F.when(F.length("text") >= length, F.lit(cutoff)).otherwise(least)
+    return F.col(score) >= least

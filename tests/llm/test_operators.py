@@ -174,6 +174,20 @@ def test_language_of_unseen_texts(spark, docs):
     assert odd[40].lang_pred == odd[41].lang_pred == "und" and odd[40].score == 0
 
 
+def test_texts_in_no_learned_language_are_dropped(spark):
+    # All texts are made up, the gibberish too.
+    r = random.Random(8)
+    parts = {"p": ["ka", "mo", "ti", "lu"], "q": ["sch", "ung", "ein", "er"]}
+    say = lambda k, n: " ".join("".join(r.choices(parts[k], k=r.randint(1, 3))) for _ in range(n))
+    rows = [(i, say("pq"[i % 2], r.choice([3, 10, 60])), "pq"[i % 2]) for i in range(600)]
+    rows += [(i, say("pq"[i % 2], 3), None) for i in range(1000, 1050)]  # short and clean
+    rows += [(i, "".join(r.choices("bdfjqvwxyz0123456789#%&  ", k=400)), None) for i in range(2000, 2050)]
+    rows += [(3000, "12 34", None), (3001, None, None)]
+    kept = {d.doc_id for d in stages.drop_unidentified(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()}
+    assert len(kept & set(range(600))) >= 597 and len(kept & set(range(1000, 1050))) >= 49
+    assert not kept & set(range(2000, 3002))
+
+
 def test_insults_with_inserted_characters(docs):
     # The insult is made up.
     texts = invented(6, 300)
