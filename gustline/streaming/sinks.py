@@ -8,10 +8,12 @@ record exactly once.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 BATCH_COLUMN = "batch_id"
 
@@ -45,12 +47,32 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as too late, summed over
-    the progress reports still held by the query."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
+class DroppedRows(StreamingQueryListener):
+    """Counts the rows that stateful operators drop as too late, over all
+    triggers of a query's run. A query itself holds only its last progress
+    reports. Add it to the session before the query starts."""
+
+    def __init__(self) -> None:
+        self._dropped: dict[str, int] = {}
+        self._ended: dict[str, threading.Event] = {}
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        run = str(event.progress.runId)
+        late = sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+        self._dropped[run] = self._dropped.get(run, 0) + late
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended.setdefault(str(event.runId), threading.Event()).set()
+
+    def total(self, query: StreamingQuery, patience: float = 300) -> int:
+        """The count of a query that has ended, once its last report is in."""
+        run = str(query.runId)
+        if not self._ended.setdefault(run, threading.Event()).wait(patience):
+            raise RuntimeError(f"no report of the end of streaming run {run}")
+        return self._dropped.get(run, 0)

@@ -131,8 +131,38 @@ def test_late_records_revise_then_expire(spark, scratch):
         (part,) = [f for f in os.listdir(tmp) if f.startswith("part-")]
         os.rename(f"{tmp}/{part}", f"{scratch}/in/chunk-{i:04d}.parquet")
     updates = jobs.window_update_stream(_stream(spark, f"{scratch}/in"), watermark="24 hours")
+    late = sinks.DroppedRows()
+    spark.streams.addListener(late)
     query = sinks.run_to_end(jobs.publish_window_updates(updates, f"{scratch}/out", f"{scratch}/ck"))
     final = sinks.latest_per_key(sinks.read_batches(spark, f"{scratch}/out", jobs.PUBLISHED), ["city", "window_start"])
     counts = {str(r.window_start): r.reading_count for r in final.collect()}
     assert counts == {"2024-01-01 00:00:00": 2, "2024-01-03 00:00:00": 1}
-    assert sinks.dropped_by_watermark(query) == 1
+    assert late.total(query) == 1
+    spark.streams.removeListener(late)
+
+
+def test_late_records_of_all_triggers_are_counted(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    os.makedirs(f"{scratch}/in")
+    for i in range(110):  # after the first file, each holds one late record
+        at = dt.datetime(2024, 1, 1 if i else 9, tzinfo=dt.timezone.utc)
+        pq.write_table(pa.table({"n": [i], "at": pa.array([at], pa.timestamp("us", "UTC"))}), f"{scratch}/in/{i:03d}.parquet")
+        os.utime(f"{scratch}/in/{i:03d}.parquet", (1_700_000_000 + i,) * 2)
+    stream = spark.readStream.schema("n long, at timestamp").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+    once = stream.withWatermark("at", "1 day").dropDuplicatesWithinWatermark(["n"])
+    late, partitions = sinks.DroppedRows(), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.streams.addListener(late)
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        kept = []
+        writer = once.writeStream.foreachBatch(lambda b, i: kept.append(b.count()))
+        query = sinks.run_to_end(writer.option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+        # The first late record still passes: the limit follows one trigger later.
+        assert sum(kept) == 2 and late.total(query) == 110 - 2
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.streams.removeListener(late)
