@@ -10,7 +10,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm import bpe, jaccard, langid, mixing, neighbours, quality, sharding, tokenfiles, toxicity, urls
+from gustline.llm import (
+    bpe,
+    clustering,
+    decontamination,
+    interaction,
+    jaccard,
+    langid,
+    mixing,
+    neighbours,
+    quality,
+    sharding,
+    tokenfiles,
+    toxicity,
+    urls,
+)
 from gustline.llm.numbering import number_rows
 from gustline.session import job_folder
 from gustline.sources.tables import read_table
@@ -136,3 +150,27 @@ def store_token_files(spark: SparkSession, root: str) -> DataFrame:
     return tokenfiles.read(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
     )
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document lie in benchmark passages, and a digest
+    of the items found in it."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    items = read_table(spark, root, "benchmark")
+    return decontamination.find(docs, items, job_folder(spark, "decontamination")).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's cluster of 16 after three rounds. The starting centroids
+    are chosen by a digest of their ids."""
+    first = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    return clustering.cluster(read_table(spark, root, "embeddings"), job_folder(spark, "clusters"), first)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five document filters remove per language, in every order."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", F.col("lang").alias("part"))
+    return interaction.audit(docs, read_table(spark, root, "labels"), job_folder(spark, "interactions"))
