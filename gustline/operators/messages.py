@@ -12,27 +12,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions import clocks, keys, numbers
-from gustline.schemas import AGGREGATED_TOPIC, RAW_TOPIC, READING_FIELDS, UPDATE_AVERAGES
+from gustline.schemas import AGGREGATED_TOPIC, NUMERIC_FIELDS, RAW_TOPIC, READING_FIELDS, UPDATE_AVERAGES
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
-def raw_messages(readings: DataFrame, id_col: str = "fetch_id") -> DataFrame:
+def raw_messages(readings: DataFrame, keep: tuple[str, ...] = ("fetch_id",)) -> DataFrame:
     """Readings (city, eight numbers, observation text) as raw-topic
-    messages: ``topic``, ``msg_key`` (binary) and ``msg_value`` (JSON text)."""
+    messages: ``topic``, ``msg_key`` (binary) and ``msg_value`` (JSON text),
+    with the columns ``keep`` in front."""
     value = F.to_json(F.struct(*[F.col(f) for f in READING_FIELDS]), _KEEP_NULLS)
     return readings.select(
-        id_col,
+        *keep,
         F.lit(RAW_TOPIC).alias("topic"),
         keys.city_key(F.col("city")).alias("msg_key"),
-        value.alias("msg_value"),
+        bare_numbers(value).alias("msg_value"),
     )
 
 
 def bare_numbers(value: Column) -> Column:
-    """JSON text of an update with averages that are NaN or infinite as bare
-    words, like all numbers; ``to_json`` quotes them."""
-    return F.regexp_replace(value, '"((?:avg|AVG)_[A-Za-z_]+)":"(NaN|Infinity|-Infinity)"', '"$1":$2')
+    """JSON text of a message with numbers that are NaN or infinite as bare
+    words, like all numbers; ``to_json`` quotes them. Quotes inside a text field
+    are escaped, so its content never matches."""
+    numbers_ = "|".join(("(?:avg|AVG)_[A-Za-z_]+", *NUMERIC_FIELDS))
+    return F.regexp_replace(value, f'"({numbers_})":"(NaN|Infinity|-Infinity)"', '"$1":$2')
 
 
 def update_key_value() -> list[Column]:

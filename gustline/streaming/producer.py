@@ -1,47 +1,13 @@
-"""The producer: poll every site on each tick and publish readings.
-
-The site list is small and bounded (it does not grow with history), so it is
-handed to the polling source as an option; everything per reading runs in
-tasks.
-"""
+"""The producer: ask for every site's conditions on each tick and publish them."""
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.operators import fetches, messages
-from gustline.sources import service
-from gustline.streaming import jobs
-
-def poll_stream(
-    spark: SparkSession,
-    locations: DataFrame,
-    url: str,
-    interval_seconds: int = 60,
-    sites_per_partition: int = 100,
-    transport: str = "gustline.sources.service:http_transport",
-    **options: str,
-) -> DataFrame:
-    """An unbounded stream of fetch attempts, one tick per interval. Ticks missed
-    while the job was down are not polled later; failed
-    fetches are rows with a status or error and the stream goes on."""
-    spark.dataSource.register(service.PollSource)
-    sites = locations.select("location_id", "latitude", "longitude").collect()
-    reader = (
-        spark.readStream.format("weather_poll")
-        .option("sites", json.dumps([s.asDict() for s in sites]))
-        .option("url", url)
-        .option("interval_seconds", str(interval_seconds))
-        .option("sites_per_partition", str(sites_per_partition))
-        .option("transport", transport)
-    )
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.load()
+from gustline.streaming import publishing
 
 
 def with_fetch_id(attempts: DataFrame) -> DataFrame:
@@ -49,9 +15,16 @@ def with_fetch_id(attempts: DataFrame) -> DataFrame:
     return attempts.withColumn("fetch_id", F.xxhash64("location_id", "tick_at", "attempt"))
 
 
-def publish_readings(attempts: DataFrame, locations: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Flatten every successful answer to a reading of its site and append it
-    as a raw-topic message to an envelope folder, exactly once. ``every`` keeps
-    the producer running, with a trigger that often."""
-    flat = fetches.flatten_payloads(with_fetch_id(attempts), locations)
-    return jobs.append_files(messages.raw_messages(flat), out, checkpoint, every)
+def reading_messages(attempts: DataFrame, locations: DataFrame) -> DataFrame:
+    """Every successful answer as a raw-topic message, dated when the answer
+    came. Failed fetches and incomplete answers give none."""
+    dated = with_fetch_id(attempts).withColumn("msg_ts", F.col("fetched_at"))
+    readings = fetches.flatten_payloads(dated, locations, ("fetch_id", "msg_ts"))
+    return messages.raw_messages(readings, ("fetch_id", "msg_ts")).withColumnRenamed("fetch_id", "message_id")
+
+
+def publish_readings(attempts: DataFrame, locations: DataFrame, folder: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Land a stream of fetch attempts under ``folder`` and publish its readings
+    to the raw topic there, each once. ``every`` keeps the producer running, with
+    a trigger that often."""
+    return publishing.publish(attempts, folder, checkpoint, lambda landed: reading_messages(landed, locations), every=every)

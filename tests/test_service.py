@@ -1,11 +1,22 @@
-"""Polling the service through a made-up transport; no network is used."""
+"""Polling the service: through a made-up transport and from recorded replies,
+compared with a plain poller over the same table. No network is used."""
 
+import datetime as dt
+import json
 import time
 
 import fake_service
+import pytest
+from conftest import data_dir
+from pyspark.sql import functions as F
+
 from gustline.operators import fetches
+from gustline.plans import producer as plans
 from gustline.sources import service
-from gustline.streaming import producer, sinks
+from gustline.sources.versions import VersionedTable
+from gustline.streaming import producer, publishing, sinks
+
+TICK = dt.datetime(2024, 4, 6, tzinfo=dt.timezone.utc)
 
 
 def _sites(spark):
@@ -16,53 +27,139 @@ def _sites(spark):
     )
 
 
+def _fetch(requests, transport=fake_service.transport):
+    return service.fetch_current(requests, "http://service.invalid/v1", transport, backoff=0)
+
+
 def test_fetch_retries_and_continues(spark):
-    got = service.fetch_current(_sites(spark), "http://service.invalid/v1", fake_service.transport, backoff=0).collect()
     by_site = {}
-    for r in got:
+    for r in _fetch(service.requests_between(_sites(spark), TICK, TICK)).orderBy("attempt").collect():
         by_site.setdefault(r.location_id, []).append(r)
+        assert r.tick_at == TICK.replace(tzinfo=None) and r.last == (r.attempt == 4 or r.location_id in (1, 3))
     assert [r.status for r in by_site[1]] == [200]
-    assert by_site[2][0].status is None and "TimeoutError" in by_site[2][0].error
+    assert [r.status for r in by_site[2]] == [None] * 4 and "TimeoutError" in by_site[2][3].error
     assert [r.status for r in by_site[3]] == [404]
     assert [r.status for r in by_site[4]] == [503, 503, 503, 503]
 
 
 def test_retry_then_answer_gives_one_reading():
     fake_service.CALLS.clear()
-    attempts = service.fetch_site(fake_service.flaky, "http://service.invalid", -40.0, 175.0, 1.0, 3, 0)
-    assert [a["status"] for a in attempts] == [503, 503, 200]
+    waits = []
+    attempts = service.fetch_site(fake_service.flaky, "http://service.invalid", -40.0, 175.0, sleep=waits.append)
+    assert [a["status"] for a in attempts] == [503, 503, 200] and waits == [2]
 
 
 def test_flattened_fetch_uses_site_city(spark):
-    attempts = service.fetch_current(_sites(spark), "http://service.invalid/v1", fake_service.transport, backoff=0)
+    attempts = _fetch(service.requests_between(_sites(spark), TICK, TICK))
     flat = fetches.flatten_payloads(producer.with_fetch_id(attempts), _sites(spark)).collect()
     assert [(r.city, r.temperature_c, r.humidity_pct, r.precipitation_mm, r.observed_at) for r in flat] == [
         ("Alpha", 12.5, 81.0, None, "2024-04-06T12:00")
     ]
 
 
-def test_poll_stream_to_topic(spark, scratch):
-    now_tick = int(time.time() // 3600)
-    stream = producer.poll_stream(
-        spark, _sites(spark), "http://service.invalid/v1", interval_seconds=3600,
-        transport="fake_service:transport", backoff="0", start_tick=str(now_tick - 1),
-    )
-    query = producer.publish_readings(stream, _sites(spark), f"{scratch}/out", f"{scratch}/ck")
-    sinks.run_to_end(query)
-    out = spark.read.parquet(f"{scratch}/out").collect()
-    # The site that answers gives one reading: the missed tick is not polled.
+def test_live_polls_leave_missed_ticks_out(spark, scratch):
+    first = dt.datetime.fromtimestamp((time.time() // 3600 - 3) * 3600, dt.timezone.utc)
+    requests = service.request_stream(spark, _sites(spark), shares=2, interval_seconds=3600, first=first)
+    sinks.run_to_end(producer.publish_readings(_fetch(requests), _sites(spark), f"{scratch}/out", f"{scratch}/ck"))
+    out = spark.read.parquet(publishing.messages_folder(f"{scratch}/out")).collect()
     assert [r.msg_key for r in out] == [b"Alpha"]
 
 
 def test_producer_keeps_polling(spark, scratch):
-    stream = producer.poll_stream(
-        spark, _sites(spark).limit(1), "http://service.invalid/v1", interval_seconds=2,
-        transport="fake_service:transport", backoff="0",
-    )
-    query = producer.publish_readings(stream, _sites(spark), f"{scratch}/out", f"{scratch}/ck", every="1 second")
-    seen, end = 0, time.time() + 60
+    requests = service.request_stream(spark, _sites(spark).limit(1), shares=1, interval_seconds=2)
+    query = producer.publish_readings(_fetch(requests), _sites(spark), f"{scratch}/out", f"{scratch}/ck", every="1 second")
+    seen, end = 0, time.time() + 90
     while seen < 2 and time.time() < end:
         time.sleep(1)
         seen = sum(p["numInputRows"] > 0 for p in query.recentProgress)
     query.stop()
-    assert seen >= 2 and spark.read.parquet(f"{scratch}/out").count() >= 2
+    offsets = [r.msg_offset for r in spark.read.parquet(publishing.messages_folder(f"{scratch}/out")).collect()]
+    assert seen >= 2 and sorted(offsets) == list(range(len(offsets))) and len(offsets) >= 2
+
+
+def plain_poller(sites, replies):
+    """Asks each site at each tick in turn, as a single process would:
+    {(site, tick): (attempts, status, seconds until the last one ended, reading)}."""
+    known = {(r.location_id, r.tick_at, r.attempt): r for r in replies}
+    names = [name for name, _ in service.SERVICE_VARIABLES]
+    out = {}
+    for site in sites:
+        for tick in {r.tick_at for r in replies}:
+            waited, attempt, reading = 0.0, 0, None
+            while True:
+                attempt += 1
+                r = known[site.location_id, tick, attempt]
+                slow = r.reply_ms > 10_000
+                waited += min(r.reply_ms, 10_000) / 1000
+                status = None if slow else r.status
+                if status not in (None, 500, 502, 503, 504) or attempt == 4:
+                    break
+                waited += [0, 2, 4][attempt - 1]
+            if status == 200:
+                try:
+                    now = json.loads(r.body)["current"]
+                    reading = (now["time"], *(now[n] for n in names))
+                except (ValueError, KeyError, TypeError):
+                    pass
+            out[site.location_id, tick] = (attempt, status, round(waited, 3), reading)
+    return out
+
+
+def test_recorded_conditions_equal_a_plain_poller(spark):
+    root = data_dir("sf0.01")
+    want = plain_poller(*(spark.read.parquet(f"{root}/{t}.parquet").collect() for t in ("locations", "service_replies")))
+    got = plans.fetch_current_conditions(spark, root).collect()
+    assert len(got) == len(want)
+    for r in got:
+        reading = (r.observed_at, *(r[column] for _, column in service.SERVICE_VARIABLES)) if r.observed_at else None
+        assert (r.attempts, r.status, round((r.fetched_at - r.tick_at).total_seconds(), 3), reading) == want[r.location_id, r.tick_at]
+
+
+def test_stopped_polls_go_on_with_the_next_tick(spark, scratch):
+    root = data_dir("sf0.001")
+    first, last = plans.recorded_ticks(spark.read.parquet(f"{root}/service_replies.parquet"))
+    ticks = []
+    for end in (first + dt.timedelta(minutes=1), last, last):
+        query = plans.recorded_polls(spark, root, end).writeStream.format("parquet").option("path", f"{scratch}/out")
+        sinks.run_to_end(query.option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+        landed = spark.read.parquet(f"{scratch}/out").where("last")
+        ticks.append({r.tick_at: r.n for r in landed.groupBy("tick_at").agg(F.count("*").alias("n")).collect()})
+    sites = spark.read.parquet(f"{root}/locations.parquet").count()
+    assert [len(t) for t in ticks] == [2, 5, 5] and set(ticks[2].values()) == {sites}
+
+
+@pytest.mark.parametrize("step", ["messages", "free_offsets"])
+def test_a_repeated_trigger_publishes_the_same_messages(spark, scratch, monkeypatch, step):
+    """The job stops after its messages or its offsets are written, before the
+    trigger is committed, and starts again while the service answers otherwise."""
+    calls = []
+
+    def changing(url, params, timeout):
+        calls.append(1)
+        return 200, fake_service.answer(params["latitude"]).replace("12.5", str(len(calls)))
+
+    def run(last):
+        requests = service.request_stream(spark, _sites(spark), shares=2, every_tick=True, first=TICK, last=last)
+        sinks.run_to_end(producer.publish_readings(_fetch(requests, changing), _sites(spark), f"{scratch}/out", f"{scratch}/ck"))
+
+    write = VersionedTable.write
+
+    def stop(self, rows, number=None):
+        if step == "free_offsets":
+            write(self, rows, number)
+        raise RuntimeError("stopped here")
+
+    run(TICK)
+    monkeypatch.setattr(VersionedTable, "write", stop)
+    with pytest.raises(Exception, match="stopped here"):
+        run(TICK + dt.timedelta(minutes=2))
+    messages = lambda: sorted(map(tuple, spark.read.parquet(publishing.messages_folder(f"{scratch}/out")).drop("batch_id").collect()))
+    before = messages()
+    monkeypatch.setattr(VersionedTable, "write", write)
+    run(TICK + dt.timedelta(minutes=2))
+    assert messages() == before and len(before) == 12
+    run(TICK + dt.timedelta(minutes=3))
+    places = {}
+    for topic, partition, offset, *_ in messages():
+        places.setdefault(partition, []).append(offset)
+    assert len(messages()) == 16 and all(sorted(o) == list(range(len(o))) for o in places.values())
