@@ -49,23 +49,53 @@ def field(parsed: Column, name: str) -> Column:
     return F.try_variant_get(parsed, f"$.{name}", "variant")
 
 
+#: SQL of the pattern of a JSON string.
+_STRING = r"""r'"(?:[^"\\]|\\.)*"'"""
+
+#: Key and value of an element that is appended to a text before it is parsed.
+_END = "_end"
+
+
+def _end_sql(text: str) -> str:
+    """A mark that the text itself can't hold."""
+    return f"hex(xxhash64({text}))"
+
+
+def _signed_words_sql(text: str) -> str:
+    """Whether a text has ``+INF``, ``-INF`` or ``+Infinity`` outside its strings:
+    Spark's parser takes them for numbers, other programs don't."""
+    outside = f"regexp_replace({text}, {_STRING}, '')"
+    return f"CASE WHEN contains({text}, 'INF') OR contains({text}, '+Inf') THEN {outside} RLIKE '[+-]INF|[+]Infinity' ELSE false END"
+
+
 def objects_sql(text: str, names) -> str:
     """SQL parsing JSON text into an array of structs with one VARIANT per key
-    in ``names``.
+    in ``names``, to be passed to ``only_object_sql``.
 
-    The text is parsed as the content of an array: exactly one struct means
-    that the text is one JSON object and nothing else. Keys match exactly (case
+    The text is parsed as the first element of an array. Keys match exactly (case
     included); a repeated key keeps its last value; an absent key gives SQL
     null and a JSON null a variant null.
     """
-    fields = ", ".join(f"`{n}`: variant" for n in names)
-    return f"from_json(concat('[', {text}, ']'), 'array<struct<{fields}>>', map('allowSingleQuotes', 'false'))"
+    fields = ", ".join([*(f"`{n}`: variant" for n in names), f"`{_END}`: string"])
+    return (
+        f"from_json(concat('[', {text}, ',{{\"{_END}\":\"', {_end_sql(text)}, '\"}}]'), "
+        f"'array<struct<{fields}>>', map('allowSingleQuotes', 'false'))"
+    )
+
+
+def only_object_sql(objects: str, text: str) -> str:
+    """The JSON object that ``text`` is, from its ``objects_sql``; null if the
+    text is anything else. Text that closes the array early, or adds elements,
+    moves or loses the appended one."""
+    whole = f"size({objects}) = 2 AND {objects}[1].`{_END}` = {_end_sql(text)} AND NOT {_signed_words_sql(text)}"
+    return f"CASE WHEN {whole} THEN {objects}[0] END"
 
 
-def kinds_sql(text: str) -> str:
-    """SQL of the JSON values in a text, as an array of VARIANTs; null when it
-    is not JSON. One element means one value and nothing else."""
-    return f"from_json(concat('[', {text}, ']'), 'array<variant>', map('allowSingleQuotes', 'false'))"
+def is_json_sql(text: str) -> str:
+    """Whether a text is one JSON value of any kind and nothing else."""
+    values = f"from_json(concat('[', {text}, ',\"', {_end_sql(text)}, '\"]'), 'array<variant>', map('allowSingleQuotes', 'false'))"
+    mark = f"try_variant_get({values}[1], '$', 'string')"
+    return f"coalesce(size({values}) = 2 AND {mark} = {_end_sql(text)} AND NOT {_signed_words_sql(text)}, false)"
 
 
 def field_stage_sql(name: str, source: str) -> list[str]:

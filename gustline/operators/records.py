@@ -57,7 +57,7 @@ def with_objects(df: DataFrame, names, lower_names=()) -> DataFrame:
     """
     parses = {"_obj": names} | ({"_low": lower_names} if lower_names else {})
     df = df.selectExpr("*", *[f"{jsonvals.objects_sql('_text', keys_)} AS {c}s" for c, keys_ in parses.items()])
-    df = df.selectExpr("*", *[f"CASE WHEN size({c}s) = 1 THEN {c}s[0] END AS {c}" for c in parses])
+    df = df.selectExpr("*", *[f"{jsonvals.only_object_sql(f'{c}s', '_text')} AS {c}" for c in parses])
     return df.drop(*[f"{c}s" for c in parses])
 
 
@@ -73,7 +73,7 @@ def _parsed(env: DataFrame, names=(), lower_names=()) -> DataFrame:
     staged = with_objects(staged, names, lower_names)
     staged = staged.selectExpr(
         "*",
-        f"_obj IS NOT NULL OR coalesce(size({jsonvals.kinds_sql('_text')}) = 1, false) AS _is_json",
+        f"_obj IS NOT NULL OR {jsonvals.is_json_sql('_text')} AS _is_json",
         "_obj IS NOT NULL AS _is_object",
     )
     return materialized(staged)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline import session
-from gustline.operators import fetches, messages, windows
+from gustline.operators import fetches, live, messages, windows
 from gustline.schemas import AGGREGATED_TOPIC, RAW_TOPIC
 from gustline.sources import tables, topics
 from gustline.streaming import buffers, jobs, sinks
@@ -72,11 +72,10 @@ def stream_window_averages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_current_status(spark: SparkSession, root: str) -> DataFrame:
-    """Each city's last reading held as state, with its comfort status."""
+    """Each city's last reading, held across triggers, with its comfort status."""
     folder = session.job_folder(spark, "stream_current_status")
-    status = jobs.current_status_stream(topic_stream(spark, root))
-    sinks.run_to_end(jobs.save_updates(status, f"{folder}/status", f"{folder}/checkpoint"))
-    return sinks.latest_per_key(sinks.read_batches(spark, f"{folder}/status", jobs.STATUS), ["city"])
+    sinks.run_to_end(jobs.save_current_conditions(topic_stream(spark, root), f"{folder}/current", f"{folder}/checkpoint"))
+    return live.comfort_status(buffers.current(spark, f"{folder}/current"))
 
 
 def stream_recent_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -139,3 +138,17 @@ def stream_payloads_to_topic(spark: SparkSession, root: str) -> DataFrame:
     sinks.run_to_end(jobs.append_files(messages.raw_messages(flat), f"{folder}/messages", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/messages").select("fetch_id", "topic", "msg_key", "msg_value")
 
+
+
+def mirror_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Both topics copied, from the columns that a broker delivers to those that
+    it accepts; ``offset`` is the message's place in the source."""
+    folder = session.job_folder(spark, "mirror_topics")
+    delivered = topic_stream(spark, root).selectExpr(
+        "msg_key AS key", "msg_value AS value", "topic", "topic_partition AS partition", "msg_offset AS offset",
+        "msg_ts AS timestamp", "msg_ts_type AS timestampType",
+    )
+    sinks.run_to_end(jobs.mirror(delivered, f"{folder}/mirror", f"{folder}/checkpoint"))
+    copied = topics.read_envelope_folder(spark, f"{folder}/mirror")
+    named = copied.withColumnsRenamed({"topic_partition": "partition", "msg_offset": "offset"})
+    return topics.to_kafka(named, "partition", "offset")

@@ -24,7 +24,8 @@ ENVELOPE_COLUMNS = tuple(f.name for f in ENVELOPE.fields)
 
 
 def envelopes(df: DataFrame) -> DataFrame:
-    return df.select(*ENVELOPE_COLUMNS)
+    """The envelope columns alone, also from rows as a broker delivers them."""
+    return df.select(*ENVELOPE_COLUMNS) if "msg_key" in df.columns else from_kafka(df)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
@@ -40,10 +41,10 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka(messages: DataFrame) -> DataFrame:
-    """The columns that Spark's Kafka sink takes; the broker gives each message
-    its partition (by key), offset and time."""
-    return messages.select("topic", F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value"))
+def to_kafka(messages: DataFrame, *more: str) -> DataFrame:
+    """The columns that Spark's Kafka sink takes, and ``more``; the broker gives
+    each message its partition (by key), offset and time."""
+    return messages.select("topic", *more, F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value"))
 
 
 def distinct_positions(df: DataFrame) -> DataFrame:

@@ -16,9 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gustline.operators import live, messages, records, storage, windows
 from gustline import schemas
-from gustline.schemas import AGGREGATED_TOPIC, RAW_TOPIC, UPDATE_AVERAGES
+from gustline.schemas import AGGREGATED_TOPIC, MEASURES, RAW_TOPIC, RECORD_ORDER, UPDATE_AVERAGES
 from gustline.session import paced
 from gustline.sources import lake
+from gustline.sources import topics as topics_
 from gustline.streaming import buffers, positions, sinks
 
 
@@ -30,7 +31,7 @@ def _start(stream: DataFrame, checkpoint: str, batch_fn=None, mode: str = "appen
 
 
 def _topic(envelopes: DataFrame, topic: str) -> DataFrame:
-    return envelopes.where(F.col("topic") == topic)
+    return topics_.envelopes(envelopes).where(F.col("topic") == topic)
 
 
 # Storage -------------------------------------------------------------------
@@ -40,7 +41,7 @@ def consume_to_tables(envelopes: DataFrame, tables_root: str, checkpoint: str, t
     """The consumer: route each first delivery by topic, validate it, append
     valid readings to ``readings``, valid updates to ``window_updates`` and
     rejects to ``quarantine`` under ``tables_root``."""
-    stream = positions.first_deliveries(envelopes.where(F.col("topic").isin(list(topics))))
+    stream = positions.first_deliveries(topics_.envelopes(envelopes).where(F.col("topic").isin(list(topics))))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Each record is decoded once; the decoded batch feeds both its table
@@ -154,31 +155,12 @@ def publish_window_updates(updates: DataFrame, out: str, checkpoint: str, every:
 
 # Live view -----------------------------------------------------------------
 
-STATUS = T.StructType(
-    [
-        T.StructField("city", T.StringType()),
-        T.StructField("temperature_c", T.DoubleType()),
-        T.StructField("humidity_pct", T.DoubleType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("severity", T.StringType()),
-        T.StructField("high_humidity", T.BooleanType()),
-    ]
-)
-
-
-def current_status_stream(envelopes: DataFrame) -> DataFrame:
-    """Each city's last reading in record order, with its comfort status, as
-    an update-mode aggregate.  The held row is replaced only by a record later
-    in record order, so a late-landing older record changes nothing; repeated
-    deliveries are identical and need no de-duplication."""
-    decoded = records.decode_readings(_topic(envelopes, RAW_TOPIC)).where("valid")
-    return live.comfort_status(live.current_conditions(decoded))
-
-
-def save_updates(updates: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Write each trigger's updated rows to ``out`` (one sub-folder per
-    trigger); the last rows per key are the table's current state."""
-    return _start(updates, checkpoint, lambda b, i: sinks.write_batch(b, out, i), mode="update", every=every)
+def save_current_conditions(envelopes: DataFrame, folder: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Keep the last reading of each city, in record order, as a table of one
+    row per city. A late-landing older record changes nothing."""
+    columns = ["city", "kind", *RECORD_ORDER, *MEASURES, "observed_at"]
+    readings = records.decode_readings(_topic(envelopes, RAW_TOPIC)).where("valid").withColumn("kind", F.lit("r"))
+    return buffers.save_buffers(readings.select(*columns), "city", {"r": 1}, folder, checkpoint, every=every)
 
 
 READING_BUFFER_COLUMNS = ["city", "kind", "msg_ts", "topic_partition", "msg_offset",
@@ -230,3 +212,25 @@ def append_files(stream: DataFrame, out: str, checkpoint: str, every: str | None
     log writes every row exactly once across restarts."""
     writer = stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
     return paced(writer, every).start()
+
+
+def mirror(envelopes: DataFrame, folder: str, checkpoint: str, broker: dict[str, str] | None = None, every: str | None = None) -> StreamingQuery:
+    """Copy topics, each position once, byte for byte, to an envelope folder, or
+    with the options ``broker`` of Spark's Kafka sink to another broker.
+
+    A partition's messages go out in the order of their offsets. A broker takes
+    them from one task per partition; files of a folder each hold a range.
+    """
+    first = positions.first_deliveries(topics_.envelopes(envelopes))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        place = [F.col("topic"), F.col("topic_partition")]
+        block = [] if broker else [F.shiftright("msg_offset", positions.BLOCK_BITS)]
+        ordered = batch.repartition(*place, *block).sortWithinPartitions(*place, "msg_offset")
+        if broker:
+            partitioned = ordered.withColumnRenamed("topic_partition", "partition")
+            topics_.to_kafka(partitioned, "partition").write.format("kafka").options(**broker).save()
+        else:
+            sinks.write_batch(ordered, folder, batch_id)
+
+    return _start(first, checkpoint, write, every=every)

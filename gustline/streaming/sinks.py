@@ -31,11 +31,12 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Data
 
 
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """For each key, the rows written by the last batch that wrote that key:
-    the state of an update-mode query's table after its last trigger."""
-    last = rows.groupBy(*keys).agg(F.max(BATCH_COLUMN).alias("_last"))
-    joined = rows.join(last, on=keys)
-    return joined.where(F.col(BATCH_COLUMN) == F.col("_last")).drop("_last", BATCH_COLUMN)
+    """For each key, the row of the last batch that wrote it: the state of an
+    update-mode query's table after its last trigger. Each task passes one row
+    per key on."""
+    values = [c for c in rows.columns if c not in (*keys, BATCH_COLUMN)]
+    last = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_last"))
+    return last.select(*keys, "_last.*").select(*[c for c in rows.columns if c != BATCH_COLUMN])
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:

@@ -63,6 +63,14 @@ CASES = [
     (with_(temperature_c="r94"), "bad_number"),
     (with_(temperature_c=True), "bad_number"),
     (with_(uv_index=3.2), None),
+    (json.dumps(GOOD) + "],[", "bad_json"),
+    (json.dumps(GOOD) + "," + json.dumps(GOOD), "bad_json"),
+    ('{"a": 1}]', "bad_json"),
+    ("5],[", "bad_json"),
+    ("+INF", "bad_json"),
+    (json.dumps(GOOD).replace("18.4", "+Infinity"), "bad_json"),
+    (json.dumps(GOOD).replace("18.4", "-Infinity"), None),
+    (with_(city='\\"+INF'), None),
 ]
 
 

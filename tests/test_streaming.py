@@ -12,7 +12,7 @@ from landing import land
 from gustline.operators import live, records, windows
 from gustline.plans import topics
 from gustline.sources import topics as topic_source
-from gustline.streaming import jobs, positions, sinks
+from gustline.streaming import buffers, jobs, positions, sinks
 
 
 def test_merge_ranges_and_cover():
@@ -65,22 +65,22 @@ def test_consumer_restart_stores_each_position_once(spark, scratch):
 def test_current_status_stream_equals_batch(spark, scratch):
     scale = "odd"
     land(spark, f"{data_dir(scale)}/topic_records.parquet", f"{scratch}/in", parts=3)
-    status = jobs.current_status_stream(_stream(spark, f"{scratch}/in"))
-    sinks.run_to_end(jobs.save_updates(status, f"{scratch}/status", f"{scratch}/ck"))
-    got = sinks.latest_per_key(sinks.read_batches(spark, f"{scratch}/status", jobs.STATUS), ["city"])
+    sinks.run_to_end(jobs.save_current_conditions(_stream(spark, f"{scratch}/in"), f"{scratch}/current", f"{scratch}/ck"))
+    current = buffers.current(spark, f"{scratch}/current")
+    assert current.count() == current.select("city").distinct().count()
+    got = live.comfort_status(current)
     assert rows(got.collect()) == rows(topics.comfort_status(spark, data_dir(scale)).collect())
 
 
 def test_recent_buffers_stream_equals_batch_and_stays_bounded(spark, scratch):
     from gustline.plans.streams import buffer_counts
-    from gustline.streaming import buffers
-
     scale = "odd"
     land(spark, f"{data_dir(scale)}/topic_records.parquet", f"{scratch}/in", parts=3)
     sinks.run_to_end(jobs.save_live_buffers(_stream(spark, f"{scratch}/in"), f"{scratch}/buffers", f"{scratch}/ck"))
     versions = spark.read.parquet(f"{scratch}/buffers")
-    assert versions.select("batch_id").distinct().count() == 3
-    per_version = versions.groupBy("batch_id", "city", "kind").count()
+    # Three triggers, of which the last two versions remain.
+    assert [r.version for r in versions.select("version").distinct().orderBy("version").collect()] == [1, 2]
+    per_version = versions.groupBy("version", "city", "kind").count()
     assert per_version.where("(kind = 'r' AND count > 500) OR (kind = 'u' AND count > 100)").count() == 0
     got = buffer_counts(buffers.current(spark, f"{scratch}/buffers"))
     assert rows(got.collect()) == rows(topics.live_view_stats(spark, data_dir(scale)).collect())
@@ -98,8 +98,6 @@ def test_alert_feed_stream_each_position_once(spark, scratch):
 
 
 def test_recent_readings_stream_equals_batch(spark, scratch):
-    from gustline.streaming import buffers
-
     scale = "odd"
     land(spark, f"{data_dir(scale)}/topic_records.parquet", f"{scratch}/in", parts=3)
     sinks.run_to_end(jobs.save_recent_readings(_stream(spark, f"{scratch}/in"), f"{scratch}/buffers", f"{scratch}/ck"))
@@ -166,3 +164,18 @@ def test_late_records_of_all_triggers_are_counted(spark, scratch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
         spark.streams.removeListener(late)
+
+
+def test_mirror_copies_every_position_in_order(spark, scratch):
+    table = f"{data_dir('odd')}/topic_records.parquet"
+    for first, last in ((0, 1), (1, 3)):  # stopped after the first part
+        land(spark, table, f"{scratch}/in", parts=3, first=first, last=last)
+        sinks.run_to_end(jobs.mirror(_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ck"))
+    copied = spark.read.parquet(f"{scratch}/out")
+    want = {tuple(map(repr, r)) for r in spark.read.parquet(table).collect()}
+    got = [tuple(map(repr, r)) for r in copied.drop("batch_id").collect()]
+    assert len(got) == len(want) and set(got) == want
+    files = {}
+    for r in copied.select("*", "_metadata.file_path", "_metadata.row_index").orderBy("file_path", "row_index").collect():
+        files.setdefault((r.file_path, r.topic, r.topic_partition), []).append(r.msg_offset)
+    assert all(offsets == sorted(offsets) for offsets in files.values())
