@@ -7,9 +7,10 @@ the query's DataFrame without running it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gustline import session
-from gustline.operators import messages, stored, windows
+from gustline.operators import messages, production, series, stored, windows
 from gustline.sources import tables
 from gustline.streaming import compaction
 
@@ -185,3 +186,50 @@ RECENT_WINDOWS_SQL = """
 SELECT id, city, window_start, window_end, avg_temperature, avg_wind_speed, reading_count
 FROM window_rows ORDER BY window_start DESC, id DESC LIMIT 20
 """
+
+
+def observation_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Every outage: where a city's stored observations break off for longer
+    than the service's step."""
+    return series.observation_gaps(tables.readings(spark, root))
+
+
+#: Check SQL of ``observation_gaps`` (DuckDB dialect).
+OBSERVATION_GAPS_SQL = """
+SELECT city, last_seen, next_seen, ceil((epoch_us(next_seen) - epoch_us(last_seen)) / 900e6)::BIGINT - 1 AS missing
+FROM (SELECT city, observed_at AS last_seen, lead(observed_at) OVER (PARTITION BY city ORDER BY observed_at) AS next_seen
+      FROM (SELECT DISTINCT city, observed_at FROM readings))
+WHERE next_seen - last_seen > INTERVAL 15 MINUTE
+"""
+
+
+def stand_in_counts(updates: DataFrame) -> DataFrame:
+    """Production counts for want of real ones: stored window updates per city
+    and date, modulo 13."""
+    day = series.utc_date(F.col("window_start")).alias("date")
+    return updates.groupBy("city", day).agg((F.count("*") % 13).alias("produced"))
+
+
+def production_weather_correlation(spark: SparkSession, root: str, counts: DataFrame | None = None) -> DataFrame:
+    """How temperature, humidity and pressure go with each city's production.
+    The table of daily counts and weather is stored on the way. ``counts`` (city,
+    date, produced) are the real numbers where there are any."""
+    folder = session.job_folder(spark, "production_weather_correlation")
+    counts = stand_in_counts(tables.window_rows(spark, root)) if counts is None else counts
+    production.daily_table(counts, production.daily_weather(tables.readings(spark, root))).write.parquet(f"{folder}/daily")
+    return production.correlations(spark.read.parquet(f"{folder}/daily"))
+
+
+#: Check SQL of ``production_weather_correlation`` (DuckDB dialect).
+PRODUCTION_WEATHER_CORRELATION_SQL = """
+WITH produced AS (SELECT city, window_start::DATE AS day, count(*) % 13 AS n FROM window_rows GROUP BY ALL),
+weather AS (
+  SELECT city, observed_at::DATE AS day, variable, avg(x) AS mean
+  FROM (UNPIVOT (SELECT city, observed_at, temperature_c, humidity_pct, pressure_hpa FROM readings)
+        ON temperature_c, humidity_pct, pressure_hpa INTO NAME variable VALUE x)
+  WHERE NOT isnan(x) GROUP BY ALL)
+SELECT city, variable, count(*) AS days,
+       CASE WHEN max(n) > min(n) AND max(mean) - min(mean) > 1e-9
+            THEN CASE WHEN abs(corr(n, mean)) < 1e-9 THEN 0 ELSE corr(n, mean) END END AS correlation
+FROM produced JOIN weather USING (city, day) GROUP BY city, variable HAVING count(*) >= 3
+"""
