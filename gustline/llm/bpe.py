@@ -17,7 +17,7 @@ from __future__ import annotations
 import functools
 import json
 import re
-from collections import ChainMap
+from array import array
 
 import ahocorasick
 import numpy as np
@@ -34,8 +34,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: A space inside a run of white space, where a text can't be cut beforehand.
 INNER_SPACE = re.compile(r"\s (?:\s|$)")
 
-#: Words whose ids a worker remembers at most; later ones are encoded each time.
-REMEMBERED = 250_000
+#: Words, and pre-tokens, whose ids a worker remembers, besides those of one text.
+REMEMBERED = 400_000
 
 
 def printable_bytes() -> dict[str, int]:
@@ -80,6 +80,7 @@ class ByteBpe:
 
         self.number = number
         self.width = [len(t) for t in number]
+        self.longest = max(self.width)
         self.shorter = [next((number[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in number), -1) for t in number]
         self.automaton = ahocorasick.Automaton()
         for token, n in number.items():
@@ -93,6 +94,7 @@ class ByteBpe:
         ) if added else None
         self.pattern = regex.compile(PATTERN)
         self.remembered: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
         # The offset table: bytes of id i are blob[offsets[i]:offsets[i + 1]].
         pieces = {self.ids[n]: t.encode("latin-1") for t, n in number.items()} | {i: t.encode() for t, i in added.items()}
@@ -125,26 +127,26 @@ class ByteBpe:
         text = piece.encode().decode("latin-1")
         if text in self.number:
             return (self.ids[self.number[text]],)
-        longest = [0] * len(text)
-        for end, token in self.automaton.iter(text):  # for one start, a later end is a longer token
-            longest[end - self.width[token] + 1] = token
+        longest, most = self.automaton.iter_long, self.longest
+        width, shorter, compatible = self.width, self.shorter, self.compatible
         taken: list[int] = []
         dead = set()  # positions from which no compatible rest was found
-        at, token = 0, longest[0]
-        while at < len(text):
-            while token >= 0 and (
-                at + self.width[token] in dead or (taken and not self.compatible(taken[-1], token))
-            ):
-                token = self.shorter[token]
+        at, size = 0, len(text)
+        token = next(longest(text[:most]))[1]  # every byte is a token, so one starts here
+        while True:
+            while token >= 0 and ((taken and not compatible(taken[-1], token)) or at + width[token] in dead):
+                token = shorter[token]
             if token >= 0:
                 taken.append(token)
-                at += self.width[token]
-                token = longest[at] if at < len(text) else -1
+                at += width[token]
+                if at == size:
+                    break
+                token = next(longest(text[at : at + most]))[1]
             else:
                 dead.add(at)
                 last = taken.pop()
-                at -= self.width[last]
-                token = self.shorter[last]
+                at -= width[last]
+                token = shorter[last]
         return tuple(self.ids[t] for t in taken)
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -167,19 +169,17 @@ class ByteBpe:
         else:
             first, *rest = text.split(" ")
             words = [first, *map(" ".__add__, rest)]
-        known = self.remembered
-        fresh = {}
+        known, pieces = self.remembered, self.pieces
+        for memory in (known, pieces):  # never full for long: common words soon return
+            if len(memory) > REMEMBERED:
+                memory.clear()
         for word in set(words).difference(known):
-            pieces = self.pattern.findall(word)
-            fresh[word] = np.array([i for p in pieces for i in self.encode_piece(p)], np.int32).tobytes()
-        if len(known) < REMEMBERED:
-            known |= fresh
-            fresh = known
-        elif fresh:
-            fresh = ChainMap(fresh, known)
-        else:
-            fresh = known
-        return np.frombuffer(b"".join(map(fresh.__getitem__, words)), np.int32)
+            parts = self.pattern.findall(word)
+            for piece in parts:
+                if piece not in pieces:
+                    pieces[piece] = array("i", self.encode_piece(piece)).tobytes()
+            known[word] = pieces[parts[0]] if len(parts) == 1 else b"".join(map(pieces.__getitem__, parts))
+        return np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of ids; broken UTF-8 becomes U+FFFD."""
@@ -196,19 +196,22 @@ def _from_spec(spec: str) -> ByteBpe:
     return ByteBpe(spec)
 
 
-def encode(df: DataFrame, spec: str, text: str = "text", into: str = "token_ids") -> DataFrame:
-    """Add ``into``, the ids of every ``text``, as array<int>.
+def encode(df: DataFrame, spec: str, text: str = "text", into: str = "token_ids", decoded: str | None = None) -> DataFrame:
+    """Add ``into``, the ids of every ``text``, as array<int>, and with the name
+    ``decoded`` also the text decoded from them, in the same pass.
 
-    ``spec`` is the JSON text of a byte-level BPE tokenizer. A column already
-    named ``into`` is replaced.
+    ``spec`` is the JSON text of a byte-level BPE tokenizer. Columns already
+    named so are replaced.
     """
     def values(batch: pa.RecordBatch) -> list[pa.Array]:
         bpe = _from_spec(spec)
         ids = [bpe.encode(t.as_py()) for t in batch.column(text)]
         ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        return [pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int32), *ids])))]
+        lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+        return [lists] if decoded is None else [lists, pa.array(map(bpe.decode, ids), pa.string())]
 
-    return add_columns(df, {into: T.ArrayType(T.IntegerType())}, values)
+    fields = {into: T.ArrayType(T.IntegerType())} | ({} if decoded is None else {decoded: T.StringType()})
+    return add_columns(df, fields, values)
 
 
 def decode(df: DataFrame, spec: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:

@@ -129,15 +129,12 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's length in byte-level BPE ids, with digests of its ids
     and of the text decoded from them."""
     spec = tokenizer_spec("byte_bpe_50k.json")
-    encoded = bpe.encode(read_table(spark, root, "documents").select("doc_id", "text"), spec).drop("text")
-    digests = encoded.select(
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return bpe.encode(docs, spec, decoded="decoded").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", ",").cast("binary"), 256).alias("ids_sha256"),
-        "token_ids",
-    )
-    return bpe.decode(digests, spec).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

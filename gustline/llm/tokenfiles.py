@@ -19,11 +19,12 @@ back as null. An empty table gives no file and reads back as an empty table.
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
 import struct
 import uuid
-from collections import ChainMap
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,11 +39,14 @@ MAGIC = b"TOKB"
 BLOCK = 8192
 #: Stands for a null document id in a file.
 NO_ID = -(2**63)
-#: Words whose ids a worker remembers at most.
+#: Words whose ids a worker remembers, besides those of one text.
 REMEMBERED = 600_000
+#: Words encoded in one call.
+JOINED = 1000
 
 #: A comma or full stop beside another symbol, which would encode together.
-SYMBOL_RUN = re.compile(r"[^\w\s][,.]|_[,.]|[,.][^\s]")
+#: U+001C to U+001F are white space to Python, but symbols to the tokenizer.
+SYMBOL_RUN = re.compile(r"(?:[^\w\s]|[_\x1c-\x1f])[,.]|[,.](?:\S|[\x1c-\x1f])")
 HEADER = struct.Struct("<4sIQQ")
 
 FILES = "part int, path string, documents long, tokens long"
@@ -111,6 +115,27 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        suffix, vocabulary = json.loads(spec)["model"].get("end_of_word_suffix"), self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)  # whether an id ends a word
+        self.closes[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word. Words of letters are encoded many at a time and
+        told apart by the ids that end a word, which costs a third; the others,
+        and any that turn out to be several words, one by one."""
+        found, single = {}, [w for w in words if not w.isalpha()]
+        letters = [w for w in words if w.isalpha()]
+        for at in range(0, len(letters), JOINED):
+            some = letters[at : at + JOINED]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            ends = 4 * (np.flatnonzero(self.closes[ids]) + 1)
+            if len(ends) == len(some):
+                whole, starts = ids.tobytes(), [0, *ends.tolist()]
+                found |= {w: whole[a:b] for w, a, b in zip(some, starts, starts[1:], strict=False)}
+            else:
+                single += some
+        encoded = self.tokenizer.encode_batch_fast(single, add_special_tokens=False)
+        return found | {w: array("I", e.ids).tobytes() for w, e in zip(single, encoded, strict=True)}
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian uint32."""
@@ -119,13 +144,10 @@ class WordEncoder:
             text = text.replace(",", " ,").replace(".", " .")
         words = text.split(" ")
         known = self.known
-        fresh = list(set(words).difference(known))
-        found = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-        ids = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(fresh, found, strict=True)}
-        if len(known) < REMEMBERED:
-            known |= ids
-            return b"".join(map(known.__getitem__, words))
-        return b"".join(map((ChainMap(ids, known) if ids else known).__getitem__, words))
+        if len(known) > REMEMBERED:  # common words soon return
+            known.clear()
+        known |= self.encode_words(list(set(words).difference(known)))
+        return b"".join(map(known.__getitem__, words))
 
 
 @functools.lru_cache(2)

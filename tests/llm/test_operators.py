@@ -42,9 +42,28 @@ def test_bpe_equals_the_tokenizer_and_round_trips(spark, docs):
         assert own.decode(ids) == text
     back = bpe.decode(bpe.encode(docs, spec), spec)
     assert all(row.decoded == (row.text or "") for row in back.collect())
+    both = bpe.encode(docs, spec, decoded="decoded")
+    assert all(row.decoded == (row.text or "") for row in both.collect())
     assert bpe.encode(docs.limit(0), spec).count() == 0
 
 
+def test_remembered_words_are_forgotten_and_found_again(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 5)
+    monkeypatch.setattr(tokenfiles, "REMEMBERED", 5)
+    own, words = bpe.ByteBpe(tokenizer_spec("byte_bpe_50k.json")), tokenfiles.WordEncoder(tokenizer_spec("word_bpe_49k.json"))
+    for text in invented(9, 50):
+        assert own.decode(own.encode(text)) == text
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_words_encode_as_whole_texts_do():
+    own = tokenfiles.WordEncoder(tokenizer_spec("word_bpe_49k.json"))
+    r = random.Random(8)
+    parts = ["end", "\x1f", "\x1c", ". ", ", ", ".", ",", "_", " ", "\n", "\u00a0", "\u2003", "\x85", "it's", "7", "É", "!", "漢", " İx ", " \u0958 ", "e\u0301"]
+    for text in ["end\x1f. next", *("".join(r.choices(parts, k=r.randint(1, 12))) for _ in range(3000))]:
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_token_files_read_back(spark, docs, scratch):
     from tokenizers import Tokenizer
 
