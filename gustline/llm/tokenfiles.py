@@ -41,12 +41,12 @@ BLOCK = 8192
 NO_ID = -(2**63)
 #: Words whose ids a worker remembers, besides those of one text.
 REMEMBERED = 600_000
-#: Words encoded in one call.
-JOINED = 1000
+#: Texts, and words among them, encoded in one call.
+TEXTS, JOINED = 200, 1000
 
 #: A comma or full stop beside another symbol, which would encode together.
 #: U+001C to U+001F are white space to Python, but symbols to the tokenizer.
-SYMBOL_RUN = re.compile(r"(?:[^\w\s]|[_\x1c-\x1f])[,.]|[,.](?:\S|[\x1c-\x1f])")
+SYMBOL_RUN = re.compile(r"[,.](?:(?=\S|[\x1c-\x1f])|(?<=[^\w\s].)|(?<=[_\x1c-\x1f].))")
 HEADER = struct.Struct("<4sIQQ")
 
 FILES = "part int, path string, documents long, tokens long"
@@ -137,17 +137,26 @@ class WordEncoder:
         encoded = self.tokenizer.encode_batch_fast(single, add_special_tokens=False)
         return found | {w: array("I", e.ids).tobytes() for w, e in zip(single, encoded, strict=True)}
 
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian uint32."""
-        text = text.replace("\n", " ")
-        if not SYMBOL_RUN.search(text):  # then these marks encode alone, and more words are known
-            text = text.replace(",", " ,").replace(".", " .")
-        words = text.split(" ")
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text as little-endian uint32."""
+        return self.encode_texts([text])[0]
+
+    def encode_texts(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text (null: none). Words new to any of them are encoded together."""
+        words = [_words(text) for text in texts]
         known = self.known
         if len(known) > REMEMBERED:  # common words soon return
             known.clear()
-        known |= self.encode_words(list(set(words).difference(known)))
-        return b"".join(map(known.__getitem__, words))
+        known |= self.encode_words(list(set().union(*words).difference(known)))
+        return [b"".join(map(known.__getitem__, some)) for some in words]
+
+
+def _words(text: str | None) -> list[str]:
+    """Parts of a text that encode independently."""
+    text = (text or "").replace("\n", " ")
+    if not SYMBOL_RUN.search(text):  # then these marks encode alone, and more words are known
+        text = text.replace(",", " ,").replace(".", " .")
+    return text.split(" ")
 
 
 @functools.lru_cache(2)
@@ -189,11 +198,11 @@ def write(docs: DataFrame, folder: str, spec: str, vocabulary: int, end_id: int)
         encoder, end = _encoder(spec), struct.pack("<I", end_id)
         doc_ids, sizes, parts = [], [], []
         for frame in frames:
-            for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
-                ids = (encoder.encode(text) if text else b"") + end
-                doc_ids.append(NO_ID if pd.isna(doc_id) else int(doc_id))
-                sizes.append(len(ids) // 4)
-                parts.append(ids)
+            doc_ids += frame["doc_id"].tolist()
+            for at in range(0, len(frame), TEXTS):
+                for ids in encoder.encode_texts(frame["text"].iloc[at : at + TEXTS].tolist()):
+                    sizes.append(len(ids) // 4 + 1)
+                    parts += ids, end
         if doc_ids:
             part = TaskContext.get().partitionId()
             path = _store(f"{folder}/files", part, doc_ids, sizes, np.frombuffer(b"".join(parts), "<u4"), bits)
