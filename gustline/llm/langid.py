@@ -8,10 +8,9 @@ Edge cases: a null text, or one without a letter, is ``und`` with score 0.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +19,7 @@ from gustline.llm import linear
 from gustline.llm.batches import add_columns
 from gustline.llm.sampling import bounded_sample
 
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 #: Text lengths in characters from which another cutoff holds: the classifier
 #: is surer of long texts. Shorter texts say too little to be turned down.

@@ -6,9 +6,9 @@ sum of its distances to both centroids, taken from a heap, until the visited
 cells hold enough vectors, and those are reranked by their exact cosine.
 
 Centroids are fitted on a bounded sample; every vector is indexed. Cells are
-cut into blocks of bounded size, and each block answers the queries that visit
-it with their best few, so neither a full cell nor a frequent query meets in one
-task. Equal vectors are stored once with their smallest ids: more than ``k + 1``
+cut into blocks of bounded size and queries into groups of bounded size. Each
+block answers the queries of one group that visit it with their best few, so
+neither a full cell nor a much visited one meets in one task. Equal vectors are stored once with their smallest ids: more than ``k + 1``
 of them can't appear in a result.
 
 Edge cases: vectors that are null, zero or hold null or non-finite components
@@ -19,6 +19,7 @@ Ties go to the smaller id. A repeated id counts once per distinct vector.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +27,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors per block of a cell.
-BLOCK = 2000
+#: Vectors per block of a cell, and queries that meet a block in one task.
+BLOCK, QUERIES = 2000, 20_000
 
 
 def _centroids(x: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
@@ -80,14 +81,15 @@ def usable(vector: str) -> Column:
 
 
 def search(
-    vectors: DataFrame, queries: Column, folder: str, k: int = 5, share: float = 0.75, least: int = 3000, sample: int = 20_000,
+    vectors: DataFrame, queries: Column, folder: str, k: int = 5, share: float = 0.85, sample: int = 20_000,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest found of each query.
 
     ``vectors`` has vec_id and embedding; ``queries`` selects the rows that ask.
-    Each query reranks ``share`` of the vectors, but ``least`` at least. The
-    default finds nine in ten neighbours even among vectors that barely cluster
-    (nearest cosines near 0.4); clustered ones need a small fraction of it.
+    Each query reranks ``share`` of the vectors. The default finds nine in ten
+    neighbours even among vectors that barely cluster (nearest cosines near 0.4);
+    clustered ones need a small fraction of it. The work grows with queries times
+    vectors times ``share``.
     ``folder`` is a shared one for intermediate tables.
     """
     spark = vectors.sparkSession
@@ -104,7 +106,7 @@ def search(
     # Cells grow in number with the table, so that each holds a bounded number of vectors.
     total, half = usual["count"], max(1, usual["n"] // 2)
     count = int(min(1024, max(4, (total / 500) ** 0.5)))
-    wanted = max(least, int(share * total))
+    wanted = max(k + 1, math.ceil(share * total))
     chosen = good.select("vec_id").distinct().orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample)
     x = _unit(pd.Series([r.embedding for r in good.join(F.broadcast(chosen), "vec_id").select("embedding").limit(sample).toLocalIterator()]))
     centres = _centroids(x[:, :half], count), _centroids(x[:, half:], count)
@@ -134,9 +136,12 @@ def search(
             yield frame.iloc[found["i"]].reset_index(drop=True).assign(cell=found["cell"], block=found["block"])
 
     asked = good.where(queries).select(F.col("vec_id").alias("query_id"), "embedding").distinct()
+    groups = -(-asked.count() // QUERIES)
     asked = asked.mapInPandas(ask, "query_id long, embedding array<double>, cell long, block long")
+    asked = asked.withColumn("group", F.pmod(F.xxhash64("query_id"), F.lit(max(groups, 1))))
     counts = index.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     index = index.join(counts, "cell").withColumn("block", F.pmod(F.xxhash64("ids"), F.col("blocks"))).drop("blocks")
+    index = index.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(groups, 1) - 1).cast("long"))))
 
     def answer(key, queries: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or held.empty:
@@ -153,7 +158,7 @@ def search(
         return pd.DataFrame(parts, columns=["query_id", "vec_id", "score"])
 
     found = (
-        asked.groupBy("cell", "block").cogroup(index.groupBy("cell", "block"))
+        asked.groupBy("cell", "block", "group").cogroup(index.groupBy("cell", "block", "group"))
         .applyInPandas(answer, "query_id long, vec_id long, score double")
         .groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     )

@@ -124,13 +124,35 @@ def test_a_text_and_its_extended_copy_are_near_copies(spark):
 def test_neighbours_equal_brute_force_when_all_are_visited(spark, scratch):
     x = np.random.default_rng(5).normal(size=(60, 6)).round(3)
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(60, x[3].tolist()), (61, None), (62, [0.0] * 6), (63, [float("nan")] * 6)]
-    got = neighbours.search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") < 5, f"{scratch}/n").collect()
+    got = neighbours.search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") < 5, f"{scratch}/n", share=1.0).collect()
     unit = np.vstack([x, x[3]]) / np.linalg.norm(np.vstack([x, x[3]]), axis=1, keepdims=True)
     for q in range(5):
         near = sorted((-round(float(unit[q] @ unit[i]), 12), i) for i in range(61) if i != q)[:5]
         assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == q] == [i for _, i in near]
 
 
+def test_most_neighbours_are_found_among_vectors_that_barely_cluster(spark, scratch, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERIES", 30)  # several groups of queries
+    x = np.random.default_rng(6).normal(size=(4000, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in neighbours.search(table, F.col("vec_id") % 50 == 0, scratch).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit[::50] @ unit.T
+    near[np.arange(80), np.arange(0, 4000, 50)] = -2
+    want = {(50 * q, int(v)) for q, row in enumerate(near) for v in np.argsort(-row)[:5]}
+    assert len(got) == 400 and len(got & want) >= 0.9 * len(want)
+
+
+def test_stages_keep_extra_columns_of_any_name(spark):
+    names = ["number", "_score", "score", "toxic", "lang_pred", "slot", "place", "others", "_bucket", "_block", "a.b"]
+    rows = [(i, t, "x", "s" if i % 3 else None, *(100 * i + k for k in range(len(names)))) for i, t in enumerate(invented(11, 60)) if t]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    for stage in (stages.drop_unidentified, stages.mix_sources):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and kept.count() > 50
+        assert set(map(tuple, kept.collect())) <= set(rows)
+
+
 def test_mixing_stays_within_a_block_of_its_targets(docs, scratch):
     cases = [{"a": 5, "b": 3, "c": 0.7}, {"big": 0.5} | {f"s{i}": 0.5 / 99 for i in range(99)}, {i: (i + 1) ** 0.5 for i in range(20)}]
     for weights in cases:
@@ -201,7 +223,7 @@ def test_texts_in_no_learned_language_are_dropped(spark):
     rows = [(i, say("pq"[i % 2], r.choice([3, 10, 60])), "pq"[i % 2]) for i in range(600)]
     rows += [(i, say("pq"[i % 2], 3), None) for i in range(1000, 1050)]  # short and clean
     rows += [(i, "".join(r.choices("bdfjqvwxyz0123456789#%&  ", k=400)), None) for i in range(2000, 2050)]
-    rows += [(3000, "12 34", None), (3001, None, None)]
+    rows += [(3000, "12 34 \u00bd\u00b2\u2460", None), (3001, None, None)]
     kept = {d.doc_id for d in stages.drop_unidentified(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()}
     assert len(kept & set(range(600))) >= 597 and len(kept & set(range(1000, 1050))) >= 49
     assert not kept & set(range(2000, 3002))
