@@ -6,11 +6,14 @@ the query's DataFrame without running it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline import session
-from gustline.operators import messages, production, series, stored, windows
+from gustline.functions import clocks
+from gustline.operators import forecast, messages, production, series, spells, stored, windows
 from gustline.sources import tables
 from gustline.streaming import compaction
 
@@ -233,3 +236,79 @@ SELECT city, variable, count(*) AS days,
             THEN CASE WHEN abs(corr(n, mean)) < 1e-9 THEN 0 ELSE corr(n, mean) END END AS correlation
 FROM produced JOIN weather USING (city, day) GROUP BY city, variable HAVING count(*) >= 3
 """
+
+
+def comfort_spells(spark: SparkSession, root: str) -> DataFrame:
+    """How long each city stayed in each comfort band, spell after spell."""
+    return spells.comfort_spells(tables.readings(spark, root))
+
+
+#: Check SQL of ``comfort_spells`` (DuckDB dialect).
+COMFORT_SPELLS_SQL = f"""
+WITH seen AS (
+  SELECT r.city, observed_at, r.temperature_c, s.status, s.severity
+  FROM readings r JOIN ({TEMPERATURE_STATUS_SQL}) s USING (id)
+  WHERE NOT isnan(r.temperature_c)
+  QUALIFY row_number() OVER (PARTITION BY r.city, observed_at ORDER BY id DESC) = 1),
+marked AS (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY observed_at)
+            - row_number() OVER (PARTITION BY city, status ORDER BY observed_at) AS run
+  FROM seen)
+SELECT city, min(observed_at) AS started_at, max(observed_at) AS ended_at, status, severity, count(*) AS observations,
+       min(temperature_c) AS min_temp, max(temperature_c) AS max_temp
+FROM marked GROUP BY city, status, severity, run
+"""
+
+
+def regular_series(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's stored readings as an even 15-minute series without holes."""
+    return series.regular_series(tables.readings(spark, root))
+
+
+def _filled_sql(measure: str) -> str:
+    return f"""
+CASE WHEN {measure} IS NOT NULL THEN {measure} WHEN abs({measure}_a + ({measure}_b - {measure}_a) * (n - {measure}_m) / ({measure}_o - {measure}_m)) < 1e-9
+     THEN 0 ELSE {measure}_a + ({measure}_b - {measure}_a) * (n - {measure}_m) / ({measure}_o - {measure}_m) END AS {measure}"""
+
+
+def _neighbours_sql(measure: str) -> str:
+    before = "OVER (PARTITION BY city ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    after = "OVER (PARTITION BY city ORDER BY n ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"
+    place = f"CASE WHEN {measure} IS NOT NULL THEN n END"
+    return (
+        f"last_value({measure} IGNORE NULLS) {before} AS {measure}_a, last_value({place} IGNORE NULLS) {before} AS {measure}_m, "
+        f"first_value({measure} IGNORE NULLS) {after} AS {measure}_b, first_value({place} IGNORE NULLS) {after} AS {measure}_o"
+    )
+
+
+def _latest_sql(measure: str) -> str:
+    return f"arg_max({measure}, (observed_at, id)) FILTER (WHERE NOT isnan({measure})) AS {measure}"
+
+
+#: Check SQL of ``regular_series`` (DuckDB dialect).
+REGULAR_SERIES_SQL = f"""
+WITH points AS (
+  SELECT city, epoch_us(observed_at) // 900000000 AS n, {", ".join(map(_latest_sql, series.CHARTED))}
+  FROM readings GROUP BY ALL),
+steps AS (SELECT city, unnest(range(min(n), max(n) + 1)) AS n FROM points GROUP BY city),
+near AS (
+  SELECT s.city, s.n, p.city IS NOT NULL AS measured, {", ".join(series.CHARTED)}, {", ".join(map(_neighbours_sql, series.CHARTED))}
+  FROM steps s LEFT JOIN points p USING (city, n))
+SELECT city, make_timestamp(n * 900000000) AS step_at, measured, {", ".join(map(_filled_sql, series.CHARTED))}
+FROM near
+"""
+
+
+def last_day(readings: DataFrame) -> dt.datetime | None:
+    """The whole hour with which the last 24 hours of observations begin."""
+    hour = readings.agg(F.unix_seconds(clocks.floor_hour(F.max("observed_at"))).alias("hour")).first()["hour"]
+    return None if hour is None else dt.datetime.fromtimestamp(hour, dt.timezone.utc) - dt.timedelta(hours=23)
+
+
+def forecast_comfort(spark: SparkSession, root: str, first_hour: dt.datetime | None = None) -> DataFrame:
+    """Each city's temperature and comfort for the 24 hours from ``first_hour``
+    on, forecast from earlier readings. By default that is the last day stored,
+    so that the forecast can be held against what came."""
+    readings = tables.readings(spark, root)
+    start = first_hour or last_day(readings) or dt.datetime.fromtimestamp(0, dt.timezone.utc)
+    return forecast.forecast_comfort(readings, start)
