@@ -55,11 +55,11 @@ def update_key_value() -> list[Column]:
     return [keys.window_key(F.col("city"), start_ms).alias("msg_key"), bare_numbers(value).alias("msg_value")]
 
 
-def update_messages(updates: DataFrame, id_col: str | None = "id") -> DataFrame:
+def update_messages(updates: DataFrame, keep: tuple[str, ...] = ("id",)) -> DataFrame:
     """Window updates (city, bounds as timestamps, averages, count) as
-    aggregated-topic messages: windowed key and upper-case JSON fields."""
-    cols = [id_col] if id_col else []
-    return updates.select(*cols, F.lit(AGGREGATED_TOPIC).alias("topic"), *update_key_value())
+    aggregated-topic messages: windowed key and upper-case JSON fields, with the
+    columns ``keep`` in front."""
+    return updates.select(*keep, F.lit(AGGREGATED_TOPIC).alias("topic"), *update_key_value())
 
 
 def reading_log_lines(decoded: DataFrame) -> DataFrame:
