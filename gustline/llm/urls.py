@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.llm import linear
+from gustline.llm.sampling import first_by_hash
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -47,10 +48,7 @@ def apply_rules(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFram
 def train(labelled: DataFrame, sample: int = 5000) -> linear.TextClassifier:
     """Fit on at most ``sample`` rows of (host, path, verdict); without any,
     every URL is allowed."""
-    rows = (
-        labelled.select("host", "path", "verdict").where("verdict IS NOT NULL")
-        .orderBy(F.xxhash64("host", "path"), "host", "path", "verdict").limit(sample).collect()
-    )
+    rows = first_by_hash(labelled.select("host", "path", "verdict").where("verdict IS NOT NULL"), sample, "host", "path")
     if not rows:  # nothing is known against any URL
         return linear.fit([""], ["allow"], orders=(3,))
     return linear.fit([r.host + r.path for r in rows], [r.verdict for r in rows], orders=(3, 4, 5), buckets=1 << 14)
