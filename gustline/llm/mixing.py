@@ -8,8 +8,9 @@ from its target. When a source is used up, the others share its weight and the
 schedule starts anew. No row is dropped or repeated.
 
 Weights enter as exact fractions, so no rounding adds up however long the
-schedule is. The Spark driver plans every block, but no row: its work and the
-broadcast schedule grow with the rows divided by the block size.
+schedule is. The Spark driver plans every block, but no row: its work grows with
+the rows divided by the block size. The schedule is stored and joined by source and
+run of blocks, so it may be of any size, and a large source spreads over its runs.
 
 Edge cases: a null source is a source of its own. A source without a target
 weight comes after all others. An empty table stays empty.
@@ -76,11 +77,12 @@ def mix(docs: DataFrame, folder: str, weights: dict[str | None, float] | None =
     counts = {r["source"]: r["count"] for r in docs.groupBy("source").count().collect()}
     slots = plan({s: -(-n // block) for s, n in counts.items()}, weights or smoothed(counts))
     runs = [(s, at // RUN, x[at : at + RUN].tolist()) for s, x in slots.items() for at in range(0, len(x), RUN)]
-    schedule = docs.sparkSession.createDataFrame(runs, SCHEDULE)
+    docs.sparkSession.createDataFrame(runs, SCHEDULE).write.parquet(f"{folder}/schedule")
+    schedule = docs.sparkSession.read.parquet(f"{folder}/schedule")
     numbered = number_rows(docs, "source", f"{folder}/numbers").withColumn("_block", F.floor(F.col("number") / block))
     own = F.col("source").eqNullSafe(F.col("_source")) & (F.floor(F.col("_block") / RUN) == F.col("_run"))
     return (
-        numbered.join(F.broadcast(schedule), own)  # 8 bytes a block
+        numbered.join(schedule, own)
         .withColumn(slot, F.get("_slots", (F.col("_block") % RUN).cast("int")))
         .withColumn(place, (F.col("number") % block).cast("int"))
         .drop("_source", "_run", "_slots", "_block", "number")
