@@ -29,13 +29,13 @@ def correlations(daily: DataFrame, least_days: int = 3) -> DataFrame:
     """Pearson's coefficient of production and each weather variable per city,
     over the dates that have both. It is null if either never changes.
 
-    ``corr`` merges centred sums across tasks, so neither large values nor their
-    unit matter.
+    Spark merges centred sums across tasks, so neither large values nor their unit
+    matter. Its ``corr`` would fail on values that never change in ANSI mode.
     """
     long = daily.where("produced IS NOT NULL").unpivot(["city", "produced"], list(VARIABLES), "variable", "mean").where("mean IS NOT NULL")
     stats = long.groupBy("city", "variable").agg(
         F.count("*").alias("days"),
-        F.corr("produced", "mean").alias("r"),
+        F.try_divide(F.covar_pop("produced", "mean"), F.stddev_pop("produced") * F.stddev_pop("mean")).alias("r"),
         (F.max("produced") - F.min("produced")).alias("count_range"),
         (F.max("mean") - F.min("mean")).alias("mean_range"),
     )
