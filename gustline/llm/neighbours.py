@@ -5,10 +5,11 @@ vector's cell is the pair of its nearest centroids. A query visits cells by the
 sum of its distances to both centroids, taken from a heap, until the visited
 cells hold enough vectors, and those are reranked by their exact cosine.
 
-Centroids are fitted on a bounded sample; every vector is indexed. Cells are
-cut into blocks of bounded size and queries into groups of bounded size. Each
-block answers the queries of one group that visit it with their best few, so
-neither a full cell nor a much visited one meets in one task. Equal vectors are stored once with their smallest ids: more than ``k + 1``
+Centroids are fitted on a bounded sample; every vector is indexed. Small cells
+share a shelf, large ones are cut, so that blocks are of bounded size, and so are
+groups of queries. Each block answers the queries of one group that visit any of its
+cells with their best few, so neither a full cell nor a much visited one meets in one
+task. A query goes to each block once, with the cells that it visits there. Equal vectors are stored once with their smallest ids: more than ``k + 1``
 of them can't appear in a result.
 
 Edge cases: vectors that are null, zero or hold null or non-finite components
@@ -27,8 +28,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors per block of a cell, and queries that meet a block in one task.
-BLOCK, QUERIES = 2000, 20_000
+#: Vectors per block, in small and in large tables, and queries that meet a block in one task.
+BLOCK, LARGE_BLOCK, QUERIES = 2000, 20_000, 20_000
+#: Queries handled at once, which bounds a task's memory.
+AT_ONCE = 100
 
 
 def _centroids(x: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
@@ -73,6 +76,18 @@ def visit(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: int)
     return cells
 
 
+def shelve(sizes: np.ndarray, most: int) -> np.ndarray:
+    """The shelf of every cell. Neighbouring cells share one while they hold at
+    most ``most`` vectors; a larger cell has its own."""
+    shelves, shelf, held = np.zeros(len(sizes), np.int64), 0, 0
+    for cell, size in enumerate(sizes.tolist()):
+        if held and held + size > most:
+            shelf, held = shelf + 1, 0
+        shelves[cell] = shelf
+        held += size
+    return shelves
+
+
 def usable(vector: str) -> Column:
     """Whether a vector has a direction."""
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -126,39 +141,50 @@ def search(
     for r in index.groupBy("cell").count().toLocalIterator():
         sizes[r["cell"]] = r["count"]
 
+    most = min(LARGE_BLOCK, max(BLOCK, total // 32))
+    shelves = shelve(sizes, most)
+    blocks = np.ceil(np.bincount(shelves, sizes) / most).astype(int)
+
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            if len(frame):
+        for whole in frames:
+            for at in range(0, len(whole), AT_ONCE):
+                frame, rows = whole.iloc[at : at + AT_ONCE], []
                 for i, (a, b) in enumerate(zip(*halves(_unit(frame["embedding"])), strict=True)):
-                    rows += [(i, c, n) for c in visit(a, b, sizes, wanted) for n in range(-(-sizes[c] // BLOCK))]
-            found = pd.DataFrame(rows, columns=["i", "cell", "block"]).astype("int64")
-            yield frame.iloc[found["i"]].reset_index(drop=True).assign(cell=found["cell"], block=found["block"])
+                    cells = np.sort(visit(a, b, sizes, wanted))
+                    visited, starts = np.unique(shelves[cells], return_index=True)
+                    for shelf, some in zip(visited.tolist(), np.split(cells, starts[1:]), strict=True):
+                        rows += [(i, shelf, n, some) for n in range(blocks[shelf])]
+                found = pd.DataFrame(rows, columns=["i", "shelf", "block", "cells"])
+                yield frame.iloc[found["i"]].reset_index(drop=True).assign(shelf=found["shelf"], block=found["block"], cells=found["cells"])
 
     asked = good.where(queries).select(F.col("vec_id").alias("query_id"), "embedding").distinct()
-    groups = -(-asked.count() // QUERIES)
-    asked = asked.mapInPandas(ask, "query_id long, embedding array<double>, cell long, block long")
-    asked = asked.withColumn("group", F.pmod(F.xxhash64("query_id"), F.lit(max(groups, 1))))
-    counts = index.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    index = index.join(counts, "cell").withColumn("block", F.pmod(F.xxhash64("ids"), F.col("blocks"))).drop("blocks")
-    index = index.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(groups, 1) - 1).cast("long"))))
+    groups = max(1, -(-asked.count() // QUERIES))
+    asked = asked.mapInPandas(ask, "query_id long, embedding array<double>, shelf long, block long, cells array<long>")
+    asked = asked.withColumn("group", F.pmod(F.xxhash64("query_id"), F.lit(groups)))
+    places = pd.DataFrame({"cell": np.arange(pairs), "shelf": shelves, "blocks": blocks[shelves]})
+    places = spark.createDataFrame(places.to_numpy().tolist(), "cell long, shelf long, blocks long")
+    index = index.join(places, "cell").withColumn("block", F.pmod(F.xxhash64("ids"), F.col("blocks"))).drop("blocks")
+    index = index.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
 
     def answer(key, queries: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or held.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         y, parts = _unit(held["embedding"]), []
         owners = held["ids"].tolist()
-        for at in range(0, len(queries), 1000):
-            some = queries.iloc[at : at + 1000]
-            score = _unit(some["embedding"]) @ y.T
-            best = np.sort(score, 1)[:, -min(k + 1, len(y))]
-            for i, j in zip(*np.nonzero(score >= best[:, None] - 1e-12), strict=True):
+        cells, cell = np.unique(held["cell"], return_inverse=True)
+        for at in range(0, len(queries), AT_ONCE):
+            some = queries.iloc[at : at + AT_ONCE]
+            visited = np.array([np.isin(cells, c) for c in some["cells"]])
+            score = np.where(visited[:, cell], _unit(some["embedding"]) @ y.T, -np.inf)
+            least = min(k + 1, len(y))
+            best = np.partition(score, len(y) - least, 1)[:, len(y) - least]
+            for i, j in zip(*np.nonzero((score >= best[:, None] - 1e-12) & (score > -np.inf)), strict=True):
                 q = some["query_id"].iat[i]
                 parts += [(q, v, score[i, j]) for v in owners[j] if v != q]
         return pd.DataFrame(parts, columns=["query_id", "vec_id", "score"])
 
     found = (
-        asked.groupBy("cell", "block", "group").cogroup(index.groupBy("cell", "block", "group"))
+        asked.groupBy("shelf", "block", "group").cogroup(index.groupBy("shelf", "block", "group"))
         .applyInPandas(answer, "query_id long, vec_id long, score double")
         .groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     )

@@ -143,6 +143,19 @@ def test_most_neighbours_are_found_among_vectors_that_barely_cluster(spark, scra
     assert len(got) == 400 and len(got & want) >= 0.9 * len(want)
 
 
+def test_small_cells_share_a_shelf_and_large_ones_are_cut(spark, scratch, monkeypatch):
+    assert neighbours.shelve(np.array([3, 4, 9, 25, 1, 0, 2]), 10).tolist() == [0, 0, 1, 2, 3, 3, 3]
+    monkeypatch.setattr(neighbours, "BLOCK", 40)
+    monkeypatch.setattr(neighbours, "AT_ONCE", 3)
+    x = np.random.default_rng(7).normal(size=(600, 8)).round(3)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = neighbours.search(table, F.col("vec_id") % 50 == 0, f"{scratch}/n", share=1.0).collect()
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    for q in range(0, 600, 50):
+        near = sorted((-round(float(unit[q] @ unit[i]), 12), i) for i in range(600) if i != q)[:5]
+        assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == q] == [i for _, i in near]
+
+
 def test_stages_keep_extra_columns_of_any_name(spark):
     names = ["number", "_score", "score", "toxic", "lang_pred", "slot", "place", "others", "_bucket", "_block", "a.b"]
     rows = [(i, t, "x", "s" if i % 3 else None, *(100 * i + k for k in range(len(names)))) for i, t in enumerate(invented(11, 60)) if t]
