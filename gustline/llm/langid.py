@@ -46,21 +46,36 @@ def identify(docs: DataFrame, model: linear.TextClassifier, language: str = "lan
     return add_columns(docs, {language: T.StringType(), score: T.DoubleType()}, values)
 
 
-def choose_cutoffs(labelled: DataFrame, model: linear.TextClassifier, loss: float = 0.001, sample: int = 3000) -> list[tuple[int, float]]:
+def choose_cutoffs(labelled: DataFrame, model: linear.TextClassifier, folder: str, loss: float = 0.001) -> list[tuple[int, float]]:
     """For each of ``LENGTHS`` the lowest score of a text in a learned language.
 
     At most a share ``loss`` of the labelled texts, cut to that length, score
-    less. ``labelled`` has (doc_id, text, lang) of texts not trained on; at
-    most ``sample`` of them are used. A length that none reaches has no cutoff.
+    less. ``labelled`` has text and lang of texts not trained on, and all of them
+    count. Their scores go to ``folder``; no text and no score but the
+    cutoffs reaches the Spark driver. A length that none reaches has no cutoff.
     """
+    names = [f"score_{length}" for length in LENGTHS]
+
+    def scores(batch: pa.RecordBatch) -> list[pa.Array]:
+        texts, columns = batch.column("text").to_pylist(), []
+        for length in LENGTHS:
+            at = [i for i, text in enumerate(texts) if len(text) >= length and LETTER.search(text[:length])]
+            column = np.full(len(texts), None, object)
+            if at:
+                column[at] = model.probabilities([texts[i][:length].lower() for i in at]).max(1).clip(0, 1)
+            columns.append(pa.array(column.tolist(), pa.float64()))
+        return columns
+
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = bounded_sample(usable.select("doc_id", F.substring("text", 1, LENGTHS[-1]).alias("text")), sample).collect()
+    beginnings = usable.select(F.substring("text", 1, LENGTHS[-1]).alias("text"))
+    add_columns(beginnings, dict.fromkeys(names, T.DoubleType()), scores).drop("text").write.parquet(f"{folder}/scores")
+    scored = labelled.sparkSession.read.parquet(f"{folder}/scores")
+    counts = scored.agg(*(F.count(name).alias(name) for name in names)).first()
     cutoffs = []
-    for length in LENGTHS:
-        cut = [r.text[:length].lower() for r in rows if len(r.text) >= length and LETTER.search(r.text[:length])]
-        if cut:
-            scores = np.sort(model.probabilities(cut).max(1))
-            cutoffs.append((length, float(scores[int(loss * len(cut))].clip(0, 1))))
+    for length, name in zip(LENGTHS, names, strict=True):
+        if counts[name]:
+            lowest = scored.select(name).where(F.col(name).isNotNull()).orderBy(name).limit(int(loss * counts[name]) + 1)
+            cutoffs.append((length, lowest.agg(F.max(name)).first()[0]))
     return cutoffs
 
 

@@ -228,6 +228,16 @@ def test_language_of_unseen_texts(spark, docs):
     assert odd[40].lang_pred == odd[41].lang_pred == "und" and odd[40].score == 0
 
 
+def test_cutoffs_count_every_text(spark, scratch):
+    class ByNumber:
+        def probabilities(self, texts):
+            return np.array([[int(t[:4]) / 8000] for t in texts])
+
+    rows = [(i, f"{i:04d} made up words", "p") for i in range(8000)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert langid.choose_cutoffs(labelled, ByNumber(), f"{scratch}/c", loss=0.25) == [(16, 0.25)]
+
+
 def test_texts_in_no_learned_language_are_dropped(spark):
     # All texts are made up, the gibberish too.
     r = random.Random(8)
