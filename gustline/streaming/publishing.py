@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.session import paced
+from gustline import session
 from gustline.sources.topics import ENVELOPE_COLUMNS
 from gustline.sources.versions import VersionedTable, finished
 from gustline.streaming.sinks import BATCH_COLUMN
@@ -76,7 +76,7 @@ def publish(
         free.write(ends.coalesce(1), batch_id)  # a row per partition
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
-    return paced(writer, every).start()
+    return session.start(stream.sparkSession, writer, every)
 
 
 def messages_folder(folder: str) -> str:

@@ -179,3 +179,21 @@ def test_mirror_copies_every_position_in_order(spark, scratch):
     for r in copied.select("*", "_metadata.file_path", "_metadata.row_index").orderBy("file_path", "row_index").collect():
         files.setdefault((r.file_path, r.topic, r.topic_partition), []).append(r.msg_offset)
     assert all(offsets == sorted(offsets) for offsets in files.values())
+
+
+def test_state_has_partitions_for_the_cores_of_the_cluster(spark, scratch):
+    land(spark, f"{data_dir('odd')}/topic_records.parquet", f"{scratch}/in", parts=1)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+
+    def partitions(setting: int) -> set[int]:
+        spark.conf.set("spark.sql.shuffle.partitions", str(setting))
+        try:
+            updates = jobs.window_update_stream(_stream(spark, f"{scratch}/in"))
+            query = sinks.run_to_end(jobs.publish_window_updates(updates, f"{scratch}/out{setting}", f"{scratch}/ck{setting}"))
+            assert spark.conf.get("spark.sql.shuffle.partitions") == str(setting)
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", usual)
+        return {op["numShufflePartitions"] for report in query.recentProgress for op in report["stateOperators"]}
+
+    assert partitions(200) == {max(12, 2 * spark.sparkContext.defaultParallelism)}
+    assert partitions(3) == {3}
