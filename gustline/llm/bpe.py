@@ -86,7 +86,7 @@ class ByteBpe:
         for token, n in number.items():
             self.automaton.add_word(token, n)
         self.automaton.make_automaton()
-        self.compatible = functools.lru_cache(1 << 17)(self._compatible)
+        self.compatible = functools.lru_cache(1 << 18)(self._compatible)
 
         self.added = added
         self.added_pattern = regex.compile(
@@ -124,15 +124,20 @@ class ByteBpe:
 
     def encode_piece(self, piece: str) -> tuple[int, ...]:
         """The ids of one pre-token."""
-        text = piece.encode().decode("latin-1")
+        text = piece if piece.isascii() else piece.encode().decode("latin-1")
         if text in self.number:
             return (self.ids[self.number[text]],)
-        longest, most = self.automaton.iter_long, self.longest
-        width, shorter, compatible = self.width, self.shorter, self.compatible
-        taken: list[int] = []
+        longest, width, shorter, compatible = self.automaton.iter_long, self.width, self.shorter, self.compatible
+        # Mostly the longest tokens, one after the other, already go together.
+        taken = [token for _, token in longest(text)]
+        fits = list(map(compatible, taken, taken[1:]))
+        if all(fits):
+            return tuple(map(self.ids.__getitem__, taken))
+        good = fits.index(False) + 1
+        token = shorter[taken[good]]
+        del taken[good:]
+        at, size = sum(map(width.__getitem__, taken)), len(text)
         dead = set()  # positions from which no compatible rest was found
-        at, size = 0, len(text)
-        token = next(longest(text[:most]))[1]  # every byte is a token, so one starts here
         while True:
             while token >= 0 and ((taken and not compatible(taken[-1], token)) or at + width[token] in dead):
                 token = shorter[token]
@@ -141,13 +146,13 @@ class ByteBpe:
                 at += width[token]
                 if at == size:
                     break
-                token = next(longest(text[at : at + most]))[1]
+                token = next(longest(text[at : at + self.longest]))[1]  # every byte is a token, so one starts here
             else:
                 dead.add(at)
                 last = taken.pop()
                 at -= width[last]
                 token = shorter[last]
-        return tuple(self.ids[t] for t in taken)
+        return tuple(map(self.ids.__getitem__, taken))
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text, as int32."""
@@ -174,7 +179,8 @@ class ByteBpe:
             if len(memory) > REMEMBERED:
                 memory.clear()
         for word in set(words).difference(known):
-            parts = self.pattern.findall(word)
+            plain = word.isascii() and word.lstrip(" ").isalpha()
+            parts = [word] if plain else self.pattern.findall(word)
             for piece in parts:
                 if piece not in pieces:
                     pieces[piece] = array("i", self.encode_piece(piece)).tobytes()

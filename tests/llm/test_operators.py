@@ -47,6 +47,20 @@ def test_bpe_equals_the_tokenizer_and_round_trips(spark, docs):
     assert bpe.encode(docs.limit(0), spec).count() == 0
 
 
+def test_bpe_searches_once_where_the_longest_tokens_go_together():
+    own, searches = bpe.ByteBpe(tokenizer_spec("byte_bpe_50k.json")), []
+    automaton = own.automaton
+
+    class Counted:
+        def iter_long(self, text):
+            searches.append(text)
+            return automaton.iter_long(text)
+
+    own.automaton = Counted()
+    assert own.encode_piece(" thunderstormwarning") == (18355, 12135, 43917)
+    assert len(searches) == 1
+
+
 def test_remembered_words_are_forgotten_and_found_again(monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED", 5)
     monkeypatch.setattr(tokenfiles, "REMEMBERED", 5)
