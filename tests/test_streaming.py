@@ -197,3 +197,22 @@ def test_state_has_partitions_for_the_cores_of_the_cluster(spark, scratch):
 
     assert partitions(200) == {max(12, 2 * spark.sparkContext.defaultParallelism)}
     assert partitions(3) == {3}
+
+
+def test_consumer_finds_first_deliveries_once_a_trigger(spark, scratch, monkeypatch):
+    spark.range(50).coalesce(1).selectExpr(
+        "'weather-raw' topic", "0 topic_partition", "id msg_offset", "timestamp_seconds(id) msg_ts", "0 msg_ts_type",
+        "cast('k' as binary) msg_key", "cast('{}' as binary) msg_value",
+    ).write.parquet(f"{scratch}/in")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(offset):
+        seen.add(1)
+        return True
+
+    counted = F.udf(count, "boolean").asNondeterministic()
+    first = positions.first_deliveries
+    monkeypatch.setattr(positions, "first_deliveries", lambda stream: first(stream).where(counted("msg_offset")))
+    sinks.run_to_end(jobs.consume_to_tables(_stream(spark, f"{scratch}/in"), f"{scratch}/tables", f"{scratch}/ck"))
+    assert sinks.read_batches(spark, f"{scratch}/tables/quarantine", jobs.QUARANTINE).count() == 50
+    assert seen.value == 50
