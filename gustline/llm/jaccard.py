@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,8 +39,8 @@ SKETCH = 1 << 19
 BITS_PER_SHINGLE = 2
 #: Bytes of the filter that picks the texts to compare; raise it with the corpus.
 MARKS = 1 << 20
-#: Bytes of text handled at once.
-CHUNK = 4 << 20
+#: Bytes of text handled at once; a task needs about fifty times as many.
+CHUNK = 1 << 18
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -88,26 +89,27 @@ def shingle_sets(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
         at = end
 
 
-def _chunks(frames: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        for at in range(0, len(frame), rows):
-            yield frame.iloc[at : at + rows]
+def _chunks(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """A few rows at a time: only their texts become Python strings."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
 
 
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     """For each hash bucket, how far its count exceeds an ordinary one (0: not)."""
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SKETCH, np.int64)
-        for frame in _chunks(frames):
-            found = [s % np.uint64(SKETCH) for s in shingle_sets(list(frame["text"]), width)]
+        for batch in _chunks(batches):
+            found = [s % np.uint64(SKETCH) for s in shingle_sets(batch.column("text").to_pylist(), width)]
             total += np.bincount(np.concatenate(found).astype(np.int64), minlength=SKETCH)
-        yield pd.DataFrame({"counts": [total.tobytes()]})
+        yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
 
     def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = sum((np.frombuffer(c, np.int64) for f in frames for c in f["counts"]), np.zeros(SKETCH, np.int64))
         yield pd.DataFrame({"counts": [total.tobytes()]})
 
-    sketches = docs.select("text").mapInPandas(count, "counts binary")
+    sketches = docs.select("text").mapInArrow(count, "counts binary")
     # Added up in parallel first: the driver gets a few sketches of fixed size.
     few = sketches.repartition(8).mapInPandas(add, "counts binary")
     total = sum((np.frombuffer(r.counts, np.int64) for r in few.toLocalIterator()), np.zeros(SKETCH, np.int64))
@@ -116,22 +118,25 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
 
 def describe(docs: DataFrame, level: np.ndarray, width: int, percent: int) -> DataFrame:
     """Per document: n_shingles, set_hash, bitmap and its early shingles."""
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in _chunks(frames):
+    kinds = {"n_shingles": pa.int64(), "set_hash": pa.string(), "bitmap": pa.list_(pa.int64()), "early": pa.list_(pa.int64())}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _chunks(batches):
             rows = []
-            for doc_id, s in zip(frame["doc_id"], shingle_sets(list(frame["text"]), width), strict=True):
+            for s in shingle_sets(batch.column("text").to_pylist(), width):
                 n = len(s)
                 early = n - -(-percent * n // 100) + 1 if n else 0
                 order = np.lexsort((s, level[(s % np.uint64(SKETCH)).astype(np.int64)]))
                 bits = np.zeros(max(64, 1 << (BITS_PER_SHINGLE * n).bit_length()), np.uint8)
                 bits[((s >> np.uint64(20)) % np.uint64(len(bits))).astype(np.int64)] = 1
                 rows.append((
-                    doc_id, n, f"{int(_mixed(s).sum(dtype=np.uint64)):x}-{int(np.bitwise_xor.reduce(s)) if n else 0:x}-{n}",
-                    np.packbits(bits).view(">i8").tolist(), s[order[:early]].view(np.int64).tolist(),
+                    n, f"{int(_mixed(s).sum(dtype=np.uint64)):x}-{int(np.bitwise_xor.reduce(s)) if n else 0:x}-{n}",
+                    np.packbits(bits).view(">i8").astype(np.int64), s[order[:early]].view(np.int64),
                 ))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_hash", "bitmap", "early"])
+            columns = [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), kinds.values(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", *kinds])
 
-    return docs.select("doc_id", "text").mapInPandas(
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n_shingles long, set_hash string, bitmap array<long>, early array<long>"
     )
 
@@ -196,19 +201,20 @@ def _confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, per
     possible = spark.read.parquet(f"{folder}/possible")
     texts = _only(docs, possible.select(F.explode(F.array("a", "b")).alias("id")))
 
-    def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in _chunks(frames, 200):
-            names = list(dict.fromkeys([*frame["text_a"], *frame["text_b"]]))
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _chunks(batches, 200):
+            left, right = batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()
+            names = list(dict.fromkeys([*left, *right]))
             found = dict(zip(names, shingle_sets(names, width), strict=True))
             keep = []
-            for a, b in zip(frame["text_a"], frame["text_b"], strict=True):
+            for a, b in zip(left, right, strict=True):
                 x, y = found[a], found[b]
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield frame.loc[keep, ["a", "b"]]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     text = lambda x: texts.select(F.col("rep").alias(x), F.col("text").alias(f"text_{x}"))
-    possible.join(text("a"), "a").join(text("b"), "b").mapInPandas(check, "a long, b long").write.parquet(f"{folder}/links")
+    possible.join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long").write.parquet(f"{folder}/links")
     return spark.read.parquet(f"{folder}/links")
 
 

@@ -3,6 +3,7 @@ small rows invented for the tests, odd ones included."""
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -128,6 +129,16 @@ def test_jaccard_components_equal_brute_force(docs, scratch):
     assert got == {(i, len(s), group[i]) for i, s in sets.items()}
 
 
+def test_shingles_of_many_texts_take_little_memory():
+    texts = [f"{i} " + "amber basin cedar delta " * 200 for i in range(800)]  # 4 MB
+    tracemalloc.start()
+    try:
+        assert sum(len(s) > 0 for s in jaccard.shingle_sets(texts, 5)) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_text_and_its_extended_copy_are_near_copies(spark):
     words = [f"w{i}" for i in range(28)]
     texts = [words[:24], words, words[:12] + words[20:]]  # 20 of 24 shingles are shared by the first two
