@@ -216,3 +216,22 @@ def test_consumer_finds_first_deliveries_once_a_trigger(spark, scratch, monkeypa
     sinks.run_to_end(jobs.consume_to_tables(_stream(spark, f"{scratch}/in"), f"{scratch}/tables", f"{scratch}/ck"))
     assert sinks.read_batches(spark, f"{scratch}/tables/quarantine", jobs.QUARANTINE).count() == 50
     assert seen.value == 50
+
+
+def test_only_measures_reach_the_search_for_first_deliveries(spark, scratch, monkeypatch):
+    spark.createDataFrame(
+        [(0, "NaN"), (0, "NaN"), (1, "null"), (2, "1.5")], "at long, measure string"
+    ).coalesce(1).selectExpr(
+        "'weather-raw' topic", "0 topic_partition", "at msg_offset", "timestamp_seconds(at * 600) msg_ts", "0 msg_ts_type",
+        "cast('k' as binary) msg_key", """cast(concat('{"temperature_c":', measure, '}') as binary) msg_value""",
+    ).write.parquet(f"{scratch}/in")
+    columns, first = [], positions.first_deliveries
+    monkeypatch.setattr(positions, "first_deliveries", lambda stream: (columns.extend(stream.columns), first(stream))[1])
+    updates = jobs.window_update_stream(_stream(spark, f"{scratch}/in"))
+    query = sinks.run_to_end(jobs.publish_window_updates(updates, f"{scratch}/out", f"{scratch}/ck"))
+    assert not {"msg_key", "msg_value"} & set(columns)
+    found = sinks.read_batches(spark, f"{scratch}/out", jobs.PUBLISHED).orderBy("window_start").collect()
+    assert [(repr(r.avg_temperature), r.reading_count) for r in found] == [("nan", 1), ("None", 1), ("1.5", 1)]
+    # State that grows with the windows stays off the JVM heap.
+    assert all(any(m.startswith("rocksdb") for m in op["customMetrics"]) for op in query.lastProgress["stateOperators"])
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
