@@ -1,8 +1,9 @@
 """Token ids in bit-packed binary files, in document order.
 
 ``write`` sorts the documents by id, encodes them with a public tokenizer and
-writes one file per sorted slice. An id takes the fewest bits that hold every
-id of the vocabulary. ``read`` returns every document's ids again, with the
+writes each sorted slice as files of about ``FILE_IDS`` ids, so a task's memory
+doesn't grow with the corpus. An id takes the fewest bits that hold every id of
+the vocabulary. ``read`` returns every document's ids again, with the
 count of ids before it in the whole corpus; ``read_span`` unpacks any range of
 ids of one file without touching the rest.
 
@@ -37,6 +38,8 @@ from pyspark.sql import functions as F
 MAGIC = b"TOKB"
 #: Ids per block; a multiple of 8, so that each block starts at a whole byte.
 BLOCK = 8192
+#: A file ends with the document that brings it to so many ids.
+FILE_IDS = 4_000_000
 #: Stands for a null document id in a file.
 NO_ID = -(2**63)
 #: Words whose ids a worker remembers, besides those of one text.
@@ -49,12 +52,14 @@ TEXTS, JOINED = 200, 1000
 SYMBOL_RUN = re.compile(r"[,.](?:(?=\S|[\x1c-\x1f])|(?<=[^\w\s].)|(?<=[_\x1c-\x1f].))")
 HEADER = struct.Struct("<4sIQQ")
 
-FILES = "part int, path string, documents long, tokens long"
+FILES = "part int, file int, path string, documents long, tokens long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, token_ids binary"
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids of ``bits`` bits each, one after the other."""
+    if bits % 8 == 0:
+        return ids.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4)[:, : bits // 8].tobytes()
     out = []
     for at in range(0, len(ids), BLOCK * 16):
         some = ids[at : at + BLOCK * 16].astype("<u4")
@@ -65,6 +70,10 @@ def pack(ids: np.ndarray, bits: int) -> bytes:
 
 def unpack(packed: np.ndarray, bits: int, count: int) -> np.ndarray:
     """The first ``count`` ids of packed bytes, as uint32."""
+    if bits % 8 == 0:
+        whole = np.zeros((count, 4), np.uint8)
+        whole[:, : bits // 8] = packed[: count * bits // 8].reshape(count, bits // 8)
+        return whole.view("<u4").reshape(-1)
     flags = np.unpackbits(packed, count=count * bits, bitorder="little").reshape(count, bits)
     whole = np.zeros((count, 32), np.uint8)
     whole[:, :bits] = flags
@@ -164,6 +173,25 @@ def _encoder(spec: str) -> WordEncoder:
     return WordEncoder(spec)
 
 
+def _encoded(frames: Iterator[pd.DataFrame], encoder: WordEncoder, end_id: int) -> Iterator[tuple[list[int], list[int], np.ndarray]]:
+    """The document ids, sizes and token ids of one file after the other."""
+    end = struct.pack("<I", end_id)
+    doc_ids, sizes, parts, held = [], [], [], 0
+    for frame in frames:
+        for at in range(0, len(frame), TEXTS):
+            some = frame.iloc[at : at + TEXTS]
+            for doc_id, ids in zip(some["doc_id"].tolist(), encoder.encode_texts(some["text"].tolist()), strict=True):
+                doc_ids.append(doc_id)
+                sizes.append(len(ids) // 4 + 1)
+                parts += ids, end
+                held += sizes[-1]
+                if held >= FILE_IDS:
+                    yield doc_ids, sizes, np.frombuffer(b"".join(parts), "<u4")
+                    doc_ids, sizes, parts, held = [], [], [], 0
+    if doc_ids:
+        yield doc_ids, sizes, np.frombuffer(b"".join(parts), "<u4")
+
+
 def _store(folder: str, part: int, doc_ids: list[int], sizes: list[int], ids: np.ndarray, bits: int) -> str:
     """Write a file under a name of its own, so that a task that runs twice
     never disturbs the other copy."""
@@ -195,18 +223,10 @@ def write(docs: DataFrame, folder: str, spec: str, vocabulary: int, end_id: int)
     store.create_dir(name, recursive=True)
 
     def save(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = _encoder(spec), struct.pack("<I", end_id)
-        doc_ids, sizes, parts = [], [], []
-        for frame in frames:
-            doc_ids += frame["doc_id"].tolist()
-            for at in range(0, len(frame), TEXTS):
-                for ids in encoder.encode_texts(frame["text"].iloc[at : at + TEXTS].tolist()):
-                    sizes.append(len(ids) // 4 + 1)
-                    parts += ids, end
-        if doc_ids:
-            part = TaskContext.get().partitionId()
-            path = _store(f"{folder}/files", part, doc_ids, sizes, np.frombuffer(b"".join(parts), "<u4"), bits)
-            yield pd.DataFrame({"part": [part], "path": [path], "documents": [len(doc_ids)], "tokens": [sum(sizes)]})
+        part = TaskContext.get().partitionId()
+        for file, (doc_ids, sizes, ids) in enumerate(_encoded(frames, _encoder(spec), end_id)):
+            path = _store(f"{folder}/files", part, doc_ids, sizes, ids, bits)
+            yield pd.DataFrame({"part": [part], "file": [file], "path": [path], "documents": [len(doc_ids)], "tokens": [len(ids)]})
 
     rows = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
     rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInPandas(save, FILES).write.parquet(f"{folder}/index")
@@ -218,14 +238,14 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     all documents before it), n_tokens, token_ids (uint32, little-endian)."""
     files = spark.read.schema(FILES).parquet(f"{folder}/index")
     # One row per file: the running sum over them is small.
-    files = files.withColumn("base", F.sum("tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)))
+    files = files.withColumn("base", F.sum("tokens").over(Window.orderBy("part", "file").rowsBetween(Window.unboundedPreceding, -1)))
 
     def load(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for path, base in zip(frame["path"], frame["base"].fillna(0).astype("int64"), strict=True):
                 yield from _documents(TokenFile(path), int(base))
 
-    return files.repartition(max(spark.sparkContext.defaultParallelism, 1), "part").mapInPandas(load, DOCUMENTS)
+    return files.repartition(max(spark.sparkContext.defaultParallelism, 1), "path").mapInPandas(load, DOCUMENTS)
 
 
 def _documents(file: TokenFile, base: int) -> Iterator[pd.DataFrame]:

@@ -95,6 +95,18 @@ def test_token_files_read_back(spark, docs, scratch):
     assert tokenfiles.read_span(first.path, first.tokens - 1, first.tokens).tolist() == [1]
 
 
+def test_a_large_slice_is_written_as_several_token_files(spark, scratch):
+    folder, size = f"file://{scratch}/large_slice", 150_000
+    # Equal ids can't be split over tasks, so all of these documents are one slice.
+    docs = spark.range(60).select(F.lit(7).cast("long").alias("doc_id"), F.expr(f"repeat('amber ', {size})").alias("text"))
+    files = tokenfiles.write(docs, folder, tokenizer_spec("word_bpe_49k.json"), 49_408, 1).orderBy("part", "file").collect()
+    assert len(files) > 1 and len({f.part for f in files}) == 1
+    assert max(f.tokens for f in files) <= tokenfiles.FILE_IDS + size + 1
+    got = tokenfiles.read(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("crc")).orderBy("start").collect()
+    assert [(r.doc_id, r.start, r.n_tokens) for r in got] == [(7, i * (size + 1), size + 1) for i in range(60)]
+    assert len({r.crc for r in got}) == 1
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_packing_round_trips(bits):
     ids = np.random.default_rng(bits).integers(0, 2**bits, 20_001).astype("<u4")
